@@ -37,8 +37,11 @@ def orphan_sales(sales: DataFrame, products: DataFrame, key: str = "product_id")
     return sales.join(key_set(products, key), on=key, how="left_anti").select(*sales.columns)
 
 
-def conform_sales(staged: DataFrame) -> DataFrame:
-    """Staged sales cast to the sales fact's columns; the amount fails on overflow."""
+def conform_sales(staged: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Staged sales cast to the sales fact's columns; the amount fails on overflow.
+
+    ``keep`` names extra input columns to carry along (a batch or load day).
+    """
     return staged.select(
         "transaction_id",
         "product_id",
@@ -46,6 +49,7 @@ def conform_sales(staged: DataFrame) -> DataFrame:
         F.to_date("sale_date").alias("sale_date"),
         line_amount().alias("total_amount"),
         "quantity",
+        *(keep or []),
     )
 
 
