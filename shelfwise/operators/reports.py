@@ -47,30 +47,47 @@ def _product_days() -> Window:
     return Window.partitionBy("product_id").orderBy("date")
 
 
-def _moving_average(value: str, rows: int) -> Column:
-    """Mean over the current and ``rows - 1`` preceding selling days, exact then rounded to 2 places."""
-    w = _product_days().rowsBetween(-(rows - 1), 0)
-    total = F.sum(cents(F.col(value))).over(w)
-    count = F.count(value).over(w)
-    return ratio_half_up(total, count * 100, 2).cast("decimal(10,2)")
+def _window_parts(daily: DataFrame, value: str) -> DataFrame:
+    """Window aggregates as plain columns, each computed once.
+
+    Money is summed in cents (exact integers); the rounding below then reads
+    these columns, so no window function is evaluated twice.
+    """
+    value_cents = cents(F.col(value))
+    last7 = _product_days().rowsBetween(-6, 0)
+    last30 = _product_days().rowsBetween(-29, 0)
+    return daily.withColumns({
+        "_s7": F.sum(value_cents).over(last7),
+        "_c7": F.count(value).over(last7),
+        "_s30": F.sum(value_cents).over(last30),
+        "_c30": F.count(value).over(last30),
+        "_prev": cents(F.lag(value, 1).over(_product_days())),
+        "_cur": value_cents,
+    })
+
+
+def _mean(total: str, count: str) -> Column:
+    """Mean in money units from a cents total and a count, rounded half away from zero to 2 places."""
+    return ratio_half_up(F.col(total), F.col(count) * 100, 2).cast("decimal(10,2)")
 
 
-def _growth(value: str) -> Column:
+def _growth() -> Column:
     """(today - previous selling day) / previous, rounded to 4 places; NULL at 0 or NULL."""
-    previous = F.lag(value, 1).over(_product_days())
-    return ratio_half_up(cents(F.col(value)) - cents(previous), cents(previous), 4).cast("decimal(10,4)")
+    return ratio_half_up(F.col("_cur") - F.col("_prev"), F.col("_prev"), 4).cast("decimal(10,4)")
 
 
 def moving_averages(daily: DataFrame) -> DataFrame:
-    return daily.select(
+    """Mean daily sales over each product's last 7 and 30 selling days (days without sales skipped)."""
+    return _window_parts(daily, "daily_sales").select(
         "product_id", "date",
-        _moving_average("daily_sales", 7).alias("moving_avg_7_day"),
-        _moving_average("daily_sales", 30).alias("moving_avg_30_day"),
+        _mean("_s7", "_c7").alias("moving_avg_7_day"),
+        _mean("_s30", "_c30").alias("moving_avg_30_day"),
     )
 
 
 def sales_growth(daily: DataFrame) -> DataFrame:
-    return daily.select("product_id", "date", _growth("daily_sales").alias("sales_growth_rate"))
+    """Growth of each product's daily sales versus its previous selling day."""
+    return _window_parts(daily, "daily_sales").select("product_id", "date", _growth().alias("sales_growth_rate"))
 
 
 def sales_trend(fact: DataFrame) -> DataFrame:
@@ -79,12 +96,12 @@ def sales_trend(fact: DataFrame) -> DataFrame:
     The daily series is one row per product and day, so each window
     partition is bounded by the calendar, not by the product's line count.
     """
-    daily = daily_product_sales(fact)
-    return daily.select(
+    parts = _window_parts(daily_product_sales(fact), "daily_sales")
+    return parts.select(
         "product_id", "date", "daily_sales",
-        _moving_average("daily_sales", 7).alias("moving_avg_7_day"),
-        _moving_average("daily_sales", 30).alias("moving_avg_30_day"),
-        _growth("daily_sales").alias("sales_growth_rate"),
+        _mean("_s7", "_c7").alias("moving_avg_7_day"),
+        _mean("_s30", "_c30").alias("moving_avg_30_day"),
+        _growth().alias("sales_growth_rate"),
     )
 
 

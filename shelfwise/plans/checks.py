@@ -47,7 +47,8 @@ def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     wh = Warehouse.fresh(spark, "orphan_sales")
     orphans = facts.orphan_sales(s.staging_sales, s.staging_products)
-    wh.append(orphans.withColumn("load_day", F.to_date("load_date")), "quarantine_sales", partition_by=["load_day"])
+    by_month = orphans.withColumn("load_month", F.trunc(F.to_date("load_date"), "month"))
+    wh.append(by_month, "quarantine_sales", partition_by=["load_month"])
     return wh.read("quarantine_sales").select(*facts.STAGED_SALE_COLUMNS)
 
 

@@ -93,8 +93,8 @@ def incremental_load_replay(
     is expanded to the days it touches, a table bounded by the calendar --
     so the range lookup is an equi-join plus a residual check.  Loading
     run by run keeps, per transaction, its earliest-loaded known copy, which
-    is what one deduplicated load selects; each run's rows land in their own
-    partition and every run gets an audit row.
+    is what one deduplicated load selects; rows are stored by month of their
+    run (with the run's as_of on every row) and every run gets an audit row.
     """
     s = Sources(spark, source_dir)
     runs = (
@@ -119,7 +119,8 @@ def incremental_load_replay(
     first = facts.earliest_copy(located.drop("load_day", "previous_as_of"))
     fact = facts.conform_sales(first, keep=["run_as_of"]).withColumnRenamed("run_as_of", "loaded_as_of")
     wh = Warehouse.fresh(spark, "incremental_load_replay")
-    wh.append(fact, "fact_sales", partition_by=["loaded_as_of"])
+    by_month = fact.withColumn("load_month", F.trunc(F.to_date("loaded_as_of"), "month"))
+    wh.append(by_month, "fact_sales", partition_by=["load_month"])
     written = wh.read("fact_sales")
     per_run = written.groupBy("loaded_as_of").agg(F.count(F.lit(1)).alias("n"))
     audit_rows = runs.join(per_run, runs["as_of"] == per_run["loaded_as_of"], "left").select(

@@ -79,16 +79,15 @@ def daily_summary_load(spark: SparkSession, source_dir: str, as_of: datetime = p
 def clustered_summary_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full daily summary written by date, clustered by product and store within a date.
 
-    Range partitioning on (date, product, store) balances the files and a
-    sort within each file keeps row-group statistics tight, so a filter on a
-    date reads one folder and a filter on a product skips row groups.
+    Rows are rebalanced by date (adaptive execution splits a large date over
+    several tasks) and sorted by product and store within each file, so a
+    filter on a date reads one folder and a filter on a product skips row
+    groups by their statistics.
     """
     summary = reports.daily_sales_summary(_fact(Sources(spark, source_dir)))
-    clustered = summary.repartitionByRange("date", "product_id", "store_id").sortWithinPartitions(
-        "date", "product_id", "store_id"
-    )
+    clustered = summary.hint("rebalance", "date").sortWithinPartitions("date", "product_id", "store_id")
     wh = Warehouse.fresh(spark, "clustered_summary_write")
-    wh.append(clustered, "fact_daily_sales_summary", partition_by=["date"])
+    clustered.write.mode("append").partitionBy("date").parquet(wh.path("fact_daily_sales_summary"))
     return wh.read("fact_daily_sales_summary").select(*SUMMARY_COLUMNS)
 
 

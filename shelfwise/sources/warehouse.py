@@ -37,16 +37,30 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     # ----------------------------------------------------------- writes
+    @staticmethod
+    def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+        """Group rows by output partition before a partitioned write.
+
+        The ``rebalance`` hint hashes rows on the partition columns, and
+        adaptive execution then splits a partition value holding a large
+        share of rows over several tasks and merges small ones, so each
+        output folder gets a few well-sized files.  Hashing is
+        deterministic, so a recomputed task writes the same rows, and no
+        sampling pass re-runs the upstream plan.
+        """
+        return df.hint("rebalance", *partition_by)
+
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table))
+            self.clustered(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
+        else:
+            df.write.mode("append").parquet(self.path(table))
 
     def replace_partitions(self, df: DataFrame, table: str, partition_by: list[str]) -> None:
         """Overwrite only the partitions present in ``df``; others stay untouched."""
         (
-            df.write.mode("overwrite")
+            self.clustered(df, partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(table))
