@@ -47,3 +47,20 @@ def days_of_cover(latest: DataFrame, sales: DataFrame, start: date, end: date) -
     return joined.select(
         "product_id", "stock_on_hand", sold.alias(f"units_last_{days}_days"), cover.alias("days_of_cover")
     )
+
+
+def store_stock_position(latest: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per store: products counted, units on hand and products below their reorder level.
+
+    Built from each product's latest count in the store; the catalog has one
+    row per product, so the left join never multiplies counts.
+    """
+    levels = catalog.select("product_id", "reorder_level")
+    joined = latest.join(levels, on="product_id", how="left")
+    below = F.col("quantity_on_hand") < F.col("reorder_level")
+    return joined.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("products_counted"),
+        F.sum("quantity_on_hand").cast("bigint").alias("units_on_hand"),
+        F.count_if(below).alias("products_below_reorder"),
+        F.max("count_time").alias("latest_count_time"),
+    )

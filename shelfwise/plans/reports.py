@@ -164,3 +164,9 @@ def days_of_stock_cover(
     """Per product: stock on hand across stores over recent daily unit sales, in days."""
     s = Sources(spark, source_dir)
     return stock.days_of_cover(_latest_known_counts(s), s.staging_sales, start, end)
+
+
+def store_stock_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per store: products counted, units on hand and products below reorder level, from latest counts."""
+    s = Sources(spark, source_dir)
+    return stock.store_stock_position(_latest_known_counts(s), s.product_catalog)
