@@ -86,7 +86,11 @@ class Warehouse:
         snapshot_id = uuid.uuid4().hex
         location = f"{self.path(table)}/snapshots/{snapshot_id}"
         df.write.mode("errorifexists").parquet(location)
+        previous = 0
+        if self.exists(f"{table}/published"):
+            previous = self.published(table).agg(F.max("seq")).first()[0] or 0
         pointer = self.spark.range(1).select(
+            F.lit(previous + 1).cast("long").alias("seq"),
             F.lit(snapshot_id).alias("snapshot_id"),
             F.lit(location).alias("location"),
             F.lit(note).cast("string").alias("note"),
@@ -96,12 +100,12 @@ class Warehouse:
         return location
 
     def published(self, table: str) -> DataFrame:
-        """The pointer log of a snapshot table (one row per published snapshot)."""
+        """The pointer log of a snapshot table: one row per published snapshot, numbered by ``seq``."""
         return self.spark.read.parquet(f"{self.path(table)}/published")
 
     def current_snapshot(self, table: str, schema: StructType | None = None) -> DataFrame | None:
         """The latest published snapshot, or None if nothing was published yet."""
         if not self.exists(f"{table}/published"):
             return None
-        latest = self.published(table).orderBy(F.col("published_at").desc()).select("location").first()
+        latest = self.published(table).orderBy(F.col("seq").desc()).select("location").first()
         return self.read(latest["location"].split(self.root + "/", 1)[1], schema)

@@ -137,3 +137,12 @@ def test_stage_rows_stamps_missing_load_time(spark):
     staged = loads.stage_sales_rows(spark, data_dir("odd"))
     assert staged.where("load_date is null").count() == 0
     assert staged.count() == spark.read.parquet(f"{data_dir('odd')}/staging_sales.parquet").count()
+
+
+def test_latest_publication_wins(spark):
+    wh = Warehouse.fresh(spark, "test_publish")
+    assert wh.current_snapshot("dim") is None
+    wh.publish_snapshot(spark.range(3), "dim")
+    wh.publish_snapshot(spark.range(5), "dim")
+    assert wh.current_snapshot("dim").count() == 5
+    assert [r.seq for r in wh.published("dim").orderBy("seq").collect()] == [1, 2]
