@@ -157,7 +157,9 @@ def assign_sales_keys(spark: SparkSession, source_dir: str, start: int = params.
     """Sales fact rows with dense surrogate keys continuing from ``start``."""
     s = Sources(spark, source_dir)
     fact = facts.load_sales(s.staging_sales, s.staging_products)
-    order = [F.col(c).asc_nulls_first() for c in ["sale_date", "transaction_id", "quantity", "total_amount", "store_id"]]
+    # Key order; the product id last only settles ties between rows that differ in nothing else.
+    order = [F.col(c).asc_nulls_first()
+             for c in ["sale_date", "transaction_id", "quantity", "total_amount", "store_id", "product_id"]]
     keyed = assign_surrogate_keys(fact, "sales_key", order, start)
     return keyed.select("sales_key", *facts.FACT_COLUMNS)
 
