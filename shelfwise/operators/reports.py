@@ -201,19 +201,38 @@ def weekend_sales_share(sales: DataFrame) -> DataFrame:
     )
 
 
-def top_products_by_month(sales: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` products by revenue in each month, ties to the smaller product id.
-
-    The rank window is partitioned by month over per-product totals, so a
-    partition holds one row per product sold that month.
+def top_k_per_group(
+    df: DataFrame, group: list[str], order: list[Column], k: int, item: str, buckets: int = 64
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order`` (a strict order), with their ``rank``.
+
+    Two levels, so no window partition holds a whole group: the top ``k``
+    within each hash bucket of ``item`` first (``buckets`` times more, smaller
+    window partitions), then the top ``k`` of those candidates per group.  The
+    overall top ``k`` is always among the bucket winners.
     """
+    bucket = F.pmod(F.xxhash64(F.col(item)), F.lit(buckets))
+    first = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    candidates = (
+        df.withColumn("_bucket", bucket)
+        .withColumn("_r", F.row_number().over(first))
+        .where(F.col("_r") <= k)
+        .drop("_r", "_bucket")
+    )
+    final = Window.partitionBy(*group).orderBy(*order)
+    ranked = candidates.withColumn("rank", F.row_number().over(final))
+    return ranked.where(F.col("rank") <= k)
+
+
+def top_products_by_month(sales: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` products by revenue in each month, ties to the smaller product id."""
     s = _sales_with_amount(sales)
     per_product = s.groupBy(F.year("day").alias("year"), F.month("day").alias("month"), "product_id").agg(
         F.sum("amount").cast(TOTAL).alias("revenue")
     ).where(F.col("revenue").isNotNull())
-    w = Window.partitionBy("year", "month").orderBy(F.col("revenue").desc(), F.col("product_id").asc())
-    ranked = per_product.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= top).select("year", "month", "rank", "product_id", "revenue")
+    order = [F.col("revenue").desc(), F.col("product_id").asc()]
+    ranked = top_k_per_group(per_product, ["year", "month"], order, top, "product_id")
+    return ranked.select("year", "month", "rank", "product_id", "revenue")
 
 
 def late_load_report(sales: DataFrame) -> DataFrame:

@@ -285,3 +285,16 @@ def test_surrogate_keys_are_dense(spark):
     got = keyed.orderBy("k").collect()
     assert [r.k for r in got] == list(range(1001, 2001))
     assert [(r.a, r.b) for r in got] == sorted((r.a, r.b) for r in df.collect())
+
+
+def test_top_k_per_group_equals_single_window(spark):
+    from pyspark.sql import Window
+
+    df = spark.range(0, 5000).select(
+        (F.col("id") % 3).alias("g"), F.col("id").alias("item"), ((F.col("id") * 7919) % 1000).alias("score")
+    )
+    order = [F.col("score").desc(), F.col("item").asc()]
+    got = reports.top_k_per_group(df, ["g"], order, 10, "item", buckets=16)
+    w = Window.partitionBy("g").orderBy(*order)
+    want = df.withColumn("rank", F.row_number().over(w)).where("rank <= 10")
+    assert rows_of(got.select("g", "item", "score", "rank")) == rows_of(want.select("g", "item", "score", "rank"))
