@@ -18,7 +18,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DateType, IntegerType, StructField, StructType
 
 from shelfwise.functions import dates as D
 
@@ -142,17 +142,18 @@ def apply_feeds(
         )
 
     feeds_col = F.coalesce(F.col("feeds"), F.array().cast(grouped.schema["feeds"].dataType))
-    folded = F.aggregate(feeds_col, start, step)
+    staged = members.select(key, F.aggregate(feeds_col, start, step).alias("_versions"))
+
+    versions = F.col("_versions")
 
     def close(v: Column, i: Column) -> Column:
-        successor = F.try_element_at(folded_ref, i + 2)
+        """Set a version's expiration to its successor's effective date, if it has one."""
+        successor = F.try_element_at(versions, i + 2)
         return v.withField(
             "expiration_date", F.when(successor.isNotNull(), successor["effective_date"]).otherwise(v["expiration_date"])
         )
 
-    staged = members.select(key, folded.alias("_versions"))
-    folded_ref = F.col("_versions")
-    closed = staged.select(key, F.explode(F.transform(folded_ref, close)).alias("_v"))
+    closed = staged.select(key, F.explode(F.transform(versions, close)).alias("_v"))
     result = closed.select(
         key,
         F.col("_v.version").alias("version"),
@@ -165,8 +166,7 @@ def apply_feeds(
 
 
 def dim_type(column: str):
-    from pyspark.sql.types import BooleanType, DateType, IntegerType
-
+    """Type of a history column of a Type 2 dimension."""
     return {"version": IntegerType(), "effective_date": DateType(), "expiration_date": DateType(),
             "is_current": BooleanType()}[column]
 
