@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,9 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
             fn = getattr(module, name)
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != module.__name__:
                 continue
-            params = list(getattr(fn, "__code__", None).co_varnames[:2]) if hasattr(fn, "__code__") else []
-            if params == ["spark", "source_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params[:2]]
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names == ["spark", "source_dir"] and rest_optional:
                 found[name] = fn
     return dict(sorted(found.items()))

@@ -47,3 +47,11 @@ def test_date_filter_reaches_the_scan(spark, capsys):
     plan = capsys.readouterr().out
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters") and "load_date" in line]
     assert pushed
+
+
+def test_catalog_lists_runnable_jobs():
+    from shelfwise.plans.catalog import jobs
+
+    catalog = jobs()
+    assert "monthly_report" in catalog and "daily_warehouse_run" in catalog
+    assert "capture_batches" not in catalog and "run_nightly" not in catalog
