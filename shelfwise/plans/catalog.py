@@ -18,7 +18,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     for module in _MODULES:
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
-            if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != module.__name__:
+            if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters.values())
             names = [p.name for p in params[:2]]
