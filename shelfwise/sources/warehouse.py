@@ -74,11 +74,19 @@ class Warehouse:
         return reader.parquet(self.path(table))
 
     def exists(self, table: str) -> bool:
+        """Whether ``table`` has been written, asked of the file system (no failing query)."""
+        path = self.path(table)
         try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
+            jvm = self.spark.sparkContext._jvm
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+            fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            return bool(fs.exists(hadoop_path))
         except Exception:
-            return False
+            try:
+                self.spark.read.parquet(path).schema
+                return True
+            except Exception:
+                return False
 
     # -------------------------------------------------------- snapshots
     def publish_snapshot(self, df: DataFrame, table: str, note: str | None = None) -> str:
