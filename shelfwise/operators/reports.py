@@ -26,21 +26,45 @@ def _sales_with_amount(sales: DataFrame) -> DataFrame:
     return sales.withColumns({"amount": line_amount(), "day": F.to_date("sale_date")})
 
 
-def monthly_report(fact: DataFrame) -> DataFrame:
-    """Revenue and units per calendar year and month of the sales fact."""
-    return fact.groupBy(
-        F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
-    ).agg(
-        F.sum("total_amount").cast(TOTAL).alias("revenue"),
-        F.sum("quantity").cast("bigint").alias("total_units_sold"),
+def _known_only(per_product: DataFrame, products: DataFrame | None) -> DataFrame:
+    """Keep per-product aggregates whose product has a record (no-op without ``products``).
+
+    Reports aggregate lines per product (and their own grouping) first and
+    semi-join only those aggregates, so the join never moves raw lines and a
+    product holding a large share of lines arrives as a few partial sums.
+    """
+    if products is None:
+        return per_product
+    return per_product.join(key_set(products, "product_id"), on="product_id", how="left_semi")
+
+
+def monthly_report(fact: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """Revenue and units per calendar year and month of the sales fact.
+
+    With ``products``, fact rows of products without a record are left out
+    (after a per-product pre-aggregation).
+    """
+    year, month = F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
+    if products is None:
+        return fact.groupBy(year, month).agg(
+            F.sum("total_amount").cast(TOTAL).alias("revenue"),
+            F.sum("quantity").cast("bigint").alias("total_units_sold"),
+        )
+    per_product = fact.groupBy("product_id", year, month).agg(
+        F.sum("total_amount").alias("revenue"), F.sum("quantity").alias("units")
+    )
+    return _known_only(per_product, products).groupBy("year", "month").agg(
+        F.sum("revenue").cast(TOTAL).alias("revenue"),
+        F.sum("units").cast("bigint").alias("total_units_sold"),
     )
 
 
-def daily_product_sales(fact: DataFrame) -> DataFrame:
+def daily_product_sales(fact: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """Sales per product and selling day: the series behind the trend."""
-    return fact.groupBy("product_id", F.col("sale_date").alias("date")).agg(
+    daily = fact.groupBy("product_id", F.col("sale_date").alias("date")).agg(
         F.sum("total_amount").cast(TOTAL).alias("daily_sales")
     )
+    return _known_only(daily, products)
 
 
 def _product_days() -> Window:
@@ -90,13 +114,13 @@ def sales_growth(daily: DataFrame) -> DataFrame:
     return _window_parts(daily, "daily_sales").select("product_id", "date", _growth().alias("sales_growth_rate"))
 
 
-def sales_trend(fact: DataFrame) -> DataFrame:
+def sales_trend(fact: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """Daily sales, 7- and 30-selling-day averages and growth in one window pass.
 
     The daily series is one row per product and day, so each window
     partition is bounded by the calendar, not by the product's line count.
     """
-    parts = _window_parts(daily_product_sales(fact), "daily_sales")
+    parts = _window_parts(daily_product_sales(fact, products), "daily_sales")
     return parts.select(
         "product_id", "date", "daily_sales",
         _mean("_s7", "_c7").alias("moving_avg_7_day"),
@@ -114,7 +138,7 @@ def first_day_on_or_after(as_of: datetime, days_back: int) -> date:
     return first
 
 
-def daily_sales_summary(fact: DataFrame, since: date | None = None) -> DataFrame:
+def daily_sales_summary(fact: DataFrame, since: date | None = None, products: DataFrame | None = None) -> DataFrame:
     """Sales and units per day, product and store, with average unit price and day name.
 
     ``since`` keeps dates on or after it; the comparison is on the fact's
@@ -125,6 +149,7 @@ def daily_sales_summary(fact: DataFrame, since: date | None = None) -> DataFrame
         F.sum("total_amount").cast("decimal(12,2)").alias("total_sales"),
         F.sum("quantity").cast("int").alias("total_quantity"),
     )
+    grouped = _known_only(grouped, products)
     d = F.col("date")
     return grouped.select(
         "date", "product_id", "store_id", "total_sales", "total_quantity",
@@ -136,11 +161,15 @@ def daily_sales_summary(fact: DataFrame, since: date | None = None) -> DataFrame
     )
 
 
-def store_monthly_revenue(sales: DataFrame, stores: DataFrame) -> DataFrame:
+def store_monthly_revenue(sales: DataFrame, stores: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """Revenue and units per store and month, then the store's name and location."""
     s = _sales_with_amount(sales)
-    agg = s.groupBy("store_id", F.year("day").alias("year"), F.month("day").alias("month")).agg(
-        F.sum("amount").cast(TOTAL).alias("revenue"), F.sum("quantity").cast("bigint").alias("units")
+    year, month = F.year("day").alias("year"), F.month("day").alias("month")
+    per_product = s.groupBy("product_id", "store_id", year, month).agg(
+        F.sum("amount").alias("revenue"), F.sum("quantity").alias("units")
+    )
+    agg = _known_only(per_product, products).groupBy("store_id", "year", "month").agg(
+        F.sum("revenue").cast(TOTAL).alias("revenue"), F.sum("units").cast("bigint").alias("units")
     )
     names = bounded_broadcast(stores.select("store_id", "store_name", "location"))
     return agg.join(names, on="store_id", how="left").select(
@@ -148,7 +177,9 @@ def store_monthly_revenue(sales: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def category_monthly_revenue(sales: DataFrame, current_products: DataFrame) -> DataFrame:
+def category_monthly_revenue(
+    sales: DataFrame, current_products: DataFrame, products: DataFrame | None = None
+) -> DataFrame:
     """Revenue, units and products per current category and month.
 
     Sales are first reduced to one row per product and month; only that
@@ -159,7 +190,7 @@ def category_monthly_revenue(sales: DataFrame, current_products: DataFrame) -> D
         F.sum("amount").alias("revenue"), F.sum("quantity").alias("units")
     )
     categories = current_products.select("product_id", "category")
-    joined = per_product.join(categories, on="product_id", how="left")
+    joined = _known_only(per_product, products).join(categories, on="product_id", how="left")
     return joined.groupBy("category", "year", "month").agg(
         F.sum("revenue").cast(TOTAL).alias("revenue"),
         F.sum("units").cast("bigint").alias("units"),
@@ -167,7 +198,9 @@ def category_monthly_revenue(sales: DataFrame, current_products: DataFrame) -> D
     )
 
 
-def supplier_revenue_point_in_time(sales: DataFrame, versions: DataFrame) -> DataFrame:
+def supplier_revenue_point_in_time(
+    sales: DataFrame, versions: DataFrame, products: DataFrame | None = None
+) -> DataFrame:
     """Revenue and units per supplier and year, by the product version valid on each sale date.
 
     Sales are pre-aggregated per product and day before the range join, so
@@ -175,6 +208,7 @@ def supplier_revenue_point_in_time(sales: DataFrame, versions: DataFrame) -> Dat
     """
     s = _sales_with_amount(sales)
     per_day = s.groupBy("product_id", "day").agg(F.sum("amount").alias("revenue"), F.sum("quantity").alias("units"))
+    per_day = _known_only(per_day, products)
     v = versions.select("product_id", "supplier_id", "effective_date", "expiration_date")
     cond = (
         (per_day["product_id"] == v["product_id"])
@@ -187,13 +221,17 @@ def supplier_revenue_point_in_time(sales: DataFrame, versions: DataFrame) -> Dat
     )
 
 
-def weekend_sales_share(sales: DataFrame) -> DataFrame:
+def weekend_sales_share(sales: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """Per month: weekend revenue, weekday revenue and the weekend share."""
     s = _sales_with_amount(sales).where(F.col("amount").isNotNull())
     weekend = D.is_weekend(F.col("day"))
-    agg = s.groupBy(F.year("day").alias("year"), F.month("day").alias("month")).agg(
-        F.coalesce(F.sum(F.when(weekend, F.col("amount"))), F.lit(0)).cast(TOTAL).alias("weekend_revenue"),
-        F.coalesce(F.sum(F.when(~weekend, F.col("amount"))), F.lit(0)).cast(TOTAL).alias("weekday_revenue"),
+    per_product = s.groupBy("product_id", F.year("day").alias("year"), F.month("day").alias("month")).agg(
+        F.sum(F.when(weekend, F.col("amount"))).alias("weekend"),
+        F.sum(F.when(~weekend, F.col("amount"))).alias("weekday"),
+    )
+    agg = _known_only(per_product, products).groupBy("year", "month").agg(
+        F.coalesce(F.sum("weekend"), F.lit(0)).cast(TOTAL).alias("weekend_revenue"),
+        F.coalesce(F.sum("weekday"), F.lit(0)).cast(TOTAL).alias("weekday_revenue"),
     )
     total = cents(F.col("weekend_revenue")) + cents(F.col("weekday_revenue"))
     return agg.withColumn(
@@ -224,14 +262,14 @@ def top_k_per_group(
     return ranked.where(F.col("rank") <= k)
 
 
-def top_products_by_month(sales: DataFrame, top: int = 10) -> DataFrame:
+def top_products_by_month(sales: DataFrame, top: int = 10, products: DataFrame | None = None) -> DataFrame:
     """The ``top`` products by revenue in each month, ties to the smaller product id."""
     s = _sales_with_amount(sales)
     per_product = s.groupBy(F.year("day").alias("year"), F.month("day").alias("month"), "product_id").agg(
         F.sum("amount").cast(TOTAL).alias("revenue")
     ).where(F.col("revenue").isNotNull())
     order = [F.col("revenue").desc(), F.col("product_id").asc()]
-    ranked = top_k_per_group(per_product, ["year", "month"], order, top, "product_id")
+    ranked = top_k_per_group(_known_only(per_product, products), ["year", "month"], order, top, "product_id")
     return ranked.select("year", "month", "rank", "product_id", "revenue")
 
 

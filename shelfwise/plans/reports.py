@@ -21,8 +21,9 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def _fact(s: Sources) -> DataFrame:
-    return facts.load_sales(s.staging_sales, s.staging_products)
+def _all_lines(s: Sources) -> DataFrame:
+    """Every staged line as a fact row; reports drop unknown products after pre-aggregating."""
+    return facts.conform_sales(s.staging_sales)
 
 
 def _known(s: Sources) -> DataFrame:
@@ -31,22 +32,26 @@ def _known(s: Sources) -> DataFrame:
 
 def monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and units sold per calendar year and month."""
-    return reports.monthly_report(_fact(Sources(spark, source_dir)))
+    s = Sources(spark, source_dir)
+    return reports.monthly_report(_all_lines(s), s.staging_products)
 
 
 def daily_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales amount per product and selling day."""
-    return reports.daily_product_sales(_fact(Sources(spark, source_dir)))
+    s = Sources(spark, source_dir)
+    return reports.daily_product_sales(_all_lines(s), s.staging_products)
 
 
 def moving_averages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean daily sales over each product's last 7 and 30 selling days."""
-    return reports.moving_averages(reports.daily_product_sales(_fact(Sources(spark, source_dir))))
+    s = Sources(spark, source_dir)
+    return reports.moving_averages(reports.daily_product_sales(_all_lines(s), s.staging_products))
 
 
 def sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day-over-day growth versus each product's previous selling day."""
-    return reports.sales_growth(reports.daily_product_sales(_fact(Sources(spark, source_dir))))
+    s = Sources(spark, source_dir)
+    return reports.sales_growth(reports.daily_product_sales(_all_lines(s), s.staging_products))
 
 
 def sales_trend_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,7 +60,8 @@ def sales_trend_load(spark: SparkSession, source_dir: str) -> DataFrame:
     Written partitioned by month of the date, so a reload replaces the
     months whose sales changed and leaves the others in place.
     """
-    trend = reports.sales_trend(_fact(Sources(spark, source_dir)))
+    s = Sources(spark, source_dir)
+    trend = reports.sales_trend(_all_lines(s), s.staging_products)
     wh = Warehouse.fresh(spark, "sales_trend_load")
     wh.replace_partitions(trend.withColumn("month", F.trunc("date", "month")), "fact_sales_trend", ["month"])
     return wh.read("fact_sales_trend").drop("month")
@@ -70,7 +76,7 @@ def daily_summary_load(spark: SparkSession, source_dir: str, as_of: datetime = p
     since = reports.first_day_on_or_after(as_of, 1)
     s = Sources(spark, source_dir)
     recent = s.staging_sales.where(F.col("sale_date") >= D.ts_literal(datetime(since.year, since.month, since.day)))
-    summary = reports.daily_sales_summary(facts.load_sales(recent, s.staging_products))
+    summary = reports.daily_sales_summary(facts.conform_sales(recent), products=s.staging_products)
     wh = Warehouse.fresh(spark, "daily_summary_load")
     wh.replace_partitions(summary, "fact_daily_sales_summary", ["date"])
     return wh.read("fact_daily_sales_summary").select(*SUMMARY_COLUMNS)
@@ -84,7 +90,8 @@ def clustered_summary_write(spark: SparkSession, source_dir: str) -> DataFrame:
     filter on a date reads one folder and a filter on a product skips row
     groups by their statistics.
     """
-    summary = reports.daily_sales_summary(_fact(Sources(spark, source_dir)))
+    s = Sources(spark, source_dir)
+    summary = reports.daily_sales_summary(_all_lines(s), products=s.staging_products)
     clustered = summary.hint("rebalance", "date").sortWithinPartitions("date", "product_id", "store_id")
     wh = Warehouse.fresh(spark, "clustered_summary_write")
     clustered.write.mode("append").partitionBy("date").parquet(wh.path("fact_daily_sales_summary"))
@@ -94,30 +101,33 @@ def clustered_summary_write(spark: SparkSession, source_dir: str) -> DataFrame:
 def store_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and units per store and month, with the store's name and location."""
     s = Sources(spark, source_dir)
-    return reports.store_monthly_revenue(_known(s), s.dim_store)
+    return reports.store_monthly_revenue(s.staging_sales, s.dim_store, s.staging_products)
 
 
 def category_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, units and products per current (cleansed) category and month."""
     s = Sources(spark, source_dir)
     current = product_versions(s.staging_products).where(F.col("is_current"))
-    return reports.category_monthly_revenue(_known(s), current)
+    return reports.category_monthly_revenue(s.staging_sales, current, s.staging_products)
 
 
 def supplier_revenue_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and units per supplier and year by the product version valid on each sale date."""
     s = Sources(spark, source_dir)
-    return reports.supplier_revenue_point_in_time(_known(s), product_versions(s.staging_products))
+    return reports.supplier_revenue_point_in_time(s.staging_sales, product_versions(s.staging_products),
+                                                  s.staging_products)
 
 
 def weekend_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month: weekend and weekday revenue and the weekend share."""
-    return reports.weekend_sales_share(_known(Sources(spark, source_dir)))
+    s = Sources(spark, source_dir)
+    return reports.weekend_sales_share(s.staging_sales, s.staging_products)
 
 
 def top_products_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten highest-revenue products of each month, ranked."""
-    return reports.top_products_by_month(_known(Sources(spark, source_dir)))
+    s = Sources(spark, source_dir)
+    return reports.top_products_by_month(s.staging_sales, products=s.staging_products)
 
 
 def price_deviation_report(spark: SparkSession, source_dir: str) -> DataFrame:
