@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
@@ -101,22 +101,32 @@ def incremental_load_replay(
         s.etl_audit.where((F.col("job_name") == job_name) & (F.col("status") == "Success"))
         .select("as_of").distinct()
     )
+    # One row per run: the list of runs is bounded by the calendar, not by the data,
+    # so ordering it in a single window partition is cheap.
     bounds = runs.select(
         F.col("as_of").alias("run_as_of"),
-        F.lag("as_of").over(_all_runs_window()).alias("previous_as_of"),
+        F.lag("as_of").over(Window.orderBy("as_of")).alias("previous_as_of"),
     )
+    first_run = runs.agg(F.min("as_of")).first()[0]
     staged = facts.known_products(s.staging_sales, s.staging_products)
-    first_load = staged.agg(F.min("load_date")).scalar()
-    day_from = F.coalesce(F.to_date("previous_as_of"), F.least(F.to_date(first_load), F.to_date("run_as_of")))
-    windows = bounds.select(
-        "run_as_of", "previous_as_of",
-        F.explode(F.sequence(day_from, F.to_date("run_as_of"))).alias("load_day"),
-    )
-    located = staged.withColumn("load_day", F.to_date("load_date")).join(windows, on="load_day", how="inner").where(
-        (F.col("load_date") <= F.col("run_as_of"))
-        & (F.col("previous_as_of").isNull() | (F.col("load_date") > F.col("previous_as_of")))
-    )
-    first = facts.earliest_copy(located.drop("load_day", "previous_as_of"))
+    if first_run is None:
+        located = staged.where(F.lit(False)).withColumn("run_as_of", F.lit(None).cast("timestamp_ntz"))
+    else:
+        # The first run has no lower bound: everything staged up to it is its window.
+        opening = facts.loaded_between(staged, None, first_run).withColumn("run_as_of", D.ts_literal(first_run))
+        windows = bounds.where(F.col("previous_as_of").isNotNull()).select(
+            "run_as_of", "previous_as_of",
+            F.explode(F.sequence(F.to_date("previous_as_of"), F.to_date("run_as_of"))).alias("load_day"),
+        )
+        later = (
+            staged.where(F.col("load_date") > D.ts_literal(first_run))
+            .withColumn("load_day", F.to_date("load_date"))
+            .join(windows, on="load_day", how="inner")
+            .where((F.col("load_date") <= F.col("run_as_of")) & (F.col("load_date") > F.col("previous_as_of")))
+            .select(*staged.columns, "run_as_of")
+        )
+        located = opening.unionByName(later)
+    first = facts.earliest_copy(located)
     fact = facts.conform_sales(first, keep=["run_as_of"]).withColumnRenamed("run_as_of", "loaded_as_of")
     wh = Warehouse.fresh(spark, "incremental_load_replay")
     by_month = fact.withColumn("load_month", F.trunc(F.to_date("loaded_as_of"), "month"))
@@ -135,13 +145,6 @@ def incremental_load_replay(
     return written.select(*facts.FACT_COLUMNS, F.col("loaded_as_of").cast("timestamp_ntz"))
 
 
-def _all_runs_window():
-    from pyspark.sql import Window
-
-    # One row per run: the list of runs is bounded by the calendar, not by data.
-    return Window.orderBy("as_of")
-
-
 def inventory_load(
     spark: SparkSession, source_dir: str, run_date: date = params.INVENTORY_RUN_DATE
 ) -> DataFrame:
