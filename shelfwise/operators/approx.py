@@ -7,8 +7,6 @@ the shuffle, so memory per group stays bounded however many lines it has.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +64,3 @@ def sampled_validity(sales: DataFrame, fraction: float, seed: int = 17) -> DataF
     margin = F.when(n > 0, F.lit(1.96) * F.sqrt(estimate * (100.0 - estimate) / n))
     return counts.select("sample_rows", "valid_rows", estimate.alias("estimate"), margin.alias("margin"))
 
-
-def margin_of_error(estimate: float, n: int) -> float:
-    return 1.96 * math.sqrt(estimate * (100 - estimate) / n) if n else float("nan")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from shelfwise.functions import dates as D
 from shelfwise.functions.numeric import cents, line_amount, ratio_half_up
 from shelfwise.functions.text import mask_email
-from shelfwise.operators.dimensions import valid_on
 from shelfwise.operators.joins import bounded_broadcast, flag_known, key_set
 
 TOTAL = "decimal(20,2)"
@@ -378,6 +377,3 @@ def resent_transaction_corrections(sales: DataFrame) -> DataFrame:
         F.col("latest.price").alias("latest_price"),
     )
 
-
-def products_valid_on(versions: DataFrame, day: date | str) -> DataFrame:
-    return valid_on(versions, day)

@@ -7,7 +7,6 @@ by all executors, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,11 +64,3 @@ def new_run_dir(spark: SparkSession, job_name: str) -> str:
     """A folder no earlier run has used, below the shared folder."""
     return f"{shared_dir(spark)}/shelfwise/{job_name}/{uuid.uuid4().hex}"
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be listed with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
