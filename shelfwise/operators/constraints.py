@@ -54,3 +54,15 @@ def check_columns(df: DataFrame, rules: dict[str, dict]) -> DataFrame:
         for name in rules
     ]
     return totals.select(F.inline(F.array(*entries)))
+
+
+def profile_completeness(df: DataFrame, missing: dict[str, str], total: str = "total_records") -> DataFrame:
+    """One row: for each output name, the rows where its column is NULL, plus all rows.
+
+    An empty or blank string counts as present.  Exactly one row, also on
+    empty input (all counts 0).
+    """
+    return df.agg(
+        *[F.count_if(F.col(column).isNull()).alias(name) for name, column in missing.items()],
+        F.count(F.lit(1)).alias(total),
+    )

@@ -55,10 +55,8 @@ def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_completeness_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row: staged products with a missing name, a missing category, and all rows."""
     products = Sources(spark, source_dir).staging_products
-    return products.agg(
-        F.count_if(F.col("product_name").isNull()).alias("missing_product_names"),
-        F.count_if(F.col("category").isNull()).alias("missing_categories"),
-        F.count(F.lit(1)).alias("total_records"),
+    return constraints.profile_completeness(
+        products, {"missing_product_names": "product_name", "missing_categories": "category"}
     )
 
 

@@ -12,6 +12,7 @@ from shelfwise.functions import dates as D
 from shelfwise.operators import audit, cleansing, facts
 from shelfwise.operators.keys import assign_surrogate_keys
 from shelfwise.plans import params
+from shelfwise.sources import staging
 from shelfwise.sources.tables import Sources, table_path
 from shelfwise.sources.warehouse import Warehouse
 
@@ -181,7 +182,7 @@ def stage_sales_rows(
     """
     path = delivered or table_path(source_dir, "staging_sales")
     rows = spark.read.schema(schemas.STAGING_SALES).parquet(path)
-    stamped = rows.withColumn("load_date", F.coalesce(F.col("load_date"), D.ts_literal(as_of)))
+    stamped = staging.stage_rows(rows, schemas.STAGING_SALES, as_of)
     wh = Warehouse.fresh(spark, "stage_sales_rows")
     wh.append(stamped.withColumn("load_day", F.to_date("load_date")), "staging_sales", partition_by=["load_day"])
     return wh.read("staging_sales").select(*schemas.STAGING_SALES.fieldNames())

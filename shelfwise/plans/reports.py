@@ -92,9 +92,8 @@ def clustered_summary_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     s = Sources(spark, source_dir)
     summary = reports.daily_sales_summary(_all_lines(s), products=s.staging_products)
-    clustered = summary.hint("rebalance", "date").sortWithinPartitions("date", "product_id", "store_id")
     wh = Warehouse.fresh(spark, "clustered_summary_write")
-    clustered.write.mode("append").partitionBy("date").parquet(wh.path("fact_daily_sales_summary"))
+    wh.write_clustered(summary, "fact_daily_sales_summary", ["date"], ["product_id", "store_id"])
     return wh.read("fact_daily_sales_summary").select(*SUMMARY_COLUMNS)
 
 

@@ -66,6 +66,17 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
+    def write_clustered(
+        self, df: DataFrame, table: str, partition_by: list[str], sort_by: list[str], mode: str = "append"
+    ) -> None:
+        """Write partitioned by ``partition_by`` with rows sorted by ``sort_by`` inside each file.
+
+        A filter on a partition column reads only its folders; a filter on a
+        sort column skips row groups by their min/max statistics.
+        """
+        clustered = self.clustered(df, partition_by).sortWithinPartitions(*partition_by, *sort_by)
+        clustered.write.mode(mode).partitionBy(*partition_by).parquet(self.path(table))
+
     # ------------------------------------------------------------ reads
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read

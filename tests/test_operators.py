@@ -298,3 +298,25 @@ def test_top_k_per_group_equals_single_window(spark):
     w = Window.partitionBy("g").orderBy(*order)
     want = df.withColumn("rank", F.row_number().over(w)).where("rank <= 10")
     assert rows_of(got.select("g", "item", "score", "rank")) == rows_of(want.select("g", "item", "score", "rank"))
+
+
+def test_conform_fills_defaults_and_fails_on_bad_values(spark):
+    from shelfwise.sources.staging import conform, stage_rows
+
+    raw = spark.createDataFrame([("7", "12.345", None)], "transaction_id string, price string, load_date timestamp_ntz")
+    staged = stage_rows(raw, schemas.STAGING_SALES, AS_OF).first()
+    assert staged.transaction_id == 7 and staged.price == D("12.35") and staged.load_date == AS_OF
+    assert staged.product_id is None
+    defaults = {"quantity": F.lit(1)}
+    assert conform(raw, schemas.STAGING_SALES, defaults).first().quantity == 1
+    bad = spark.createDataFrame([("x7",)], "transaction_id string")
+    with pytest.raises(Exception):
+        conform(bad, schemas.STAGING_SALES).collect()
+
+
+def test_profile_completeness_counts_nulls_only(spark):
+    df = products(spark, [(1, None, "", 1, datetime(2025, 1, 1)), (2, " ", None, 1, datetime(2025, 1, 1))])
+    row = constraints.profile_completeness(df, {"missing_names": "product_name", "missing_categories": "category"})
+    assert tuple(row.first()) == (1, 1, 2)
+    empty = constraints.profile_completeness(products(spark, []), {"missing_names": "product_name"})
+    assert tuple(empty.first()) == (0, 0)
