@@ -64,3 +64,17 @@ def store_stock_position(latest: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count_if(below).alias("products_below_reorder"),
         F.max("count_time").alias("latest_count_time"),
     )
+
+
+def dead_stock(latest: DataFrame, sales: DataFrame, start: date, end: date) -> DataFrame:
+    """Pairs with stock on hand in their latest count but no sale at that store in [start, end].
+
+    Sales are reduced to the last sale date per product and store before the
+    join, so the join input is one row per pair however many lines it has.
+    """
+    last_sale = sales.where(F.col("sale_date") < D.date_literal(end).cast("timestamp_ntz") + F.make_dt_interval(F.lit(1)))
+    last_sale = last_sale.groupBy("product_id", "store_id").agg(F.max(F.to_date("sale_date")).alias("last_sale_date"))
+    stocked = latest.where(F.col("quantity_on_hand") > 0)
+    joined = stocked.join(last_sale, on=["product_id", "store_id"], how="left")
+    idle = F.col("last_sale_date").isNull() | (F.col("last_sale_date") < D.date_literal(start))
+    return joined.where(idle).select("product_id", "store_id", "count_time", "quantity_on_hand", "last_sale_date")

@@ -179,3 +179,12 @@ def store_stock_position(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per store: products counted, units on hand and products below reorder level, from latest counts."""
     s = Sources(spark, source_dir)
     return stock.store_stock_position(_latest_known_counts(s), s.product_catalog)
+
+
+def dead_stock_report(
+    spark: SparkSession, source_dir: str, start: date = params.COVER_START, end: date = params.COVER_END
+) -> DataFrame:
+    """Store and product pairs holding stock with no sale at that store in the period (default June 2025)."""
+    s = Sources(spark, source_dir)
+    return stock.dead_stock(_latest_known_counts(s), facts.known_products(s.staging_sales, s.staging_products),
+                            start, end)
