@@ -104,37 +104,72 @@ def sales_lookup(products: DataFrame, catalog: DataFrame) -> DataFrame:
     return known.join(prices, on="product_id", how="full_outer")
 
 
-def flag_sales(sales: DataFrame, products: DataFrame, catalog: DataFrame) -> DataFrame:
-    return sales.join(sales_lookup(products, catalog), on="product_id", how="left")
-
-
-def sales_rules(period_start: date | str, period_end: date | str, max_lag_hours: int = 1) -> list[Rule]:
-    q, p = F.col("quantity"), F.col("price")
+def sales_flags(
+    sales: DataFrame,
+    products: DataFrame,
+    catalog: DataFrame,
+    period_start: date | str,
+    period_end: date | str,
+    max_lag_hours: int = 1,
+) -> DataFrame:
+    """Staged sales reduced to line counts per product, price and row-level check outcomes.
+
+    The checks that depend only on the line (quantity present / positive,
+    sale date in the period, loaded in time) become boolean columns and the
+    lines are counted per (product, price, outcomes) -- a few rows per
+    product and price, whatever the line volume.  Only that table is joined
+    to the per-product lookup (known product, list price), so a hot product
+    reaches the join as a handful of partial counts.
+    """
+    q = F.col("quantity")
     sale_day = F.to_date("sale_date")
-    in_period = sale_day.between(D.date_literal(period_start), D.date_literal(period_end))
-    fresh = F.col("load_date") <= D.plus_hours(F.col("sale_date"), max_lag_hours)
+    flags = {
+        "quantity_present": q.isNotNull(),
+        "quantity_positive": F.coalesce(q > 0, F.lit(False)),
+        "in_period": F.coalesce(
+            sale_day.between(D.date_literal(period_start), D.date_literal(period_end)), F.lit(False)
+        ),
+        "fresh": F.coalesce(F.col("load_date") <= D.plus_hours(F.col("sale_date"), max_lag_hours), F.lit(False)),
+    }
+    counted = sales.select("product_id", "price", *[c.alias(n) for n, c in flags.items()]).groupBy(
+        "product_id", "price", *flags
+    ).agg(F.count(F.lit(1)).alias("lines"))
+    return counted.join(sales_lookup(products, catalog), on="product_id", how="left")
+
+
+def sales_rules() -> list[Rule]:
+    """Rules over :func:`sales_flags` rows, each a weighted count of lines."""
+    n = F.col("lines")
+
+    def lines_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0))
+
+    tested = F.coalesce(F.sum(n), F.lit(0))
+    positive_price = F.coalesce(F.col("price") > 0, F.lit(False))
     return [
-        Rule("Validity", "Sales Validity", None, _all(), F.count_if((q > 0) & (p > 0)),
+        Rule("Validity", "Sales Validity", None, tested, lines_where(F.col("quantity_positive") & positive_price),
              table_name="staging_sales", column_name="quantity",
              description="Percentage of rows with positive quantity and price"),
-        Rule("Completeness", "Sales Quantity Completeness", Decimal("99.90"), _all(), F.count("quantity"),
+        Rule("Completeness", "Sales Quantity Completeness", Decimal("99.90"), tested,
+             lines_where(F.col("quantity_present")),
              table_name="staging_sales", column_name="quantity",
              description="Percentage of non-NULL Quantity values"),
-        Rule("Validity", "Valid ProductID References", Decimal("99.00"), _all(),
-             F.count_if(F.col("known_product")),
+        Rule("Validity", "Valid ProductID References", Decimal("99.00"), tested,
+             lines_where(F.coalesce(F.col("known_product"), F.lit(False))),
              table_name="staging_sales", column_name="product_id",
              description="Percentage of ProductIDs that exist among the product records"),
-        Rule("Validity", "Positive Sales Quantities", Decimal("99.80"), _all(), F.count_if(q > 0),
+        Rule("Validity", "Positive Sales Quantities", Decimal("99.80"), tested,
+             lines_where(F.col("quantity_positive")),
              table_name="staging_sales", column_name="quantity",
              description="Percentage of Quantity values > 0"),
-        Rule("Consistency", "Price Consistency", Decimal("99.00"), _all(),
-             F.count_if(p == F.col("list_price")),
+        Rule("Consistency", "Price Consistency", Decimal("99.00"), tested,
+             lines_where(F.coalesce(F.col("price") == F.col("list_price"), F.lit(False))),
              table_name="staging_sales", column_name="price",
              description="Percentage of prices matching the product catalog"),
-        Rule("Consistency", "Date Range Consistency", Decimal("100.00"), _all(), F.count_if(in_period),
+        Rule("Consistency", "Date Range Consistency", Decimal("100.00"), tested, lines_where(F.col("in_period")),
              table_name="staging_sales", column_name="sale_date",
              description="Percentage of dates within the business period"),
-        Rule("Timeliness", "Data Freshness", Decimal("99.50"), _all(), F.count_if(fresh),
+        Rule("Timeliness", "Data Freshness", Decimal("99.50"), tested, lines_where(F.col("fresh")),
              table_name="staging_sales", column_name="load_date",
              description="Percentage of records loaded within 1 hour of the transaction"),
     ]

@@ -37,7 +37,7 @@ def measure_all(
     """All fourteen measurements (or just the one named ``only``), one pass per table."""
     groups = [
         (lambda: s.staging_products, Q.product_rules()),
-        (lambda: Q.flag_sales(s.staging_sales, s.staging_products, s.product_catalog), Q.sales_rules(*period)),
+        (lambda: Q.sales_flags(s.staging_sales, s.staging_products, s.product_catalog, *period), Q.sales_rules()),
         (lambda: s.product_catalog, Q.catalog_rules()),
         (lambda: Q.flag_postal(s.dim_customer, s.postal_codes), Q.customer_rules()),
         (lambda: Q.load_days(s.etl_audit, job_name), Q.audit_rules()),

@@ -12,6 +12,7 @@ re-delivered feed (dated on or before the applied day) changes nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,38 +60,49 @@ class FeedState:
 
 def _apply_batch(state: FeedState):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = state.latest(before_batch=batch_id)
-        if previous is None:
-            dimension, pending, applied = None, None, None
-        else:
-            prev_id, applied = previous
-            dimension, pending = state.dimension(prev_id), state.pending(prev_id)
-        rows = cleanse_categories(batch.select(*schemas.STAGING_PRODUCTS.fieldNames()))
-        if pending is not None:
-            rows = pending.unionByName(rows)
-        day = F.to_date("load_date")
-        if applied is not None:
-            rows = rows.where(day > F.lit(applied))
-        newest = rows.agg(F.max(day).alias("d")).first()["d"]
-        if newest is None:
-            if dimension is None:
-                dimension = state.spark.createDataFrame([], schemas.DIM_PRODUCT)
-            state.publish(batch_id, dimension, rows, applied)
-            return
-        complete = rows.where(day < F.lit(newest))
-        still_pending = rows.where(day == F.lit(newest))
-        if complete.isEmpty():
-            next_dim = dimension if dimension is not None else state.spark.createDataFrame([], schemas.DIM_PRODUCT)
-            next_applied = applied
-        else:
-            feeds = dims.reduce_feed(complete, KEY, TRACKED)
-            next_dim = dims.apply_feeds(feeds, KEY, TRACKED, dim=dimension).select(*schemas.DIM_PRODUCT.fieldNames())
-            next_applied = complete.agg(F.max(day)).first()[0]
-        state.publish(batch_id, next_dim, still_pending, next_applied)
+        # The batch is read several times below; keep it (memory, spilling to
+        # disk) for the length of this call -- a lost block is recomputed.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _apply(state, batch, batch_id)
+        finally:
+            batch.unpersist()
 
     return apply
 
 
+def _apply(state: FeedState, batch: DataFrame, batch_id: int) -> None:
+    """Fold one micro-batch into the published state (see the module docstring)."""
+    previous = state.latest(before_batch=batch_id)
+    if previous is None:
+        dimension, pending, applied = None, None, None
+    else:
+        prev_id, applied = previous
+        dimension, pending = state.dimension(prev_id), state.pending(prev_id)
+    rows = cleanse_categories(batch.select(*schemas.STAGING_PRODUCTS.fieldNames()))
+    if pending is not None:
+        rows = pending.unionByName(rows)
+    day = F.to_date("load_date")
+    if applied is not None:
+        rows = rows.where(day > F.lit(applied))
+    newest = rows.agg(F.max(day).alias("d")).first()["d"]
+    if newest is None:
+        if dimension is None:
+            dimension = state.spark.createDataFrame([], schemas.DIM_PRODUCT)
+        state.publish(batch_id, dimension, rows, applied)
+        return
+    complete = rows.where(day < F.lit(newest))
+    still_pending = rows.where(day == F.lit(newest))
+    if complete.isEmpty():
+        next_dim = dimension if dimension is not None else state.spark.createDataFrame([], schemas.DIM_PRODUCT)
+        next_applied = applied
+    else:
+        feeds = dims.reduce_feed(complete, KEY, TRACKED)
+        next_dim = dims.apply_feeds(feeds, KEY, TRACKED, dim=dimension).select(*schemas.DIM_PRODUCT.fieldNames())
+        next_applied = complete.agg(F.max(day)).first()[0]
+    state.publish(batch_id, next_dim, still_pending, next_applied)
+
+
 def start_product_feed_stream(
     spark: SparkSession,
     landing_dir: str,

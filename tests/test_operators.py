@@ -96,9 +96,8 @@ def test_invalid_values_and_validity_disagree_on_null(spark):
     assert audit.audit_invalid_values(s, AS_OF).first().rows_affected == 2
     p = products(spark, [(1, "x", "c", 1, datetime(2025, 1, 1))])
     cat = spark.createDataFrame([], schemas.PRODUCT_CATALOG)
-    flagged = quality.flag_sales(s, p, cat)
-    metric = quality.measure(flagged, quality.rule_named(quality.sales_rules(date(2024, 1, 1), date(2025, 6, 30)),
-                                                         "Sales Validity"), AS_OF).first()
+    flagged = quality.sales_flags(s, p, cat, date(2024, 1, 1), date(2025, 6, 30))
+    metric = quality.measure(flagged, quality.rule_named(quality.sales_rules(), "Sales Validity"), AS_OF).first()
     assert metric.metric_value == D("0.0000") and metric.status == "N/A"
 
 
@@ -320,3 +319,12 @@ def test_profile_completeness_counts_nulls_only(spark):
     assert tuple(row.first()) == (1, 1, 2)
     empty = constraints.profile_completeness(products(spark, []), {"missing_names": "product_name"})
     assert tuple(empty.first()) == (0, 0)
+
+
+def test_sales_metrics_on_empty_input(spark):
+    cat = spark.createDataFrame([], schemas.PRODUCT_CATALOG)
+    flagged = quality.sales_flags(sales(spark, []), products(spark, []), cat, date(2024, 1, 1), date(2025, 6, 30))
+    rows = quality.measure(flagged, quality.sales_rules(), AS_OF).collect()
+    assert len(rows) == 7
+    assert all(r.records_tested == 0 and r.invalid_records == 0 and r.metric_value is None for r in rows)
+    assert {r.status for r in rows} == {"N/A", "Failed"}
