@@ -193,16 +193,17 @@ def sales_load_day_rerun(
 ) -> DataFrame:
     """Re-run the sales load of one load day; each run replaces only that day's partition.
 
-    The job runs ``runs`` times (a failed first attempt and its retry) over a
-    fact that already holds the neighbouring days; afterwards the day holds
-    exactly one load's rows and the other days are untouched.
+    The fact already holds the neighbouring days; the day's load then runs
+    ``runs`` times, as repeated retries would, each logging an audit row.
+    Afterwards the day holds exactly one load's rows and the other days are
+    untouched.
     """
     s = Sources(spark, source_dir)
     wh = Warehouse.fresh(spark, "sales_load_day_rerun")
     known = facts.known_products(s.staging_sales, s.staging_products)
 
-    def rows_for(days: list[date]) -> DataFrame:
-        lo, hi = min(days), max(days) + timedelta(days=1)
+    def rows_for(day: date) -> DataFrame:
+        lo, hi = day, day + timedelta(days=1)
         picked = known.where(
             (F.col("load_date") >= D.ts_literal(datetime(lo.year, lo.month, lo.day)))
             & (F.col("load_date") < D.ts_literal(datetime(hi.year, hi.month, hi.day)))
@@ -211,10 +212,10 @@ def sales_load_day_rerun(
 
     neighbours = [load_day - timedelta(days=1), load_day + timedelta(days=1)]
     for day in neighbours:
-        wh.replace_partitions(rows_for([day]), "fact_sales", ["load_day"])
-    for attempt in range(runs):
+        wh.replace_partitions(rows_for(day), "fact_sales", ["load_day"])
+    for _ in range(runs):
         audit.run_audited(
-            spark, "sales_load_day_rerun", rows_for([load_day]),
+            spark, "sales_load_day_rerun", rows_for(load_day),
             write=lambda df: wh.replace_partitions(df, "fact_sales", ["load_day"]),
             log=lambda df: wh.append(df, "etl_audit"),
             as_of=datetime(load_day.year, load_day.month, load_day.day),

@@ -21,6 +21,7 @@ from shelfwise import schemas
 from shelfwise.operators import dimensions as dims
 from shelfwise.operators.cleansing import cleanse_categories
 from shelfwise.sources.warehouse import Warehouse
+from shelfwise.streaming.runner import run_available
 
 KEY, TRACKED = dims.PRODUCT_KEY, dims.PRODUCT_TRACKED
 
@@ -120,14 +121,7 @@ def start_product_feed_stream(
         staged.writeStream.option("checkpointLocation", warehouse.path("_checkpoints/product_feed_stream"))
         .foreachBatch(_apply_batch(state))
     )
-    query = writer.trigger(availableNow=True).start()
-    if max_batches is None:
-        query.awaitTermination()
-    else:
-        while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] + 1 < max_batches):
-            query.awaitTermination(0.2)
-        query.stop()
-    return query
+    return run_available(writer, max_batches)
 
 
 def current_product_dimension(spark: SparkSession, warehouse: Warehouse) -> DataFrame:

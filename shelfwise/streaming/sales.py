@@ -19,6 +19,7 @@ from shelfwise import schemas
 from shelfwise.functions.numeric import line_amount
 from shelfwise.operators import facts
 from shelfwise.sources.warehouse import Warehouse
+from shelfwise.streaming.runner import run_available
 
 
 def read_staged_sales(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -29,17 +30,6 @@ def read_staged_sales(spark: SparkSession, landing_dir: str, files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-def _run(writer, available_now: bool, max_batches: int | None) -> StreamingQuery:
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if max_batches is None:
-        query.awaitTermination()
-    else:
-        while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] + 1 < max_batches):
-            query.awaitTermination(0.2)
-        query.stop()
-    return query
-
-
 def start_sales_load(
     spark: SparkSession,
     landing_dir: str,
@@ -63,7 +53,7 @@ def start_sales_load(
         .option("checkpointLocation", warehouse.path("_checkpoints/fact_sales_stream"))
         .outputMode("append")
     )
-    return _run(writer, True, max_batches)
+    return run_available(writer, max_batches)
 
 
 def read_streamed_sales(warehouse: Warehouse) -> DataFrame:
@@ -103,7 +93,7 @@ def start_invalid_value_counts(
         .option("checkpointLocation", warehouse.path("_checkpoints/invalid_value_counts"))
         .foreachBatch(_write_updates("invalid_value_counts", warehouse))
     )
-    return _run(writer, True, max_batches)
+    return run_available(writer, max_batches)
 
 
 def read_invalid_value_counts(warehouse: Warehouse) -> DataFrame:
@@ -135,7 +125,7 @@ def start_hourly_store_revenue(
         .option("checkpointLocation", warehouse.path("_checkpoints/hourly_store_revenue"))
         .foreachBatch(_write_updates("hourly_store_revenue", warehouse))
     )
-    return _run(writer, True, max_batches)
+    return run_available(writer, max_batches)
 
 
 def read_hourly_store_revenue(warehouse: Warehouse) -> DataFrame:
