@@ -113,13 +113,9 @@ def sales_growth(daily: DataFrame) -> DataFrame:
     return _window_parts(daily, "daily_sales").select("product_id", "date", _growth().alias("sales_growth_rate"))
 
 
-def sales_trend(fact: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """Daily sales, 7- and 30-selling-day averages and growth in one window pass.
-
-    The daily series is one row per product and day, so each window
-    partition is bounded by the calendar, not by the product's line count.
-    """
-    parts = _window_parts(daily_product_sales(fact, products), "daily_sales")
+def sales_trend_from_daily(daily: DataFrame) -> DataFrame:
+    """Moving averages and growth over a daily series (product_id, date, daily_sales)."""
+    parts = _window_parts(daily, "daily_sales")
     return parts.select(
         "product_id", "date", "daily_sales",
         _mean("_s7", "_c7").alias("moving_avg_7_day"),
@@ -128,6 +124,15 @@ def sales_trend(fact: DataFrame, products: DataFrame | None = None) -> DataFrame
     )
 
 
+def sales_trend(fact: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """Daily sales, 7- and 30-selling-day averages and growth in one window pass.
+
+    The daily series is one row per product and day, so each window
+    partition is bounded by the calendar, not by the product's line count.
+    """
+    return sales_trend_from_daily(daily_product_sales(fact, products))
+
+
 def first_day_on_or_after(as_of: datetime, days_back: int) -> date:
     """First calendar date whose midnight is at or after ``as_of - days_back``."""
     cutoff = as_of - timedelta(days=days_back)

@@ -1,102 +1,188 @@
-"""The nightly run: every warehouse step in order, restartable after a failed step.
-
-Steps run in this order: stage, check raw data, cleanse, refresh dimensions,
-load facts, capture changes, rebuild reports, record quality metrics.  Each
-step writes its tables into the run's warehouse folder and then appends a
-row to the run's step log; a restarted run skips the steps the log shows as
-done, so a failure part-way costs only the failed step and those after it.
-Every step replaces what it writes (partition or snapshot), so repeating a
-step never duplicates rows.
+"""The nightly run: every warehouse step in order, incremental and restartable.
+
+Each run handles what was loaded since the previous completed run: staged
+sales with a load time in (previous run, as_of], and product and supplier
+feed rows loaded in that window.  Steps run in this order: stage, check raw
+data, cleanse, refresh dimensions, load facts, capture changes, rebuild
+reports, record quality metrics.
+
+* Every step writes under the run's own partition (``run`` = the run's
+  as_of) or replaces whole partitions/snapshots it recomputes, so repeating
+  a step never duplicates rows.
+* Each finished step appends a row to the run's step log; a restarted run
+  skips the steps the log shows as done, so a failure part-way costs only
+  the failed step and those after it.
+* Dimensions are refreshed by replaying the full feed history of just the
+  members the run's feeds touch (bounded by the number of feeds per member)
+  and keeping every other member's rows from the last published snapshot.
+* Reports are rebuilt from a daily per-product series, itself rewritten only
+  for the months that received new sales; the trend and monthly report are
+  recomputed from that series (products x days, not lines) and written only
+  for affected months.
+
+Two consecutive runs leave the same facts, dimensions and reports as one run
+at the later time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
+from shelfwise.functions import dates as D
 from shelfwise.operators import audit, changes, cleansing, dimensions as dims, facts, reports
 from shelfwise.plans import params
 from shelfwise.plans.quality import measure_all
+from shelfwise.sources import staging
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 
 STEP_LOG = "run_steps"
+LAST_STEP = "record_metrics"
 
 
 class StepFailed(RuntimeError):
     """Raised when a step fails; the run can be restarted from that step."""
 
 
-def _steps(spark: SparkSession, s: Sources, wh: Warehouse, as_of: datetime) -> list[tuple[str, Callable[[], int]]]:
+def run_key(as_of: datetime) -> str:
+    return as_of.strftime("%Y%m%dT%H%M%S")
+
+
+def previous_run(wh: Warehouse, as_of: datetime) -> datetime | None:
+    """as_of of the latest completed run before ``as_of`` in this warehouse, if any."""
+    if not wh.exists(STEP_LOG):
+        return None
+    done = wh.read(STEP_LOG).where(
+        (F.col("step") == LAST_STEP) & (F.col("status") == "Success") & (F.col("as_of") < D.ts_literal(as_of))
+    )
+    return done.agg(F.max("as_of")).first()[0]
+
+
+def _refresh_members(
+    current: DataFrame | None, history: DataFrame, touched: DataFrame, key: str, tracked: list[str]
+) -> DataFrame:
+    """Next snapshot: touched members replayed from their whole feed history, others kept."""
+    keys = touched.select(key).distinct()
+    replayed = dims.replay_feeds(history.join(keys, on=key, how="left_semi"), key, tracked)
+    columns = dims.dimension_columns(key, tracked)
+    if current is None:
+        return replayed.select(*columns)
+    kept = current.join(keys, on=key, how="left_anti")
+    return kept.select(*columns).unionByName(replayed.select(*columns))
+
+
+def _steps(
+    spark: SparkSession, s: Sources, wh: Warehouse, as_of: datetime, previous: datetime | None
+) -> list[tuple[str, Callable[[], int]]]:
+    key = run_key(as_of)
+    this_run = F.col("run") == key
     run_day = as_of.date()
 
+    def window(df: DataFrame) -> DataFrame:
+        return facts.loaded_between(df, previous, as_of)
+
+    def staged() -> DataFrame:
+        return wh.read("staging_sales").where(this_run).drop("run")
+
     def stage() -> int:
-        staged = s.staging_sales.withColumn("load_date", F.coalesce("load_date", F.lit(as_of).cast("timestamp_ntz")))
-        wh.replace_partitions(staged.withColumn("load_day", F.to_date("load_date")), "staging_sales", ["load_day"])
-        return wh.read("staging_sales").count()
+        rows = window(staging.stage_rows(s.staging_sales, schemas.STAGING_SALES, as_of))
+        wh.replace_partitions(rows.withColumn("run", F.lit(key)), "staging_sales", ["run"])
+        return 1
 
     def check() -> int:
-        staged = wh.read("staging_sales")
-        rows = audit.audit_rejected_sales(staged, s.staging_products, as_of).unionByName(
-            audit.audit_missing_references(staged, s.staging_products, as_of)
-        ).unionByName(audit.audit_invalid_values(staged, as_of))
-        wh.append(rows, "etl_audit")
-        quarantine = facts.orphan_sales(staged.drop("load_day"), s.staging_products)
-        wh.replace_partitions(quarantine.withColumn("load_day", F.to_date("load_date")), "quarantine_sales",
-                              ["load_day"])
+        rows = staged()
+        logged = audit.audit_rejected_sales(rows, s.staging_products, as_of).unionByName(
+            audit.audit_missing_references(rows, s.staging_products, as_of)
+        ).unionByName(audit.audit_invalid_values(rows, as_of))
+        wh.append(logged, "etl_audit")
+        quarantine = facts.orphan_sales(rows, s.staging_products).withColumn("run", F.lit(key))
+        wh.replace_partitions(quarantine, "quarantine_sales", ["run"])
         return 3
 
     def cleanse() -> int:
-        products = cleansing.cleanse_categories(s.staging_products)
-        wh.replace_partitions(products.withColumn("feed_day", F.to_date("load_date")), "clean_products",
-                              ["feed_day"])
-        return 1
+        products = cleansing.cleanse_categories(window(s.staging_products))
+        wh.replace_partitions(products.withColumn("run", F.lit(key)), "clean_products", ["run"])
+        wh.replace_partitions(window(s.staging_suppliers).withColumn("run", F.lit(key)), "staged_suppliers", ["run"])
+        return 2
 
     def refresh_dimensions() -> int:
-        products = wh.read("clean_products").drop("feed_day")
-        wh.publish_snapshot(dims.replay_feeds(products, dims.PRODUCT_KEY, dims.PRODUCT_TRACKED), "dim_product")
+        products = wh.read("clean_products").drop("run")
+        touched = wh.read("clean_products").where(this_run)
+        current = wh.current_snapshot("dim_product", schemas.DIM_PRODUCT)
+        wh.publish_snapshot(
+            _refresh_members(current, products, touched, dims.PRODUCT_KEY, dims.PRODUCT_TRACKED), "dim_product",
+            note=key,
+        )
+        suppliers = wh.read("staged_suppliers").drop("run")
+        touched = wh.read("staged_suppliers").where(this_run)
+        current = wh.current_snapshot("dim_supplier", schemas.DIM_SUPPLIER)
         wh.publish_snapshot(
-            dims.replay_feeds(s.staging_suppliers, dims.SUPPLIER_KEY, dims.SUPPLIER_TRACKED), "dim_supplier"
+            _refresh_members(current, suppliers, touched, dims.SUPPLIER_KEY, dims.SUPPLIER_TRACKED), "dim_supplier",
+            note=key,
         )
-        dates = dims.build_date_dim(["sale_date", "inventory_date"], [wh.read("staging_sales"), s.staging_inventory])
-        wh.publish_snapshot(dates, "dim_date")
+        existing = wh.current_snapshot("dim_date", schemas.DIM_DATE)
+        counts = s.staging_inventory.where(_counts_in_window(previous, run_day))
+        added = dims.build_date_dim(["sale_date", "inventory_date"], [staged(), counts], existing=existing)
+        wh.publish_snapshot(added if existing is None else existing.unionByName(added), "dim_date", note=key)
         return 3
 
     def load_facts() -> int:
-        staged = wh.read("staging_sales").drop("load_day")
-        fact = facts.conform_sales(
-            facts.known_products(staged, s.staging_products).withColumn("load_day", F.to_date("load_date")),
-            keep=["load_day"],
-        )
+        fact = facts.conform_sales(facts.known_products(staged(), s.staging_products)).withColumn("run", F.lit(key))
         audit.run_audited(
             spark, "usp_LoadSalesData", fact,
-            write=lambda df: wh.replace_partitions(df, "fact_sales", ["load_day"]),
+            write=lambda df: wh.replace_partitions(df, "fact_sales", ["run"]),
             log=lambda df: wh.append(df, "etl_audit"),
             as_of=as_of,
         )
-        stock = facts.load_inventory(s.staging_inventory, s.staging_products, s.product_catalog, run_day)
-        wh.replace_partitions(stock, "fact_inventory", ["date"])
+        counts = s.staging_inventory.where(_counts_in_window(previous, run_day))
+        stock = facts.known_products(counts, s.staging_products).join(
+            s.product_catalog.select("product_id", "reorder_level"), on="product_id", how="left"
+        ).select(
+            "inventory_id", "product_id", "store_id", F.to_date("inventory_date").alias("date"),
+            F.col("quantity").alias("quantity_on_hand"), "reorder_level", F.lit(key).alias("run"),
+        )
+        wh.replace_partitions(stock, "fact_inventory", ["run"])
         return 2
 
     def capture() -> int:
-        staged = wh.read("staging_sales").drop("load_day")
-        before = datetime(run_day.year, run_day.month, 1)
-        feed = changes.sales_changes(staged, s.staging_products, before, as_of, batch_id=int(run_day.strftime("%Y%m%d")))
+        before = previous or datetime(run_day.year, run_day.month, 1)
+        feed = changes.sales_changes(wh.read("staging_sales").drop("run"), s.staging_products, before, as_of,
+                                     batch_id=int(as_of.strftime("%Y%m%d%H%M%S")))
         wh.replace_partitions(feed, "sales_changes", ["batch_id"])
         return 1
 
     def rebuild_reports() -> int:
-        fact = wh.read("fact_sales", schemas.FACT_SALES)
-        trend = reports.sales_trend(fact).withColumn("month", F.trunc("date", "month"))
+        new_fact = wh.read("fact_sales").where(this_run)
+        first = new_fact.agg(F.min("sale_date")).first()[0]
+        if first is None:
+            return 0
+        since = date(first.year, first.month, 1)
+        fact = wh.read("fact_sales").drop("run")
+        recent = fact.where(F.col("sale_date") >= D.date_literal(since))
+        daily = recent.groupBy("product_id", F.col("sale_date").alias("date")).agg(
+            F.sum("total_amount").cast("decimal(20,2)").alias("daily_sales"),
+            F.sum("quantity").cast("bigint").alias("units"),
+        ).withColumn("month", F.trunc("date", "month"))
+        wh.replace_partitions(daily, "daily_product_sales", ["month"])
+        series = wh.read("daily_product_sales")
+        trend = reports.sales_trend_from_daily(series.select("product_id", "date", "daily_sales"))
+        trend = trend.where(F.col("date") >= D.date_literal(since)).withColumn("month", F.trunc("date", "month"))
         wh.replace_partitions(trend, "fact_sales_trend", ["month"])
-        since = reports.first_day_on_or_after(as_of, 1)
-        wh.replace_partitions(reports.daily_sales_summary(fact, since), "fact_daily_sales_summary", ["date"])
-        wh.publish_snapshot(reports.monthly_report(fact), "monthly_report")
-        return 3
+        monthly = series.where(F.col("month") >= D.date_literal(since)).groupBy(
+            F.year("date").alias("year"), F.month("date").alias("month")
+        ).agg(
+            F.sum("daily_sales").cast("decimal(20,2)").alias("revenue"),
+            F.sum("units").cast("bigint").alias("total_units_sold"),
+        )
+        wh.replace_partitions(monthly, "monthly_report", ["year", "month"])
+        summary_since = reports.first_day_on_or_after(as_of, 1)
+        wh.replace_partitions(reports.daily_sales_summary(fact, summary_since), "fact_daily_sales_summary", ["date"])
+        return 4
 
     def record_metrics() -> int:
         rows = measure_all(s, as_of).withColumn("source_system", F.lit(params.SOURCE_SYSTEM)).distinct()
@@ -111,14 +197,23 @@ def _steps(spark: SparkSession, s: Sources, wh: Warehouse, as_of: datetime) -> l
         ("load_facts", load_facts),
         ("capture_changes", capture),
         ("rebuild_reports", rebuild_reports),
-        ("record_metrics", record_metrics),
+        (LAST_STEP, record_metrics),
     ]
 
 
-def _done_steps(wh: Warehouse) -> set[str]:
+def _counts_in_window(previous: datetime | None, run_day: date):
+    """Stock counts received after the previous run's day, up to the run's day (load_date is a day)."""
+    cond = F.col("load_date") <= D.date_literal(run_day)
+    if previous is not None:
+        cond = cond & (F.col("load_date") > D.date_literal(previous.date()))
+    return cond
+
+
+def _done_steps(wh: Warehouse, as_of: datetime) -> set[str]:
     if not wh.exists(STEP_LOG):
         return set()
-    return {r["step"] for r in wh.read(STEP_LOG).where(F.col("status") == "Success").select("step").collect()}
+    log = wh.read(STEP_LOG).where((F.col("status") == "Success") & (F.col("as_of") == D.ts_literal(as_of)))
+    return {r["step"] for r in log.select("step").collect()}
 
 
 def run_nightly(
@@ -128,14 +223,15 @@ def run_nightly(
     as_of: datetime = params.RUN_AS_OF,
     fail_at: str | None = None,
 ) -> DataFrame:
-    """Run (or resume) the nightly steps into ``warehouse``; returns the step log.
+    """Run (or resume) the night of ``as_of`` into ``warehouse``; returns the step log.
 
     ``fail_at`` makes the named step fail before it writes, to exercise a
     restart.
     """
     s = Sources(spark, source_dir)
-    done = _done_steps(warehouse)
-    for name, step in _steps(spark, s, warehouse, as_of):
+    previous = previous_run(warehouse, as_of)
+    done = _done_steps(warehouse, as_of)
+    for name, step in _steps(spark, s, warehouse, as_of, previous):
         if name in done:
             continue
         started = datetime.now()
@@ -158,12 +254,13 @@ def run_nightly(
 
 
 def daily_warehouse_run(spark: SparkSession, source_dir: str, as_of: datetime = params.RUN_AS_OF) -> DataFrame:
-    """The whole nightly run into a fresh warehouse folder, with one failure and a restart.
+    """Two nights into a fresh warehouse: the night before ``as_of``, then ``as_of``.
 
-    The first attempt fails at the reports step; the restart resumes there.
-    Returns the step log of both attempts.
+    The second night's first attempt fails at the reports step and the
+    restart resumes there.  Returns the step log of all attempts.
     """
     wh = Warehouse.fresh(spark, "daily_warehouse_run")
+    run_nightly(spark, source_dir, wh, as_of - timedelta(days=1))
     try:
         run_nightly(spark, source_dir, wh, as_of, fail_at="rebuild_reports")
     except StepFailed:

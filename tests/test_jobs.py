@@ -146,3 +146,29 @@ def test_latest_publication_wins(spark):
     wh.publish_snapshot(spark.range(5), "dim")
     assert wh.current_snapshot("dim").count() == 5
     assert [r.seq for r in wh.published("dim").orderBy("seq").collect()] == [1, 2]
+
+
+def test_two_nights_equal_one(spark):
+    from shelfwise.plans import nightly
+
+    first, second = datetime(2025, 6, 30, 6, 0), datetime(2025, 7, 1, 6, 0)
+    stepwise = Warehouse.fresh(spark, "test_two_nights")
+    nightly.run_nightly(spark, data_dir(SMALL), stepwise, first)
+    with pytest.raises(nightly.StepFailed):
+        nightly.run_nightly(spark, data_dir(SMALL), stepwise, second, fail_at="load_facts")
+    nightly.run_nightly(spark, data_dir(SMALL), stepwise, second)
+    once = Warehouse.fresh(spark, "test_one_night")
+    nightly.run_nightly(spark, data_dir(SMALL), once, second)
+
+    def table(wh, name):
+        df = wh.read(name)
+        return rows_of(df.drop("run") if "run" in df.columns else df)
+
+    for name in ["fact_sales", "fact_inventory", "daily_product_sales", "fact_sales_trend", "monthly_report",
+                 "quarantine_sales"]:
+        assert table(stepwise, name) == table(once, name), name
+    for name in ["dim_product", "dim_supplier", "dim_date"]:
+        assert rows_of(stepwise.current_snapshot(name)) == rows_of(once.current_snapshot(name)), name
+    steps = stepwise.read("run_steps")
+    assert steps.where("status = 'Failed'").count() == 1
+    assert steps.where("status = 'Success'").count() == 16
