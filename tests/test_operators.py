@@ -328,3 +328,27 @@ def test_sales_metrics_on_empty_input(spark):
     assert len(rows) == 7
     assert all(r.records_tested == 0 and r.invalid_records == 0 and r.metric_value is None for r in rows)
     assert {r.status for r in rows} == {"N/A", "Failed"}
+
+
+def test_stock_load_one_row_per_count_with_versioned_product(spark):
+    staged = products(spark, [(1, "Mug", "Kitchen", 1, datetime(2025, 1, 1)),
+                              (1, "Cup", "Kitchen", 1, datetime(2025, 2, 1)),
+                              (1, "Cup", "Kitchen", 1, datetime(2025, 2, 1))])
+    counts = spark.createDataFrame([(10, 1, 5, datetime(2025, 6, 14, 22), 7, date(2025, 6, 15)),
+                                    (11, 9, 5, datetime(2025, 6, 14, 22), 3, date(2025, 6, 15))],
+                                   schemas.STAGING_INVENTORY)
+    catalog = spark.createDataFrame([(1, "C1", D("2.00"), 12)], schemas.PRODUCT_CATALOG)
+    got = facts.load_inventory(counts, staged, catalog, date(2025, 6, 15)).collect()
+    assert [(r.inventory_id, r.quantity_on_hand, r.reorder_level) for r in got] == [(10, 7, 12)]
+
+
+def test_audit_clock_read_before_and_after_the_write(spark):
+    ticks = iter([datetime(2025, 1, 1, 5, 0), datetime(2025, 1, 1, 5, 7)])
+    logged = []
+    rows = spark.range(3)
+    written = audit.run_audited(spark, "job", rows, write=lambda df: df.write.format("noop").mode("overwrite").save(),
+                                log=logged.append, as_of=AS_OF, clock=lambda: next(ticks))
+    entry = logged[0].first()
+    assert written == 3 and entry.rows_affected == 3 and entry.status == "Success"
+    assert (entry.start_time, entry.end_time, entry.as_of) == (datetime(2025, 1, 1, 5, 0), datetime(2025, 1, 1, 5, 7),
+                                                              AS_OF)
