@@ -382,3 +382,53 @@ def resent_transaction_corrections(sales: DataFrame) -> DataFrame:
         F.col("latest.price").alias("latest_price"),
     )
 
+
+
+def supplier_scorecard(
+    sales: DataFrame, versions: DataFrame, catalog: DataFrame, products: DataFrame | None = None
+) -> DataFrame:
+    """Per supplier (of the product version valid on the sale date) and quarter:
+    products sold, lines, revenue and the share of priced lines charged off the list price.
+
+    Lines are first reduced per product, day and price (a hot product becomes
+    a few partial counts), then priced against the catalog and credited to
+    the valid version's supplier with an equi-join on the product plus a
+    range check on the date.
+    """
+    s = _sales_with_amount(sales)
+    per_price = s.groupBy("product_id", "day", "price").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue")
+    )
+    per_price = _known_only(per_price, products)
+    listed = per_price.join(catalog.select("product_id", "list_price"), on="product_id", how="left")
+    priced = F.col("price").isNotNull()
+    off = priced & (F.col("list_price").isNull() | (F.col("price") != F.col("list_price")))
+    per_day = listed.groupBy("product_id", "day").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("revenue").alias("revenue"),
+        F.sum(F.when(priced, F.col("lines"))).alias("priced_lines"),
+        F.sum(F.when(off, F.col("lines"))).alias("off_list_lines"),
+    )
+    v = versions.select("product_id", "supplier_id", "effective_date", "expiration_date")
+    cond = (
+        (per_day["product_id"] == v["product_id"])
+        & (v["effective_date"] <= per_day["day"])
+        & (v["expiration_date"].isNull() | (per_day["day"] < v["expiration_date"]))
+    )
+    credited = per_day.join(v, on=cond, how="left").select(
+        v["supplier_id"], per_day["product_id"], F.year("day").alias("year"), F.quarter("day").alias("quarter"),
+        "lines", "revenue", "priced_lines", "off_list_lines",
+    )
+    per_product = credited.groupBy("supplier_id", "year", "quarter", "product_id").agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"),
+        F.sum("priced_lines").alias("priced_lines"), F.sum("off_list_lines").alias("off_list_lines"),
+    )
+    card = per_product.groupBy("supplier_id", "year", "quarter").agg(
+        F.count(F.lit(1)).cast("bigint").alias("products_sold"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("revenue").cast(TOTAL).alias("revenue"),
+        F.coalesce(F.sum("priced_lines"), F.lit(0)).cast("bigint").alias("priced_lines"),
+        F.coalesce(F.sum("off_list_lines"), F.lit(0)).cast("bigint").alias("off_list_lines"),
+    )
+    share = ratio_half_up(F.col("off_list_lines"), F.col("priced_lines"), 4).cast("decimal(10,4)")
+    return card.withColumn("off_list_share", share)

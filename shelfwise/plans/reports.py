@@ -188,3 +188,10 @@ def dead_stock_report(
     s = Sources(spark, source_dir)
     return stock.dead_stock(_latest_known_counts(s), facts.known_products(s.staging_sales, s.staging_products),
                             start, end)
+
+
+def supplier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per supplier at the time of sale and quarter: products sold, lines, revenue, off-list price share."""
+    s = Sources(spark, source_dir)
+    return reports.supplier_scorecard(s.staging_sales, product_versions(s.staging_products), s.product_catalog,
+                                      s.staging_products)

@@ -16,6 +16,7 @@ BATCH_JOBS = [
     "supplier_dimension_refresh", "expire_changed_products", "new_product_versions", "products_as_of_date",
     "sales_change_capture", "approx_sale_amount_quantiles", "approx_frequent_products", "days_of_stock_cover",
     "stock_below_reorder", "duplicate_customer_emails", "trend_rows_to_refresh", "date_dimension_load",
+    "supplier_scorecard", "dead_stock_report", "store_stock_position",
 ]
 
 
