@@ -345,8 +345,12 @@ def customer_purchase_summary(sales: DataFrame, customers: DataFrame) -> DataFra
 
 
 def duplicate_customer_emails(customers: DataFrame) -> DataFrame:
-    """Normalised emails (trimmed, lower-cased) held by two or more customers, with their ids."""
-    normalised = F.lower(F.trim(F.col("email")))
+    """Normalised emails (surrounding white space removed, lower-cased) held by two or more customers.
+
+    Returns each such email with the number of customers and their ids in
+    ascending order.
+    """
+    normalised = F.lower(F.regexp_replace(F.col("email"), r"^\s+|\s+$", ""))
     rows = customers.select(normalised.alias("email"), "customer_id").where(
         F.col("email").isNotNull() & (F.col("email") != "")
     )

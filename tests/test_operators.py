@@ -352,3 +352,14 @@ def test_audit_clock_read_before_and_after_the_write(spark):
     assert written == 3 and entry.rows_affected == 3 and entry.status == "Success"
     assert (entry.start_time, entry.end_time, entry.as_of) == (datetime(2025, 1, 1, 5, 0), datetime(2025, 1, 1, 5, 7),
                                                               AS_OF)
+
+
+def test_duplicate_emails_ignore_case_and_surrounding_white_space(spark):
+    # Addresses made up for the test.
+    customers = spark.createDataFrame(
+        [(1, "a", "Ann@Example.org", None), (2, "b", "\tann@example.org ", None), (3, "c", "ann @example.org", None),
+         (4, "d", "  ", None), (5, "e", None, None), (6, "f", "", None)],
+        schemas.DIM_CUSTOMER,
+    )
+    got = rows_of(reports.duplicate_customer_emails(customers))
+    assert got == [("ann@example.org", 2, (1, 2))]
