@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import dates as D
 from shelfwise.functions.numeric import line_amount
-from shelfwise.operators.joins import key_set
+from shelfwise.operators.joins import bounded_broadcast, key_set
+
+# Largest id set of one load window broadcast to the history scan (8-byte ids).
+WINDOW_ID_LIMIT = 5_000_000
 
 FACT_COLUMNS = ["transaction_id", "product_id", "store_id", "sale_date", "total_amount", "quantity"]
 STAGED_SALE_COLUMNS = [
@@ -108,8 +111,14 @@ def incremental_sales(
     known = known_products(staged, products)
     window = loaded_between(known, last_run, as_of)
     if last_run is not None:
-        before = loaded_between(known, None, last_run).select("transaction_id").distinct()
-        window = window.join(before, on="transaction_id", how="left_anti")
+        # The window is one run's worth of rows; history is everything before.
+        # Find which of the window's ids history already holds by scanning
+        # history against the (size-checked, broadcast) window id set, so
+        # history is filtered where it is read instead of being shuffled.
+        window_ids = bounded_broadcast(window.select("transaction_id").distinct(), WINDOW_ID_LIMIT)
+        history = loaded_between(known, None, last_run).select("transaction_id")
+        seen = history.join(window_ids, on="transaction_id", how="left_semi").distinct()
+        window = window.join(seen, on="transaction_id", how="left_anti")
     return conform_sales(earliest_copy(window))
 
 
