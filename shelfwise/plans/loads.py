@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise import schemas
 from shelfwise.functions import dates as D
 from shelfwise.operators import audit, cleansing, facts
+from shelfwise.operators.joins import bounded_broadcast
 from shelfwise.operators.keys import assign_surrogate_keys
 from shelfwise.plans import params
 from shelfwise.sources import staging
@@ -115,10 +116,10 @@ def incremental_load_replay(
     else:
         # The first run has no lower bound: everything staged up to it is its window.
         opening = facts.loaded_between(staged, None, first_run).withColumn("run_as_of", D.ts_literal(first_run))
-        windows = bounds.where(F.col("previous_as_of").isNotNull()).select(
+        windows = bounded_broadcast(bounds.where(F.col("previous_as_of").isNotNull()).select(
             "run_as_of", "previous_as_of",
             F.explode(F.sequence(F.to_date("previous_as_of"), F.to_date("run_as_of"))).alias("load_day"),
-        )
+        ))
         later = (
             staged.where(F.col("load_date") > D.ts_literal(first_run))
             .withColumn("load_day", F.to_date("load_date"))
