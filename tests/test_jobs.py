@@ -172,3 +172,13 @@ def test_two_nights_equal_one(spark):
     steps = stepwise.read("run_steps")
     assert steps.where("status = 'Failed'").count() == 1
     assert steps.where("status = 'Success'").count() == 16
+
+
+def test_dashboard_order(spark):
+    from shelfwise.plans import quality as quality_jobs
+
+    rows = quality_jobs.quality_dashboard(spark, data_dir("sf0.01")).collect()
+    assert rows
+    keys = [(r.metric_category, 0 if r.status == "Failed" else 1, -r.metric_date.timestamp()) for r in rows]
+    assert keys == sorted(keys)
+    assert all(r.metric_date >= datetime(2025, 6, 24, 6, 0) for r in rows)
