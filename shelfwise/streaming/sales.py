@@ -4,9 +4,11 @@ Aggregating streams keep their running totals in Spark's state store and
 emit only the groups a micro-batch changed (update mode).  Each micro-batch's
 updates are written under its batch id, replacing any earlier attempt of the
 same batch, so the update log is idempotent; the current table is the latest
-update of each group.  No watermark is set: every row counts however late it
-arrives, and the state is bounded by the number of groups (stores x hours,
-load days), not by the number of rows.
+update of each group.  :func:`compact_updates` folds the log so far into a
+published snapshot, after which reads only touch newer batches.  No
+watermark is set: every row counts however late it arrives, and the state is
+bounded by the number of groups (stores x hours, load days), not by the
+number of rows.
 """
 
 from __future__ import annotations
@@ -74,6 +76,35 @@ def latest_updates(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
 
 
+def current_updates(warehouse: Warehouse, table: str, keys: list[str]) -> DataFrame:
+    """The current table of an update log, starting from its last compaction if any.
+
+    A compaction covers every batch up to some id; only newer batches are
+    read from the log (a pruned partition filter), so reads stay bounded as
+    the stream runs.
+    """
+    log = warehouse.read(table)
+    compacted = warehouse.current_snapshot(f"{table}_compacted")
+    if compacted is None:
+        return latest_updates(log, keys)
+    covered = compacted.agg(F.max("covers_batch")).first()[0]
+    if covered is None:
+        return latest_updates(log, keys)
+    newer = log.where(F.col("batch_id") > covered)
+    base = compacted.drop("covers_batch").withColumn("batch_id", F.lit(covered).cast(log.schema["batch_id"].dataType))
+    return latest_updates(base.unionByName(newer), keys)
+
+
+def compact_updates(warehouse: Warehouse, table: str, keys: list[str]) -> None:
+    """Publish the current table of an update log as a snapshot covering every batch so far."""
+    log = warehouse.read(table)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return
+    current = current_updates(warehouse, table, keys).withColumn("covers_batch", F.lit(upto))
+    warehouse.publish_snapshot(current, f"{table}_compacted")
+
+
 def start_invalid_value_counts(
     spark: SparkSession,
     landing_dir: str,
@@ -97,7 +128,7 @@ def start_invalid_value_counts(
 
 
 def read_invalid_value_counts(warehouse: Warehouse) -> DataFrame:
-    current = latest_updates(warehouse.read("invalid_value_counts"), ["load_day"])
+    current = current_updates(warehouse, "invalid_value_counts", ["load_day"])
     return current.select(
         "load_day", F.col("staged_rows").cast("bigint").alias("staged_rows"), "invalid_rows",
         F.when(F.col("invalid_rows") > 0, "Failed").otherwise("Success").alias("status"),
@@ -129,7 +160,7 @@ def start_hourly_store_revenue(
 
 
 def read_hourly_store_revenue(warehouse: Warehouse) -> DataFrame:
-    current = latest_updates(warehouse.read("hourly_store_revenue"), ["store_id", "hour_start"])
+    current = current_updates(warehouse, "hourly_store_revenue", ["store_id", "hour_start"])
     return current.select(
         "store_id",
         F.col("hour_start").cast("timestamp_ntz").alias("hour_start"),
