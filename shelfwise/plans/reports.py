@@ -54,15 +54,25 @@ def sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_growth(reports.daily_product_sales(_all_lines(s), s.staging_products))
 
 
-def sales_trend_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_trend_load(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: Warehouse | None = None,
+    changed_since: date | None = None,
+) -> DataFrame:
     """The trend fact: daily sales, moving averages and growth per product and selling day.
 
-    Written partitioned by month of the date, so a reload replaces the
-    months whose sales changed and leaves the others in place.
+    Written partitioned by month of the date.  With ``changed_since`` (the
+    earliest sale date whose sales changed, see ``trend_rows_to_refresh``)
+    only the months from that date on are recomputed and replaced -- rows
+    before it cannot change, since a day's averages and growth only look
+    back -- and earlier months stay as they are.
     """
     s = Sources(spark, source_dir)
     trend = reports.sales_trend(_all_lines(s), s.staging_products)
-    wh = Warehouse.fresh(spark, "sales_trend_load")
+    if changed_since is not None:
+        trend = trend.where(F.col("date") >= D.date_literal(date(changed_since.year, changed_since.month, 1)))
+    wh = warehouse or Warehouse.fresh(spark, "sales_trend_load")
     wh.replace_partitions(trend.withColumn("month", F.trunc("date", "month")), "fact_sales_trend", ["month"])
     return wh.read("fact_sales_trend").drop("month")
 

@@ -182,3 +182,10 @@ def test_dashboard_order(spark):
     keys = [(r.metric_category, 0 if r.status == "Failed" else 1, -r.metric_date.timestamp()) for r in rows]
     assert keys == sorted(keys)
     assert all(r.metric_date >= datetime(2025, 6, 24, 6, 0) for r in rows)
+
+
+def test_trend_refresh_from_a_date_keeps_the_table(spark):
+    wh = Warehouse.fresh(spark, "test_trend_refresh")
+    full = rows_of(reports.sales_trend_load(spark, data_dir(SMALL), warehouse=wh))
+    refreshed = reports.sales_trend_load(spark, data_dir(SMALL), warehouse=wh, changed_since=date(2025, 6, 14))
+    assert rows_of(refreshed) == full
