@@ -1,7 +1,8 @@
 """Quality measurements of one run, the metric log and the dashboard.
 
 Rules over the same table run in one pass: all sales checks share a single
-scan of the staged sales joined once to a per-product lookup (known product,
+scan of the staged sales, reduced to line counts per product, price and
+row-level outcome before one join to a per-product lookup (known product,
 list price); product, catalog, customer, audit and dimension checks each scan
 their table once.
 """
