@@ -148,17 +148,18 @@ def test_latest_publication_wins(spark):
     assert [r.seq for r in wh.published("dim").orderBy("seq").collect()] == [1, 2]
 
 
-def test_two_nights_equal_one(spark):
+@pytest.mark.parametrize("folder", [SMALL, "odd"])
+def test_two_nights_equal_one(spark, folder):
     from shelfwise.plans import nightly
 
     first, second = datetime(2025, 6, 30, 6, 0), datetime(2025, 7, 1, 6, 0)
     stepwise = Warehouse.fresh(spark, "test_two_nights")
-    nightly.run_nightly(spark, data_dir(SMALL), stepwise, first)
+    nightly.run_nightly(spark, data_dir(folder), stepwise, first)
     with pytest.raises(nightly.StepFailed):
-        nightly.run_nightly(spark, data_dir(SMALL), stepwise, second, fail_at="load_facts")
-    nightly.run_nightly(spark, data_dir(SMALL), stepwise, second)
+        nightly.run_nightly(spark, data_dir(folder), stepwise, second, fail_at="load_facts")
+    nightly.run_nightly(spark, data_dir(folder), stepwise, second)
     once = Warehouse.fresh(spark, "test_one_night")
-    nightly.run_nightly(spark, data_dir(SMALL), once, second)
+    nightly.run_nightly(spark, data_dir(folder), once, second)
 
     def table(wh, name):
         df = wh.read(name)
