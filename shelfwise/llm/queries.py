@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import exact_dedup, jaccard_join, line_dedup, mixing, sharding
+from shelfwise.llm import exact_dedup, jaccard_join, line_dedup, mixing, repeats, sharding
 from shelfwise.sources.tables import table_path
 
 
@@ -41,3 +41,9 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The copy that stays for each document, of those equal up to white space."""
     return exact_dedup.exact_duplicates(read(spark, source_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words removed from each document because a run of twenty words repeats, and a digest of the rest."""
+    kept = repeats.remove_repeats(read(spark, source_dir, "documents").select("doc_id", "text"), width=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -37,19 +37,20 @@ def sort_key() -> Column:
     return text.bitwiseOR(F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - COPY_BITS))
 
 
-def find_splitters(keys: DataFrame, targets: list[int], tolerance: float, first_bits: int = 12) -> list[Splitter]:
+def find_splitters(
+    keys: DataFrame, targets: list[int], tolerance: float, first_bits: int = 12, width: int = KEY_BITS
+) -> list[Splitter]:
     """For each target, a key with about that many bytes below it.
 
-    ``keys`` has columns ``key`` and ``size``.  A boundary is final once its
+    ``keys`` has columns ``key`` (from 0, of ``width`` bits) and ``size``.  A boundary is final once its
     byte count is within ``tolerance`` of its target, or where no key lies
     closer.  A round brings back one row for each probe with keys above it.
     """
     found: dict[int, Splitter] = {}
-    width = KEY_BITS
-    inside = {0: (0, 0, list(range(len(targets))))}  # key prefix: size and rows below it, targets in it
+    inside = {0: (0, 0, list(range(len(targets))))} if targets else {}  # key prefix: size and rows below it, targets
+    part = keys
     while inside:
-        step = min(first_bits if width == KEY_BITS else 12, width)
-        part = keys if width == KEY_BITS else keys.where(F.shiftright("key", width).isin(list(inside)))
+        step = min(first_bits, width)
         counts = (
             part.groupBy(F.shiftright("key", width - step).alias("probe"))
             .agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect()
@@ -57,7 +58,7 @@ def find_splitters(keys: DataFrame, targets: list[int], tolerance: float, first_
         by_prefix: dict[int, list] = {prefix: [] for prefix in inside}
         for row in sorted(counts, key=lambda r: r.probe):
             by_prefix[row.probe >> step].append(row)
-        width -= step
+        width, first_bits = width - step, 12
         opened: dict[int, tuple[int, int, list[int]]] = {}
         for prefix, (size, rows, wanted) in inside.items():
             edges = [Splitter(prefix << (width + step), size, rows)]
@@ -75,6 +76,7 @@ def find_splitters(keys: DataFrame, targets: list[int], tolerance: float, first_
                     low = edges[after - 1]
                     opened.setdefault(low.key >> width, (low.size_below, low.rows_below, []))[2].append(t)
         inside = opened
+        part = keys.where(F.shiftright("key", width).isin(list(inside)))
     return [found[t] for t in range(len(targets))]
 
 
