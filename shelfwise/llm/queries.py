@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import exact_dedup, jaccard_join, line_dedup, mixing, repeats, sharding
+from shelfwise.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    pii,
+    repeats,
+    sharding,
+    toxicity,
+    warc,
+)
 from shelfwise.sources.tables import table_path
 
 
@@ -47,3 +58,36 @@ def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words removed from each document because a run of twenty words repeats, and a digest of the rest."""
     kept = repeats.remove_repeats(read(spark, source_dir, "documents").select("doc_id", "text"), width=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each benchmark item that a document holds at least half of, in whatever order."""
+    return decontamination.contaminated(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of each document, by a model that never saw the labels of a held-out quarter."""
+    docs, labels = read(spark, source_dir, "documents"), read(spark, source_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in each document: counts, a digest of the standard kinds and all spans."""
+    standard = ["email", "ip", "card", "phone"]
+    found = pii.find_personal_data(read(spark, source_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(standard))
+    return found.select("doc_id", *map(count, standard), F.sha2(pii.span_list(base), 256).alias("base_sha256"),
+                        pii.span_list(F.col("spans")).alias("spans"))
+
+
+def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each page as read back from the web archive it was written to."""
+    index = warc.write_archive(read(spark, source_dir, "pages"), warc.archive_folder(spark))
+    return warc.read_archive(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
