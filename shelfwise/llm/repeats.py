@@ -48,7 +48,7 @@ class PrefixGroups:
 
         rare = short <= GROUP_SUFFIXES
         by_short = np.where(rare, packed(np.where(rare, short, 0)), -1)
-        spread = -(-long // GROUP_SUFFIXES).clip(min=1)
+        spread = np.maximum(-(-long // GROUP_SUFFIXES), 1)
         first = by_short.max() + 1
         by_long = first + packed(np.where(spread == 1, long, 0))
         wide = spread > 1
