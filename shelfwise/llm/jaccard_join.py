@@ -268,7 +268,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
                          "b": pa.array([ids[other[q]] for _, q in pairs], pa.int64())})
 
     links = (
-        docs.join(wanted, "doc_id")
+        docs.join(wanted.hint("merge"), "doc_id")  # grows with the corpus, so never broadcast
         .mapInArrow(dealt, "hub long, low int, high int, own int, doc_id long, shingles binary")
         .groupBy("hub", "low", "high")
         .applyInArrow(linked, "a long, b long")
