@@ -35,14 +35,12 @@ def approx_amount_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-def frequent_items(lines: DataFrame, column: str, min_share: float) -> DataFrame:
+def frequent_items(counts: DataFrame, column: str, min_share: float) -> DataFrame:
     """Values holding at least ``min_share`` of all lines, with their line counts and shares.
 
-    Counts are partial aggregates (each task emits one counter per value it
-    saw), and the total comes from the same counts table as a scalar
+    ``counts`` has the ``lines`` of each value.  The total comes from the same counts table as a scalar
     subquery, so no row is collected to the driver.
     """
-    counts = lines.groupBy(column).agg(F.count(F.lit(1)).alias("lines"))
     total = counts.agg(F.sum("lines").alias("n")).scalar()
     frequent = counts.where(F.col("lines") >= F.lit(min_share) * total)
     return frequent.select(

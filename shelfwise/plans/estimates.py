@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import approx, facts
 from shelfwise.plans import params
@@ -28,7 +29,9 @@ def approx_frequent_products(
     spark: SparkSession, source_dir: str, min_share: float = params.FREQUENT_SHARE
 ) -> DataFrame:
     """Products holding at least ``min_share`` of sale lines, with line counts and shares."""
-    return approx.frequent_items(_known(spark, source_dir).select("product_id"), "product_id", min_share)
+    s = Sources(spark, source_dir)
+    counts = s.staging_sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
+    return approx.frequent_items(facts.known_products(counts, s.staging_products), "product_id", min_share)
 
 
 def sampled_sales_validity(

@@ -178,11 +178,11 @@ def stage_sales_rows(
     """Land a delivered sales file in staging under the declared schema.
 
     A missing load stamp becomes ``as_of``; rows are appended to a staging
-    folder partitioned by load day.  Types are never inferred, so a file
-    whose columns do not match fails the load.
+    folder partitioned by load day.  A file that lacks a declared column, or
+    holds values its declared type can't, fails the load.
     """
     path = delivered or table_path(source_dir, "staging_sales")
-    rows = spark.read.schema(schemas.STAGING_SALES).parquet(path)
+    rows = spark.read.parquet(path)
     stamped = staging.stage_rows(rows, schemas.STAGING_SALES, as_of)
     wh = Warehouse.fresh(spark, "stage_sales_rows")
     wh.append(stamped.withColumn("load_day", F.to_date("load_date")), "staging_sales", partition_by=["load_day"])
@@ -208,16 +208,16 @@ def sales_load_day_rerun(
         picked = known.where(
             (F.col("load_date") >= D.ts_literal(datetime(lo.year, lo.month, lo.day)))
             & (F.col("load_date") < D.ts_literal(datetime(hi.year, hi.month, hi.day)))
-        ).withColumn("load_day", F.to_date("load_date"))
-        return facts.conform_sales(picked, keep=["load_day"])
+        )
+        return facts.conform_sales(picked)
 
     neighbours = [load_day - timedelta(days=1), load_day + timedelta(days=1)]
     for day in neighbours:
-        wh.replace_partitions(rows_for(day), "fact_sales", ["load_day"])
+        wh.replace_partition(rows_for(day), "fact_sales", "load_day", day)
     for _ in range(runs):
         audit.run_audited(
             spark, "sales_load_day_rerun", rows_for(load_day),
-            write=lambda df: wh.replace_partitions(df, "fact_sales", ["load_day"]),
+            write=lambda df: wh.replace_partition(df, "fact_sales", "load_day", load_day),
             log=lambda df: wh.append(df, "etl_audit"),
             as_of=datetime(load_day.year, load_day.month, load_day.day),
         )

@@ -86,28 +86,36 @@ def _steps(
     def window(df: DataFrame) -> DataFrame:
         return facts.loaded_between(df, previous, as_of)
 
+    products_so_far = facts.loaded_between(s.staging_products, None, as_of)
+
     def staged() -> DataFrame:
         return wh.read("staging_sales").where(this_run).drop("run")
 
+    def to_load() -> DataFrame:
+        """This night's rows and those that earlier nights set aside for want of a product record."""
+        if previous is None:
+            return staged()
+        waiting = wh.read("quarantine_sales").where(F.col("run") == run_key(previous)).drop("run")
+        return staged().unionByName(waiting)
+
     def stage() -> int:
         rows = window(staging.stage_rows(s.staging_sales, schemas.STAGING_SALES, as_of))
-        wh.replace_partitions(rows.withColumn("run", F.lit(key)), "staging_sales", ["run"])
+        wh.replace_partition(rows, "staging_sales", "run", key)
         return 1
 
     def check() -> int:
         rows = staged()
-        logged = audit.audit_rejected_sales(rows, s.staging_products, as_of).unionByName(
-            audit.audit_missing_references(rows, s.staging_products, as_of)
+        logged = audit.audit_rejected_sales(rows, products_so_far, as_of).unionByName(
+            audit.audit_missing_references(rows, products_so_far, as_of)
         ).unionByName(audit.audit_invalid_values(rows, as_of))
-        wh.append(logged, "etl_audit")
-        quarantine = facts.orphan_sales(rows, s.staging_products).withColumn("run", F.lit(key))
-        wh.replace_partitions(quarantine, "quarantine_sales", ["run"])
+        wh.replace_partition(logged, "etl_audit", "run", f"{key}-check")
+        wh.replace_partition(facts.orphan_sales(to_load(), products_so_far), "quarantine_sales", "run", key)
         return 3
 
     def cleanse() -> int:
         products = cleansing.cleanse_categories(window(s.staging_products))
-        wh.replace_partitions(products.withColumn("run", F.lit(key)), "clean_products", ["run"])
-        wh.replace_partitions(window(s.staging_suppliers).withColumn("run", F.lit(key)), "staged_suppliers", ["run"])
+        wh.replace_partition(products, "clean_products", "run", key)
+        wh.replace_partition(window(s.staging_suppliers), "staged_suppliers", "run", key)
         return 2
 
     def refresh_dimensions() -> int:
@@ -132,25 +140,30 @@ def _steps(
         return 3
 
     def load_facts() -> int:
-        fact = facts.conform_sales(facts.known_products(staged(), s.staging_products)).withColumn("run", F.lit(key))
+        fact = facts.conform_sales(facts.known_products(to_load(), products_so_far))
         audit.run_audited(
             spark, "usp_LoadSalesData", fact,
-            write=lambda df: wh.replace_partitions(df, "fact_sales", ["run"]),
-            log=lambda df: wh.append(df, "etl_audit"),
+            write=lambda df: wh.replace_partition(df, "fact_sales", "run", key),
+            log=lambda df: wh.replace_partition(df, "etl_audit", "run", f"{key}-load"),
             as_of=as_of,
         )
         counts = s.staging_inventory.where(_counts_in_window(previous, run_day))
-        stock = facts.known_products(counts, s.staging_products).join(
+        if previous is not None:  # earlier counts whose product record has only now arrived
+            earlier = s.staging_inventory.where(F.col("load_date") <= D.date_literal(previous.date()))
+            products_before = facts.loaded_between(s.staging_products, None, previous)
+            arrived = facts.unknown_products(window(s.staging_products), products_before)
+            counts = counts.unionByName(facts.known_products(earlier, arrived))
+        stock = facts.known_products(counts, products_so_far).join(
             s.product_catalog.select("product_id", "reorder_level"), on="product_id", how="left"
         ).select(
             "inventory_id", "product_id", "store_id", F.to_date("inventory_date").alias("date"),
-            F.col("quantity").alias("quantity_on_hand"), "reorder_level", F.lit(key).alias("run"),
+            F.col("quantity").alias("quantity_on_hand"), "reorder_level",
         )
-        wh.replace_partitions(stock, "fact_inventory", ["run"])
+        wh.replace_partition(stock, "fact_inventory", "run", key)
         return 2
 
     def capture() -> int:
-        before = previous or datetime(run_day.year, run_day.month, 1)
+        before = previous or datetime(1900, 1, 1)  # the first feed holds every row as an insert
         feed = changes.sales_changes(wh.read("staging_sales").drop("run"), s.staging_products, before, as_of,
                                      batch_id=int(as_of.strftime("%Y%m%d%H%M%S")))
         wh.replace_partitions(feed, "sales_changes", ["batch_id"])
@@ -180,13 +193,14 @@ def _steps(
             F.sum("units").cast("bigint").alias("total_units_sold"),
         )
         wh.replace_partitions(monthly, "monthly_report", ["year", "month"])
-        summary_since = reports.first_day_on_or_after(as_of, 1)
-        wh.replace_partitions(reports.daily_sales_summary(fact, summary_since), "fact_daily_sales_summary", ["date"])
+        sold_on = new_fact.select("sale_date").distinct()  # each date with new sales is summarised in full
+        summary = reports.daily_sales_summary(fact.join(sold_on, "sale_date", "left_semi"), first)
+        wh.replace_partitions(summary, "fact_daily_sales_summary", ["date"])
         return 4
 
     def record_metrics() -> int:
         rows = measure_all(s, as_of).withColumn("source_system", F.lit(params.SOURCE_SYSTEM)).distinct()
-        wh.append(rows, "quality_metrics")
+        wh.replace_partition(rows, "quality_metrics", "run", key)
         return 14
 
     return [
@@ -234,14 +248,14 @@ def run_nightly(
     for name, step in _steps(spark, s, warehouse, as_of, previous):
         if name in done:
             continue
-        started = datetime.now()
+        started, cause = datetime.now(), None
         try:
             if name == fail_at:
                 raise StepFailed(f"step {name} failed")
             outputs = step()
             status = "Success"
-        except Exception:
-            outputs, status = 0, "Failed"
+        except Exception as error:
+            outputs, status, cause = 0, "Failed", error
         log = spark.createDataFrame(
             [(name, started, datetime.now(), status, outputs, as_of)],
             "step string, start_time timestamp_ntz, end_time timestamp_ntz, status string, outputs long, "
@@ -249,7 +263,7 @@ def run_nightly(
         )
         warehouse.append(log, STEP_LOG)
         if status != "Success":
-            raise StepFailed(f"step {name} failed; restart the run to resume from it")
+            raise StepFailed(f"step {name} failed; restart the run to resume from it") from cause
     return warehouse.read(STEP_LOG)
 
 

@@ -33,6 +33,12 @@ def conform(df: DataFrame, schema: StructType, defaults: dict[str, Column] | Non
 def stage_rows(
     df: DataFrame, schema: StructType, as_of: datetime, load_column: str = "load_date"
 ) -> DataFrame:
-    """Delivered rows under the declared staging schema, with a missing load stamp set to ``as_of``."""
+    """Delivered rows under the declared staging schema, with a missing load stamp set to ``as_of``.
+
+    A delivery that lacks any other declared column is refused.
+    """
+    missing = set(schema.fieldNames()) - {load_column} - set(df.columns)
+    if missing:
+        raise ValueError(f"the delivery lacks the columns {', '.join(sorted(missing))}")
     stamp = D.ts_literal(as_of).cast(schema[load_column].dataType)
     return conform(df, schema).withColumn(load_column, F.coalesce(F.col(load_column), stamp))

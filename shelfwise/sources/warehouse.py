@@ -13,10 +13,11 @@ Parquet files are immutable, so every change is a write of new files:
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from shelfwise import session
 
@@ -27,6 +28,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.written: dict[str, StructType] = {}  # a table without rows has no file to take its columns from
 
     @classmethod
     def fresh(cls, spark: SparkSession, job_name: str) -> "Warehouse":
@@ -51,6 +53,7 @@ class Warehouse:
         return df.hint("rebalance", *partition_by)
 
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
+        self.written[table] = df.schema
         if partition_by:
             self.clustered(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
         else:
@@ -58,6 +61,7 @@ class Warehouse:
 
     def replace_partitions(self, df: DataFrame, table: str, partition_by: list[str]) -> None:
         """Overwrite only the partitions present in ``df``; others stay untouched."""
+        self.written[table] = df.schema
         (
             self.clustered(df, partition_by)
             .write.mode("overwrite")
@@ -66,6 +70,12 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
+    def replace_partition(self, df: DataFrame, table: str, column: str, value: date | str) -> None:
+        """Make ``df`` (without ``column``) all that the partition ``column = value`` holds, also when ``df`` is empty."""
+        kind = DateType() if isinstance(value, date) else StringType()
+        self.written[table] = StructType([*df.schema.fields, StructField(column, kind)])
+        df.hint("rebalance").write.mode("overwrite").parquet(f"{self.path(table)}/{column}={value}")
+
     def write_clustered(
         self, df: DataFrame, table: str, partition_by: list[str], sort_by: list[str], mode: str = "append"
     ) -> None:
@@ -74,12 +84,14 @@ class Warehouse:
         A filter on a partition column reads only its folders; a filter on a
         sort column skips row groups by their min/max statistics.
         """
+        self.written[table] = df.schema
         clustered = self.clustered(df, partition_by).sortWithinPartitions(*partition_by, *sort_by)
         clustered.write.mode(mode).partitionBy(*partition_by).parquet(self.path(table))
 
     # ------------------------------------------------------------ reads
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read
+        schema = schema or self.written.get(table)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(table))

@@ -12,7 +12,7 @@ from conftest import data_dir
 from helpers import rows_of
 from shelfwise import schemas
 from shelfwise.operators import audit, dimensions as dims, facts
-from shelfwise.plans import changes, dimensions, loads, reports
+from shelfwise.plans import changes, checks, dimensions, loads, reports
 from shelfwise.sources.warehouse import Warehouse
 
 SMALL = "sf0.001"
@@ -139,6 +139,33 @@ def test_stage_rows_stamps_missing_load_time(spark):
     assert staged.count() == spark.read.parquet(f"{data_dir('odd')}/staging_sales.parquet").count()
 
 
+def test_stage_rows_refuses_a_delivery_without_a_column(spark, tmp_path):
+    sales = spark.read.parquet(f"{data_dir(SMALL)}/staging_sales.parquet")
+    sales.drop("quantity").write.parquet(str(tmp_path / "delivered"))
+    with pytest.raises(ValueError, match="quantity"):
+        loads.stage_sales_rows(spark, data_dir(SMALL), delivered=str(tmp_path / "delivered"))
+
+
+def test_writing_jobs_return_no_rows_for_a_day_without_data(spark, tmp_path):
+    for name in ["staging_sales", "staging_products", "staging_inventory", "product_catalog", "etl_audit"]:
+        rows = spark.read.parquet(f"{data_dir(SMALL)}/{name}.parquet")
+        rows.where("false").write.parquet(str(tmp_path / f"{name}.parquet"))
+    for run in [loads.audited_sales_load, loads.incremental_sales_load, loads.inventory_load, reports.daily_summary_load,
+                reports.sales_trend_load, changes.sales_change_capture, checks.orphan_sales]:
+        full, none = run(spark, data_dir(SMALL)), run(spark, str(tmp_path))
+        assert none.columns == full.columns
+        assert none.collect() == []
+
+
+def test_rerun_without_rows_clears_its_day(spark):
+    wh = Warehouse.fresh(spark, "test_clear_day")
+    rows = spark.createDataFrame([(1,), (2,)], "id int")
+    for day in (date(2025, 1, 1), date(2025, 1, 2)):
+        wh.replace_partition(rows, "fact", "load_day", day)
+    wh.replace_partition(rows.where("false"), "fact", "load_day", date(2025, 1, 1))
+    assert rows_of(wh.read("fact")) == [(1, date(2025, 1, 2)), (2, date(2025, 1, 2))]
+
+
 def test_latest_publication_wins(spark):
     wh = Warehouse.fresh(spark, "test_publish")
     assert wh.current_snapshot("dim") is None
@@ -152,7 +179,8 @@ def test_latest_publication_wins(spark):
 def test_two_nights_equal_one(spark, folder):
     from shelfwise.plans import nightly
 
-    first, second = datetime(2025, 6, 30, 6, 0), datetime(2025, 7, 1, 6, 0)
+    # The product feed of 1 June comes in between, so sales wait for their product.
+    first, second = datetime(2025, 5, 31, 6, 0), datetime(2025, 7, 1, 6, 0)
     stepwise = Warehouse.fresh(spark, "test_two_nights")
     nightly.run_nightly(spark, data_dir(folder), stepwise, first)
     with pytest.raises(nightly.StepFailed):
@@ -163,10 +191,12 @@ def test_two_nights_equal_one(spark, folder):
 
     def table(wh, name):
         df = wh.read(name)
+        if name == "quarantine_sales":  # each night lists all sales that still wait
+            df = df.where(df.run == nightly.run_key(second))
         return rows_of(df.drop("run") if "run" in df.columns else df)
 
     for name in ["fact_sales", "fact_inventory", "daily_product_sales", "fact_sales_trend", "monthly_report",
-                 "quarantine_sales"]:
+                 "fact_daily_sales_summary", "quarantine_sales"]:
         assert table(stepwise, name) == table(once, name), name
     for name in ["dim_product", "dim_supplier", "dim_date"]:
         assert rows_of(stepwise.current_snapshot(name)) == rows_of(once.current_snapshot(name)), name
