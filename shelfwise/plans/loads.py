@@ -183,6 +183,9 @@ def stage_sales_rows(
     """
     path = delivered or table_path(source_dir, "staging_sales")
     rows = spark.read.parquet(path)
+    missing = set(schemas.STAGING_SALES.fieldNames()) - set(rows.columns)
+    if missing:
+        raise ValueError(f"the delivery lacks the columns {', '.join(sorted(missing))}")
     stamped = staging.stage_rows(rows, schemas.STAGING_SALES, as_of)
     wh = Warehouse.fresh(spark, "stage_sales_rows")
     wh.append(stamped.withColumn("load_day", F.to_date("load_date")), "staging_sales", partition_by=["load_day"])
