@@ -1,19 +1,18 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles, exactly.
 
-Two sets as similar as the threshold differ in few shingles.  Cutting the
-shingles' code space into more parts than that leaves at least one part in
-which both sets agree, so every pair that must link meets under the code of a
-shared part.  Within each such group a signature tree decides: nodes hold the
-OR of their members' token bitmaps and the range of set sizes, and a dual
-traversal drops every pair of nodes whose largest possible overlap is too
-small.  Pairs that remain are compared shingle by shingle.
+Two sets as similar as the threshold differ in few shingles, so they share one
+of the few that come first in each when both are put in the same order.  That
+order starts with rare shingles: documents that only have a widespread passage
+in common do not meet.  Within each group that meets a signature tree decides:
+nodes hold the OR of their members' token bitmaps and the range of set sizes,
+and a dual traversal drops every pair of nodes whose largest possible overlap
+is too small.  Pairs that remain are compared shingle by shingle.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
-from math import exp
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +22,17 @@ from xxhash import xxh3_64_intdigest
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.store import written
-from shelfwise.llm.words import WordCodes, mixed, texts, windows
+from shelfwise.llm.words import WordCodes, texts, windows
 
 #: Shingles that one task holds of one side of a comparison, about 8 MB.
 BLOCK_SHINGLES = 1_000_000
 #: Sets in a leaf of a signature tree, and children of an inner node.
 LEAF, FANOUT = 32, 8
 
-SIZE_BOUNDS = [1]
-while SIZE_BOUNDS[-1] < 1 << 40:
-    SIZE_BOUNDS.append(max(SIZE_BOUNDS[-1] + 1, SIZE_BOUNDS[-1] * 3 // 2))
+#: A shingle is widespread if this many documents have it among those whose sets hold so many shingles together.
+WIDESPREAD, COUNTED_SHINGLES = 4, 2_000_000
+#: Widespread shingles that are told apart, the most frequent ones, 3 MB.
+MOST_WIDESPREAD = 1 << 18
 
 
 def shingle_set(codes: np.ndarray, width: int) -> np.ndarray:
@@ -42,35 +42,64 @@ def shingle_set(codes: np.ndarray, width: int) -> np.ndarray:
     return np.unique(windows(codes, width))
 
 
-def parts(size_class: int, percent: int) -> tuple[int, int]:
-    """Number of parts for sets of a size class, and how many of them may be too thin to tell anything."""
-    largest = SIZE_BOUNDS[size_class + 1] - 1
-    differing = 2 * largest * (100 - percent) // (100 + percent)
-    load = 0.8 * largest / (differing + 1)
-    thin = int((differing + 1) * (1 + load) * exp(-load)) + 1
-    return differing + 1 + thin, thin
+@dataclass
+class Widespread:
+    """Codes of widespread shingles in ascending order, and their ranks from 1, the rarest, up."""
 
+    codes: np.ndarray
+    ranks: np.ndarray
 
-def part_codes(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Codes of which two different sets share at least one if their similarity reaches ``percent``."""
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        """Rank of each shingle, 0 for those that are not widespread."""
+        if not len(self.codes):
+            return np.zeros(len(shingles), np.int32)
+        at = np.minimum(np.searchsorted(self.codes, shingles), len(self.codes) - 1)
+        return np.where(self.codes[at] == shingles, self.ranks[at], 0)
+
+
+def widespread_shingles(docs: DataFrame, width: int) -> Widespread:
+    """The shingles that most documents share, counted over all of them."""
+
+    def frequent(sets: list[np.ndarray]) -> pa.RecordBatch:
+        codes, count = np.unique(np.concatenate(sets), return_counts=True)
+        often = count >= WIDESPREAD
+        return pa.RecordBatch.from_arrays([pa.array(codes[often].view(np.int64)), pa.array(count[often])], names=["shingle", "n"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, sets, held = WordCodes(), [], 0
+        for batch in batches:
+            for text in texts(batch.column(0)):
+                sets.append(shingle_set(codes.of(text.lower().split()), width))
+                held += len(sets[-1])
+                if held > COUNTED_SHINGLES:
+                    yield frequent(sets)
+                    sets, held = [], 0
+        if sets:
+            yield frequent(sets)
+
+    found = (
+        docs.select("text").mapInArrow(counted, "shingle long, n long")
+        .groupBy("shingle").agg(F.sum("n").alias("n"))
+        .orderBy(F.desc("n"), "shingle").limit(MOST_WIDESPREAD).select("shingle").toArrow()
+    )
+    codes = found["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    return Widespread(codes[order], (len(codes) - order).astype(np.int32))
+
+
+def leading_shingles(shingles: np.ndarray, percent: int, widespread: Widespread) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles, rare and widespread ones, of which two different sets share one if their similarity reaches ``percent``.
+
+    Similar sets share at least ``percent`` of each, so among the leading rest
+    and one more of either there is a shared one.
+    """
     size = len(shingles)
-    if 100 * size < percent * (size + 1):
-        return np.empty(0, np.uint64)
-    found = []
-    for size_class in {bisect_right(SIZE_BOUNDS, s) - 1 for s in (size, 100 * size // percent)}:
-        count, thin = parts(size_class, percent)
-        part = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(part, prepend=np.uint64(count)))
-        members = np.diff(starts, append=size)
-        sums, own = np.add.reduceat(shingles, starts), part[starts]
-        if count - int((members > 1).sum()) > thin:
-            all_sums = np.zeros(count, np.uint64)
-            all_sums[own.astype(np.int64)] = sums
-            sums, own = all_sums, np.arange(count, dtype=np.uint64)
-        else:  # at most `thin` agreeing parts are thin ones, so a fuller one agrees too
-            sums, own = sums[members > 1], own[members > 1]
-        found.append(mixed(mixed(sums) + own * np.uint64(64) + np.uint64(size_class)))
-    return np.concatenate(found)
+    if 100 * size < percent * (size + 1):  # one shingle more or less is already too many
+        return shingles[:0], shingles[:0]
+    ranks = widespread.of(shingles)
+    leading = np.argsort(ranks, kind="stable")[: size + 1 + -percent * size // 100]
+    rare = ranks[leading] == 0
+    return shingles[leading[rare]], shingles[leading[~rare]]
 
 
 class SignatureTree:
@@ -174,30 +203,35 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, seen = WordCodes(), set()
         for batch in batches:
-            size, ident, groups = [], [], []
+            size, ident, leading = [], [], []
             for text in texts(batch.column(1)):
                 shingles = shingle_set(codes.of(text.lower().split()), width)
                 key = xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
                 size.append(len(shingles))
                 ident.append(key)
                 if key in seen:  # the first copy in this task stands for all
-                    groups.append(np.empty(0, np.int64))
+                    leading.append((shingles[:0], shingles[:0]))
                     continue
                 if len(seen) > 1_000_000:
                     seen.clear()
                 seen.add(key)
-                groups.append(part_codes(shingles, percent).view(np.int64))
-            flat = pa.array(np.concatenate(groups)) if groups else pa.array([], pa.int64())
-            offsets = np.cumsum([0, *map(len, groups)], dtype=np.int32)
+                leading.append(leading_shingles(shingles, percent, widespread))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(ident, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(offsets), flat)],
-                names=["doc_id", "n_shingles", "set_id", "parts"],
+                 *(listed([pair[k] for pair in leading]) for k in range(2))],
+                names=["doc_id", "n_shingles", "set_id", "rare", "widespread"],
             )
 
+    def listed(arrays: list[np.ndarray]) -> pa.ListArray:
+        flat = np.concatenate([np.empty(0, np.uint64), *arrays]).view(np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)], dtype=np.int32)), pa.array(flat))
+
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    widespread = widespread_shingles(docs, width)
     known = written(
-        docs.mapInArrow(described, "doc_id long, n_shingles long, set_id long, parts array<long>"), "shingle_sets"
+        docs.mapInArrow(
+            described, "doc_id long, n_shingles long, set_id long, rare array<long>, widespread array<long>"),
+        "shingle_sets",
     )
     linkable = known.where("doc_id IS NOT NULL AND n_shingles > 0")
     first = written(
@@ -208,13 +242,19 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
         "shingle_sets_labelled",
     )
 
-    in_part = Window.partitionBy("part").orderBy("doc_id")
-    met = (
-        linkable.select("doc_id", F.explode("parts").alias("part"))
-        .select("doc_id", F.min("doc_id").over(in_part).alias("hub"))
-        .where("doc_id <> hub")
-        .distinct()
+    # Of the documents with a rare shingle, those too long for all shorter ones start a group anew.
+    by_size = Window.partitionBy("shingle").orderBy("n_shingles", "doc_id")
+    shorter = F.lag("n_shingles").over(by_size)
+    starts = F.when(shorter.isNull() | (100 * shorter < percent * F.col("n_shingles")), F.col("doc_id"))
+    rare = (
+        linkable.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
+        .withColumn("start", starts)
+        .select("doc_id", F.last("start", ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, 0)).alias("hub"))
     )
+    # A widespread one may be in a third of all documents: its smallest id is found before the shuffle, and the join can split it.
+    common = linkable.select("doc_id", F.explode("widespread").alias("shingle"))
+    common = common.join(common.groupBy("shingle").agg(F.min("doc_id").alias("hub")), "shingle").select("doc_id", "hub")
+    met = rare.union(common).where("doc_id <> hub").distinct()
     rows = labelled.where("first_id IS NOT NULL").groupBy("doc_id").agg(
         F.min("first_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"))
     hubs = rows.select(F.col("doc_id").alias("hub"), F.col("first_id").alias("hub_id"), F.col("n_shingles").alias("own"))
