@@ -53,15 +53,18 @@ def test_near_duplicates_equal_all_pairs(docs, none, width, percent):
     assert jaccard_join.near_duplicate_components(none, width, percent).collect() == []
 
 
-def test_similar_pairs_share_a_part():
+def test_similar_sets_share_a_leading_shingle():
     rng = np.random.default_rng(3)
-    for size in (4, 9, 10, 33, 400):
+    for size in (1, 4, 9, 10, 33, 400):
         for percent in (80, 90):
-            a = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
-            most = (100 - percent) * size // (100 + percent)
-            b = np.unique(np.concatenate([a[most:], rng.integers(0, 1 << 63, most, np.uint64)]))
-            assert not jaccard_join.similar(a, b, percent) or (a.tolist() == b.tolist()) or np.intersect1d(
-                jaccard_join.part_codes(a, percent), jaccard_join.part_codes(b, percent)).size
+            for changed in range((100 - percent) * size // (100 + percent) + 1):
+                a = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
+                b = np.unique(np.concatenate([a[changed:], rng.integers(0, 1 << 63, changed, np.uint64)]))
+                codes = a[rng.random(size) < rng.random()]
+                widespread = jaccard_join.Widespread(codes, rng.permutation(len(codes)).astype(np.int32) + 1)
+                leading = [np.concatenate(jaccard_join.leading_shingles(x, percent, widespread)) for x in (a, b)]
+                assert jaccard_join.similar(a, b, percent)
+                assert not changed or np.intersect1d(*leading).size
 
 
 def test_tree_links_across_blocks_connect_what_all_pairs_connect():
