@@ -6,12 +6,13 @@ order starts with rare shingles: documents that only have a widespread passage
 in common do not meet.  Within each group that meets a signature tree decides:
 nodes hold the OR of their members' token bitmaps and the range of set sizes,
 and a dual traversal drops every pair of nodes whose largest possible overlap
-is too small.  Pairs that remain are compared shingle by shingle.
+is too small.  That first needs the bitmaps alone; the shingles of documents
+that still have a possible partner follow, to be compared one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -102,16 +103,21 @@ def leading_shingles(shingles: np.ndarray, percent: int, widespread: Widespread)
     return shingles[leading[rare]], shingles[leading[~rare]]
 
 
+def bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
+    flags = np.zeros(bits, bool)
+    flags[(shingles & np.uint64(bits - 1)).astype(np.int64)] = True
+    return np.packbits(flags, bitorder="little").view(np.uint64)
+
+
+def bits_for(size: int) -> int:
+    """Length of a bitmap, a power of two, for a set of this size."""
+    return 1 << max(9, (2 * size).bit_length())
+
+
 class SignatureTree:
     """Sets in size order under nodes with OR-combined bitmaps, size ranges and bitmap losses."""
 
-    def __init__(self, sets: list[np.ndarray], bits: int):
-        self.sets = sets
-        words = np.zeros((len(sets), bits // 64), np.uint64)
-        for row, shingles in zip(words, sets, strict=True):
-            at = shingles & np.uint64(bits - 1)
-            np.bitwise_or.at(row, (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
-        size = np.array([len(s) for s in sets])
+    def __init__(self, words: np.ndarray, size: np.ndarray):
         lost = size - np.bitwise_count(words).sum(axis=1, dtype=np.int64)
         self.levels = [(words, size, size, lost)]
         step = LEAF
@@ -149,6 +155,49 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
+def possible_pairs(
+    a: SignatureTree, b: SignatureTree, percent: int, settled: Callable[[slice, slice], bool]
+) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """Leaves of both trees and which pairs of their sets may link, without leaves that are settled when reached."""
+    stack = [((len(a.levels) - 1, len(b.levels) - 1), 0, 0)]
+    while stack:
+        level, i, j = stack.pop()
+        down = (level[0] - (level[0] >= level[1]), level[1] - (level[1] >= level[0]))
+        x = a.children(level[0], i) if down[0] < level[0] else slice(i, i + 1)
+        y = b.children(level[1], j) if down[1] < level[1] else slice(j, j + 1)
+        if down == (0, 0):
+            if not settled(x, y):
+                yield x, y, possible(a, b, down, x, y, percent)
+            continue
+        for p, q in np.argwhere(possible(a, b, down, x, y, percent)) + (x.start, y.start):
+            if a is not b or p <= q:
+                stack.append((down, p, q))
+
+
+def with_partners(size: np.ndarray, bitmaps: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether each set may link with another one, by sizes and bitmaps."""
+    found = np.zeros(len(size), bool)
+    length = np.array([len(b) for b in bitmaps])
+    order = np.argsort(size, kind="stable")
+    for words in np.unique(length):
+        own = order[length[order] == words]
+        longer = order[length[order] == 2 * words]  # similar sets are at most one length apart
+        tree = SignatureTree(np.stack([bitmaps[i] for i in own]), size[own])
+        sides = [(own, tree)]
+        if len(longer):
+            folded = np.stack([bitmaps[i][:words] | bitmaps[i][words:] for i in longer])
+            sides.append((longer, SignatureTree(folded, size[longer])))
+        for other, second in sides:
+            def settled(x: slice, y: slice, own: np.ndarray = own, other: np.ndarray = other) -> bool:
+                return found[own[x]].all() and found[other[y]].all()
+
+            for x, y, maybe in possible_pairs(tree, second, percent, settled):
+                maybe &= own[x][:, None] != other[y][None]
+                found[own[x][maybe.any(axis=1)]] = True
+                found[other[y][maybe.any(axis=0)]] = True
+    return found
+
+
 def tree_links(first: list[np.ndarray], second: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
     """Links that connect what similar pairs connect: within ``first``, or between it and ``second``.
 
@@ -156,34 +205,23 @@ def tree_links(first: list[np.ndarray], second: list[np.ndarray] | None, percent
     most one link fewer than there are sets comes back.
     """
     sides = [first] if second is None else [first, second]
-    bits = 1 << max(9, int(2 * max(len(s) for side in sides for s in side)).bit_length())
-    trees, orders = [], []
+    bits = min(bits_for(max(len(s) for side in sides for s in side)), 1 << 16)
+    trees, orders, sets = [], [], []
     for side in sides:
-        order = sorted(range(len(side)), key=lambda i: (len(side[i]), side[i][0]))
-        orders.append(order)
-        trees.append(SignatureTree([side[i] for i in order], min(bits, 1 << 16)))
-    a, b = trees[0], trees[-1]
+        orders.append(sorted(range(len(side)), key=lambda i: (len(side[i]), side[i][0])))
+        sets.append([side[i] for i in orders[-1]])
+        trees.append(SignatureTree(np.stack([bitmap(s, bits) for s in sets[-1]]), np.array([len(s) for s in sets[-1]])))
     shift = 0 if second is None else len(first)
     label = np.arange(len(first) + (len(second) if second else 0))
     links = []
-    top = (len(a.levels) - 1, len(b.levels) - 1)
-    stack = [(top, 0, 0)]
-    while stack:
-        level, i, j = stack.pop()
-        if level == (0, 0):
-            continue
-        down = (level[0] - (level[0] >= level[1]), level[1] - (level[1] >= level[0]))
-        x = a.children(level[0], i) if down[0] < level[0] else slice(i, i + 1)
-        y = b.children(level[1], j) if down[1] < level[1] else slice(j, j + 1)
-        maybe = possible(a, b, down, x, y, percent)
-        if down == (0, 0):
-            maybe &= label[x][:, None] != label[shift:][y][None]
+
+    def connected(x: slice, y: slice) -> bool:
+        return (label[x] == label[x.start]).all() and (label[shift:][y] == label[x.start]).all()
+
+    for x, y, maybe in possible_pairs(trees[0], trees[-1], percent, connected):
+        maybe &= label[x][:, None] != label[shift:][y][None]
         for p, q in np.argwhere(maybe) + (x.start, y.start):
-            if second is None and p > q:
-                continue
-            if down != (0, 0):
-                stack.append((down, p, q))
-            elif label[p] != label[shift + q] and similar(a.sets[p], b.sets[q], percent):
+            if (second is not None or p < q) and label[p] != label[shift + q] and similar(sets[0][p], sets[-1][q], percent):
                 label[label == label[shift + q]] = label[p]
                 links.append((orders[0][p], orders[-1][q]))
     return links
@@ -203,12 +241,13 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, seen = WordCodes(), set()
         for batch in batches:
-            size, ident, leading = [], [], []
+            size, ident, leading, bitmaps = [], [], [], []
             for text in texts(batch.column(1)):
                 shingles = shingle_set(codes.of(text.lower().split()), width)
                 key = xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
                 size.append(len(shingles))
                 ident.append(key)
+                bitmaps.append(bitmap(shingles, bits_for(len(shingles))).tobytes())
                 if key in seen:  # the first copy in this task stands for all
                     leading.append((shingles[:0], shingles[:0]))
                     continue
@@ -218,8 +257,8 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
                 leading.append(leading_shingles(shingles, percent, widespread))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(ident, pa.int64()),
-                 *(listed([pair[k] for pair in leading]) for k in range(2))],
-                names=["doc_id", "n_shingles", "set_id", "rare", "widespread"],
+                 pa.array(bitmaps, pa.binary()), *(listed([pair[k] for pair in leading]) for k in range(2))],
+                names=["doc_id", "n_shingles", "set_id", "bitmap", "rare", "widespread"],
             )
 
     def listed(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -230,7 +269,8 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     widespread = widespread_shingles(docs, width)
     known = written(
         docs.mapInArrow(
-            described, "doc_id long, n_shingles long, set_id long, rare array<long>, widespread array<long>"),
+            described,
+            "doc_id long, n_shingles long, set_id long, bitmap binary, rare array<long>, widespread array<long>"),
         "shingle_sets",
     )
     linkable = known.where("doc_id IS NOT NULL AND n_shingles > 0")
@@ -266,7 +306,25 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
         .select("m.*").distinct()
     )
     met = written(met, "shingle_sets_met")
-    blocks = met.groupBy("hub_id").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+
+    def blocks_of(met: DataFrame) -> DataFrame:
+        return met.groupBy("hub_id").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+
+    def promising(group: pa.Table) -> pa.Table:
+        bitmaps = [np.frombuffer(b, np.uint64) for b in group["bitmap"].to_pylist()]
+        found = with_partners(group["n_shingles"].to_numpy(), bitmaps, percent)
+        return group.select(["hub_id", "doc_id", "n_shingles"]).filter(pa.array(found))
+
+    own, other = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    met = written(
+        met.join(blocks_of(met), "hub_id").select("hub_id", "doc_id", own.alias("own"), other.alias("other"))
+        .join(linkable.select("doc_id", "n_shingles", "bitmap"), "doc_id")
+        .select("hub_id", "doc_id", "n_shingles", "bitmap",
+                F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .groupBy("hub_id", "low", "high").applyInArrow(promising, "hub_id long, doc_id long, n_shingles long").distinct(),
+        "shingle_sets_promising",
+    )
+    blocks = blocks_of(met)
     wanted = met.join(blocks, "hub_id").groupBy("doc_id").agg(
         F.collect_list("hub_id").alias("hubs"), F.collect_list("blocks").alias("blocks"))
 

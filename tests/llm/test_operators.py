@@ -77,6 +77,20 @@ def test_tree_links_across_blocks_connect_what_all_pairs_connect():
     assert set(found) <= set(pairs)
 
 
+def test_sets_with_a_similar_one_are_never_ruled_out_by_bitmaps():
+    rng = np.random.default_rng(7)
+    sets = []
+    for size in (1, 30, 120, 126, 130, 500, 520, 4000):  # around the sizes at which bitmaps get longer
+        base = rng.integers(0, 1 << 63, size, np.uint64)
+        sets += [np.unique(np.concatenate([base, rng.integers(0, 1 << 63, size * k // 20, np.uint64)])) for k in range(5)]
+        sets.append(rng.integers(0, 1 << 63, size, np.uint64))
+    maps = [jaccard_join.bitmap(s, jaccard_join.bits_for(len(s))) for s in sets]
+    found = jaccard_join.with_partners(np.array([len(s) for s in sets]), maps, 80)
+    similar = [any(i != j and jaccard_join.similar(a, b, 80) for j, b in enumerate(sets)) for i, a in enumerate(sets)]
+    assert found[similar].all()
+    assert not found[-1]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(5, 60)] + [(100, 99), (99, 99), (None, 1)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
