@@ -6,8 +6,8 @@ order starts with rare shingles: documents that only have a widespread passage
 in common do not meet.  Within each group that meets a signature tree decides:
 nodes hold the OR of their members' token bitmaps and the range of set sizes,
 and a dual traversal drops every pair of nodes whose largest possible overlap
-is too small.  That first needs the bitmaps alone; the shingles of documents
-that still have a possible partner follow, to be compared one by one.
+is too small.  That first needs the bitmaps alone and splits the group into
+those that may still link; only their shingles follow, to be compared one by one.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from shelfwise.llm.components import connected_components
 from shelfwise.llm.store import written
 from shelfwise.llm.words import WordCodes, texts, windows
 
-#: Shingles that one task holds of one side of a comparison, about 8 MB.
+#: Shingles of one block of a group, about 8 MB; one task holds two at most.
 BLOCK_SHINGLES = 1_000_000
 #: Sets in a leaf of a signature tree, and children of an inner node.
 LEAF, FANOUT = 32, 8
@@ -110,8 +110,8 @@ def bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
 
 
 def bits_for(size: int) -> int:
-    """Length of a bitmap, a power of two, for a set of this size."""
-    return 1 << max(9, (2 * size).bit_length())
+    """Length of a bitmap, a power of two, for a set of this size: one to two bits for each member."""
+    return 1 << max(9, size.bit_length())
 
 
 class SignatureTree:
@@ -174,9 +174,9 @@ def possible_pairs(
                 stack.append((down, p, q))
 
 
-def with_partners(size: np.ndarray, bitmaps: list[np.ndarray], percent: int) -> np.ndarray:
-    """Whether each set may link with another one, by sizes and bitmaps."""
-    found = np.zeros(len(size), bool)
+def possible_partners(size: np.ndarray, bitmaps: list[np.ndarray], percent: int) -> np.ndarray:
+    """Labels of the sets, the same for all that possible links connect, by sizes and bitmaps."""
+    label = np.arange(len(size))
     length = np.array([len(b) for b in bitmaps])
     order = np.argsort(size, kind="stable")
     for words in np.unique(length):
@@ -188,42 +188,37 @@ def with_partners(size: np.ndarray, bitmaps: list[np.ndarray], percent: int) ->
             folded = np.stack([bitmaps[i][:words] | bitmaps[i][words:] for i in longer])
             sides.append((longer, SignatureTree(folded, size[longer])))
         for other, second in sides:
-            def settled(x: slice, y: slice, own: np.ndarray = own, other: np.ndarray = other) -> bool:
-                return found[own[x]].all() and found[other[y]].all()
+            def connected(x: slice, y: slice, own: np.ndarray = own, other: np.ndarray = other) -> bool:
+                return (label[own[x]] == label[own[x.start]]).all() and (label[other[y]] == label[own[x.start]]).all()
 
-            for x, y, maybe in possible_pairs(tree, second, percent, settled):
-                maybe &= own[x][:, None] != other[y][None]
-                found[own[x][maybe.any(axis=1)]] = True
-                found[other[y][maybe.any(axis=0)]] = True
-    return found
+            for x, y, maybe in possible_pairs(tree, second, percent, connected):
+                for p, q in np.argwhere(maybe) + (x.start, y.start):
+                    if label[own[p]] != label[other[q]]:
+                        label[label == label[other[q]]] = label[own[p]]
+    return label
 
 
-def tree_links(first: list[np.ndarray], second: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
-    """Links that connect what similar pairs connect: within ``first``, or between it and ``second``.
+def tree_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets that connect what all such links connect.
 
     Pairs that earlier links already connect are not compared again, so at
     most one link fewer than there are sets comes back.
     """
-    sides = [first] if second is None else [first, second]
-    bits = min(bits_for(max(len(s) for side in sides for s in side)), 1 << 16)
-    trees, orders, sets = [], [], []
-    for side in sides:
-        orders.append(sorted(range(len(side)), key=lambda i: (len(side[i]), side[i][0])))
-        sets.append([side[i] for i in orders[-1]])
-        trees.append(SignatureTree(np.stack([bitmap(s, bits) for s in sets[-1]]), np.array([len(s) for s in sets[-1]])))
-    shift = 0 if second is None else len(first)
-    label = np.arange(len(first) + (len(second) if second else 0))
+    order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), sets[i][0]))
+    sets = [sets[i] for i in order]
+    bits = min(2 * bits_for(len(sets[-1])), 1 << 16)
+    tree = SignatureTree(np.stack([bitmap(s, bits) for s in sets]), np.array([len(s) for s in sets]))
+    label = np.arange(len(sets))
     links = []
 
     def connected(x: slice, y: slice) -> bool:
-        return (label[x] == label[x.start]).all() and (label[shift:][y] == label[x.start]).all()
+        return (label[x] == label[x.start]).all() and (label[y] == label[x.start]).all()
 
-    for x, y, maybe in possible_pairs(trees[0], trees[-1], percent, connected):
-        maybe &= label[x][:, None] != label[shift:][y][None]
+    for x, y, maybe in possible_pairs(tree, tree, percent, connected):
         for p, q in np.argwhere(maybe) + (x.start, y.start):
-            if (second is not None or p < q) and label[p] != label[shift + q] and similar(sets[0][p], sets[-1][q], percent):
-                label[label == label[shift + q]] = label[p]
-                links.append((orders[0][p], orders[-1][q]))
+            if label[p] != label[q] and similar(sets[p], sets[q], percent):
+                label[label == label[q]] = label[p]
+                links.append((order[p], order[q]))
     return links
 
 
@@ -307,68 +302,61 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     )
     met = written(met, "shingle_sets_met")
 
-    def blocks_of(met: DataFrame) -> DataFrame:
-        return met.groupBy("hub_id").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-
     def promising(group: pa.Table) -> pa.Table:
+        """Documents that may link, under the same number wherever the same ones meet."""
         bitmaps = [np.frombuffer(b, np.uint64) for b in group["bitmap"].to_pylist()]
-        found = with_partners(group["n_shingles"].to_numpy(), bitmaps, percent)
-        return group.select(["hub_id", "doc_id", "n_shingles"]).filter(pa.array(found))
-
+        label = possible_partners(group["n_shingles"].to_numpy(), bitmaps, percent)
+        order = np.argsort(label, kind="stable")
+        parts = np.split(group["doc_id"].to_numpy()[order], np.flatnonzero(np.diff(label[order])) + 1)
+        parts = [ids for ids in map(np.unique, parts) if len(ids) > 1]
+        numbers = [xxh3_64_intdigest(ids.tobytes()) - (1 << 63) for ids in parts]
+        return pa.table({"group_no": pa.array(np.repeat(np.array(numbers, np.int64), [*map(len, parts)])),
+                         "doc_id": pa.array(np.concatenate([np.empty(0, np.int64), *parts]))})
+
+    # A large group is compared in pairs of blocks.
+    blocks = met.groupBy("hub_id").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own, other = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    met = written(
-        met.join(blocks_of(met), "hub_id").select("hub_id", "doc_id", own.alias("own"), other.alias("other"))
+    groups = written(
+        met.join(blocks, "hub_id").select("hub_id", "doc_id", own.alias("own"), other.alias("other"))
         .join(linkable.select("doc_id", "n_shingles", "bitmap"), "doc_id")
         .select("hub_id", "doc_id", "n_shingles", "bitmap",
                 F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .groupBy("hub_id", "low", "high").applyInArrow(promising, "hub_id long, doc_id long, n_shingles long").distinct(),
+        .groupBy("hub_id", "low", "high").applyInArrow(promising, "group_no long, doc_id long").distinct(),
         "shingle_sets_promising",
     )
-    blocks = blocks_of(met)
-    wanted = met.join(blocks, "hub_id").groupBy("doc_id").agg(
-        F.collect_list("hub_id").alias("hubs"), F.collect_list("blocks").alias("blocks"))
+    wanted = groups.groupBy("doc_id").agg(F.collect_list("group_no").alias("groups"))
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in batches:
-            rows = []
-            for doc, text, hubs, blocks in zip(
-                batch.column(0).to_pylist(), texts(batch.column(1)), batch.column(2).to_pylist(),
-                batch.column(3).to_pylist(), strict=True,
+            rows, held = [], 0
+            for doc, text, groups in zip(
+                batch.column(0).to_pylist(), texts(batch.column(1)), batch.column(2).to_pylist(), strict=True
             ):
                 shingles = shingle_set(codes.of(text.lower().split()), width).tobytes()
-                for hub, count in zip(hubs, blocks, strict=True):
-                    own = xxh3_64_intdigest(doc.to_bytes(8, "little", signed=True)) % count
-                    rows += [(hub, min(own, x), max(own, x), own, doc, shingles) for x in range(count)]
-                if sum(len(r[5]) for r in rows[-64:]) > 1 << 22 or len(rows) > 4096:
+                rows += [(group, doc, shingles) for group in groups]
+                held += len(shingles) * len(groups)
+                if held > 1 << 23:
                     yield packed(rows)
-                    rows = []
+                    rows, held = [], 0
             if rows:
                 yield packed(rows)
 
-    names = ["hub", "low", "high", "own", "doc_id", "shingles"]
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
-
     def packed(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds, strict=True)], names=names)
+        columns = zip(zip(*rows), [pa.int64(), pa.int64(), pa.binary()], strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in columns], names=["group_no", "doc_id", "shingles"])
 
     def linked(group: pa.Table) -> pa.Table:
-        own = group["own"].to_pylist()
         ids, sets = group["doc_id"].to_pylist(), [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
-        low, high = group["low"][0].as_py(), group["high"][0].as_py()
-        first = [k for k, o in enumerate(own) if o == low]
-        second = None if low == high else [k for k, o in enumerate(own) if o == high]
-        pairs = []
-        if first and (second is None or second):
-            pairs = tree_links([sets[k] for k in first], None if second is None else [sets[k] for k in second], percent)
-        other = first if second is None else second
-        return pa.table({"a": pa.array([ids[first[p]] for p, _ in pairs], pa.int64()),
-                         "b": pa.array([ids[other[q]] for _, q in pairs], pa.int64())})
+        some = [k for k, s in enumerate(sets) if len(s)]
+        pairs = tree_links([sets[k] for k in some], percent) if some else []
+        return pa.table({"a": pa.array([ids[some[p]] for p, _ in pairs], pa.int64()),
+                         "b": pa.array([ids[some[q]] for _, q in pairs], pa.int64())})
 
     links = (
         docs.join(wanted.hint("merge"), "doc_id")  # grows with the corpus, so never broadcast
-        .mapInArrow(dealt, "hub long, low int, high int, own int, doc_id long, shingles binary")
-        .groupBy("hub", "low", "high")
+        .mapInArrow(dealt, "group_no long, doc_id long, shingles binary")
+        .groupBy("group_no")
         .applyInArrow(linked, "a long, b long")
     )
     found = connected_components(links)

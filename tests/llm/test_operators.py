@@ -67,12 +67,12 @@ def test_similar_sets_share_a_leading_shingle():
                 assert not changed or np.intersect1d(*leading).size
 
 
-def test_tree_links_across_blocks_connect_what_all_pairs_connect():
+def test_tree_links_connect_what_all_pairs_connect():
     rng = np.random.default_rng(5)
     base = rng.integers(0, 1 << 63, 60, np.uint64)
     sets = [np.unique(np.concatenate([base[k % 9 :], rng.integers(0, 1 << 63, k % 7, np.uint64)])) for k in range(150)]
-    pairs = [(i, j) for i in range(100) for j in range(100, 150) if jaccard_join.similar(sets[i], sets[j], 90)]
-    found = [(i, 100 + j) for i, j in jaccard_join.tree_links(sets[:100], sets[100:], 90)]
+    pairs = [(i, j) for i in range(150) for j in range(i) if jaccard_join.similar(sets[i], sets[j], 90)]
+    found = [(max(link), min(link)) for link in jaccard_join.tree_links(sets, 90)]
     assert components(range(150), pairs) == components(range(150), found)
     assert set(found) <= set(pairs)
 
@@ -85,10 +85,10 @@ def test_sets_with_a_similar_one_are_never_ruled_out_by_bitmaps():
         sets += [np.unique(np.concatenate([base, rng.integers(0, 1 << 63, size * k // 20, np.uint64)])) for k in range(5)]
         sets.append(rng.integers(0, 1 << 63, size, np.uint64))
     maps = [jaccard_join.bitmap(s, jaccard_join.bits_for(len(s))) for s in sets]
-    found = jaccard_join.with_partners(np.array([len(s) for s in sets]), maps, 80)
-    similar = [any(i != j and jaccard_join.similar(a, b, 80) for j, b in enumerate(sets)) for i, a in enumerate(sets)]
-    assert found[similar].all()
-    assert not found[-1]
+    label = jaccard_join.possible_partners(np.array([len(s) for s in sets]), maps, 80)
+    for i, a in enumerate(sets):
+        assert all(label[i] == label[j] for j, b in enumerate(sets) if jaccard_join.similar(a, b, 80))
+    assert (label == label[-1]).sum() == 1
 
 
 def test_components_of_a_long_chain(spark):
