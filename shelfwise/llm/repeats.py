@@ -102,7 +102,8 @@ class Block:
         by_group = np.argsort(group, kind="stable")
         self.first, self.codes = self.first[by_group], passages[self.first[by_group]]
         self.groups, starts = np.unique(group[by_group], return_index=True)
-        self.slices = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(group)], strict=True)]
+        ends = [*starts[1:], len(group)][: len(starts)]  # none if all texts are shorter than a passage
+        self.slices = [slice(a, b) for a, b in zip(starts, ends, strict=True)]
 
 
 def remove_repeats(docs: DataFrame, width: int = 20) -> DataFrame:

@@ -127,6 +127,12 @@ def test_repeated_passages_go_except_the_first(docs, none, width):
     assert repeats.remove_repeats(none, width).collect() == []
 
 
+def test_texts_shorter_than_a_passage_stay_whole(spark):
+    table = spark.createDataFrame([(1, "a few words"), (2, ""), (3, None), (None, "a few words")], "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in repeats.remove_repeats(table).collect()}
+    assert got == {1: (3, 0, "a few words"), 2: (0, 0, ""), 3: (0, 0, ""), None: (3, 0, "a few words")}
+
+
 def test_prefix_groups_stay_small_however_common_a_prefix():
     short, long = np.full(repeats.SLOTS, 10), np.full(repeats.SLOTS, 10)
     short[5], long[7] = 9 * repeats.GROUP_SUFFIXES, 5 * repeats.GROUP_SUFFIXES
