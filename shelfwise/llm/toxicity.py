@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ IDENTITY_TERMS = (
     ("immigrant", "native"), ("immigrants", "natives"), ("disabled", "blind", "deaf"), ("old", "young"),
 )
 GRAM = 5
+#: Longer words, such as passages written without spaces, are not remembered, and a digest stands for the whole word.
+LONG_WORD = 64
 #: Most features a model keeps, and least documents for one to count.
 FEATURES, MIN_DOCUMENTS = 512, 4
 
@@ -40,13 +43,16 @@ class WordParts(dict):
         self.known = known
 
     def __missing__(self, word: bytes) -> tuple:
-        if len(self) >= 200_000:
-            self.clear()
-        marked = b"^" + word[:64] + b"$"
-        parts = {marked, *(marked[i : i + GRAM] for i in range(len(marked) - GRAM + 1))}
+        marked = b"^" + word + b"$"
+        whole = marked if len(word) <= LONG_WORD else sha256(marked).digest()
+        parts = {whole, *(marked[i : i + GRAM] for i in range(len(marked) - GRAM + 1))}
         if self.known is not None:
             parts = {self.known[p] for p in parts if p in self.known}
-        found = self[word] = tuple(parts)
+        found = tuple(parts)
+        if len(word) <= LONG_WORD:
+            if len(self) >= 200_000:
+                self.clear()
+            self[word] = found
         return found
 
     def of(self, words: list[bytes]) -> set:

@@ -193,6 +193,16 @@ def test_toxicity_ignores_neutral_mentions(spark):
     assert probes.select(empty.score(probes.text)).count() == 5
 
 
+def test_toxicity_reads_passages_without_spaces_to_their_end(spark):
+    """Made-up Chinese texts of one run each, in which only the last words tell an insult from a greeting."""
+    start = "今天早上我的邻居从城里的市场回来带了很多新鲜的水果和蔬菜然后对我说"
+    rows = [(k, start + "一二三四五六七"[k % 7] + ("你是讨厌的笨蛋" if k % 2 else "祝你有美好的一天"), k % 2) for k in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    scores = {r.toxic: r.s for r in table.where("doc_id < 2").select("toxic", model.score(table.text).alias("s")).collect()}
+    assert scores[1] > 0.8 and scores[0] < 0.2
+
+
 def test_personal_data_spans(spark, docs, none):
     """Made-up addresses and numbers; the card and account numbers are published test values."""
     cases = {
