@@ -237,13 +237,13 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
         codes, seen = WordCodes(), set()
         for batch in batches:
             size, ident, leading, bitmaps = [], [], [], []
-            for text in texts(batch.column(1)):
+            for doc, text in zip(batch.column(0).to_pylist(), texts(batch.column(1)), strict=True):
                 shingles = shingle_set(codes.of(text.lower().split()), width)
                 key = xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
                 size.append(len(shingles))
                 ident.append(key)
                 bitmaps.append(bitmap(shingles, bits_for(len(shingles))).tobytes())
-                if key in seen:  # the first copy in this task stands for all
+                if doc is None or key in seen:  # the first copy with an id in this task stands for all
                     leading.append((shingles[:0], shingles[:0]))
                     continue
                 if len(seen) > 1_000_000:
@@ -360,6 +360,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
         .applyInArrow(linked, "a long, b long")
     )
     found = connected_components(links)
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id"))
     return labelled.join(found, labelled.first_id == found.node, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", component.alias("component_id")
     )

@@ -53,6 +53,13 @@ def test_near_duplicates_equal_all_pairs(docs, none, width, percent):
     assert jaccard_join.near_duplicate_components(none, width, percent).collect() == []
 
 
+def test_copies_without_id_hide_no_near_duplicates(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = spark.createDataFrame([(None, text), (4, text), (2, text + " more")], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicate_components(rows).collect()}
+    assert got == {None: None, 4: 2, 2: 2}
+
+
 def test_similar_sets_share_a_leading_shingle():
     rng = np.random.default_rng(3)
     for size in (1, 4, 9, 10, 33, 400):
