@@ -7,7 +7,9 @@ in common do not meet.  Within each group that meets a signature tree decides:
 nodes hold the OR of their members' token bitmaps and the range of set sizes,
 and a dual traversal drops every pair of nodes whose largest possible overlap
 is too small.  That first needs the bitmaps alone and splits the group into
-those that may still link; only their shingles follow, to be compared one by one.
+those that may still link; only their shingles follow, and every pair that a tree
+of them leaves is compared, once even if its documents meet in several groups.
+Links are counted where they are found, so pairs are never listed.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from shelfwise.llm.words import WordCodes, texts, windows
 BLOCK_SHINGLES = 1_000_000
 #: Sets in a leaf of a signature tree, and children of an inner node.
 LEAF, FANOUT = 32, 8
+#: Different shingles of a leaf that are compared at once, 8 MB.
+COLUMNS = 1 << 16
 
 #: A shingle is widespread if this many documents have it among those whose sets hold so many shingles together.
 WIDESPREAD, COUNTED_SHINGLES = 4, 2_000_000
@@ -155,8 +159,24 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
+def shared_members(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many members each set of ``a`` shares with each of ``b``."""
+    codes, shared = np.unique(np.concatenate(a)), np.zeros((len(a), len(b)), np.int64)
+    for at in range(0, len(codes), COLUMNS):
+        part, sides = codes[at : at + COLUMNS], []
+        for sets in (a, b):
+            members = np.concatenate(sets)
+            column = np.minimum(np.searchsorted(part, members), len(part) - 1)
+            held = part[column] == members
+            side = np.zeros((len(sets), len(part)), np.float32)
+            side[np.repeat(np.arange(len(sets)), [*map(len, sets)])[held], column[held]] = 1
+            sides.append(side)
+        shared += (sides[0] @ sides[1].T).astype(np.int64)
+    return shared
+
+
 def possible_pairs(
-    a: SignatureTree, b: SignatureTree, percent: int, settled: Callable[[slice, slice], bool]
+    a: SignatureTree, b: SignatureTree, percent: int, settled: Callable[[slice, slice], bool] = lambda x, y: False
 ) -> Iterator[tuple[slice, slice, np.ndarray]]:
     """Leaves of both trees and which pairs of their sets may link, without leaves that are settled when reached."""
     stack = [((len(a.levels) - 1, len(b.levels) - 1), 0, 0)]
@@ -198,37 +218,47 @@ def possible_partners(size: np.ndarray, bitmaps: list[np.ndarray], percent: int)
     return label
 
 
-def tree_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between similar sets that connect what all such links connect.
+def tree_links(
+    sets: list[np.ndarray], percent: int, copies: np.ndarray, earlier: list[np.ndarray]
+) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect what all links between similar sets connect, and the number of documents each set links to.
 
-    Pairs that earlier links already connect are not compared again, so at
-    most one link fewer than there are sets comes back.
+    ``copies`` are the documents of each set.  A pair of sets that have a
+    number of ``earlier`` in common is left out: it is compared elsewhere.
     """
     order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), sets[i][0]))
-    sets = [sets[i] for i in order]
+    sets, earlier, copies = [sets[i] for i in order], [earlier[i] for i in order], copies[order]
     bits = min(2 * bits_for(len(sets[-1])), 1 << 16)
-    tree = SignatureTree(np.stack([bitmap(s, bits) for s in sets]), np.array([len(s) for s in sets]))
-    label = np.arange(len(sets))
-    links = []
-
-    def connected(x: slice, y: slice) -> bool:
-        return (label[x] == label[x.start]).all() and (label[y] == label[x.start]).all()
-
-    for x, y, maybe in possible_pairs(tree, tree, percent, connected):
-        for p, q in np.argwhere(maybe) + (x.start, y.start):
-            if label[p] != label[q] and similar(sets[p], sets[q], percent):
+    size = np.array([len(s) for s in sets])
+    tree = SignatureTree(np.stack([bitmap(s, bits) for s in sets]), size)
+    label, count, links = np.arange(len(sets)), np.zeros(len(sets), np.int64), []
+    for x, y, pairs in possible_pairs(tree, tree, percent):
+        if x == y:
+            pairs = np.triu(pairs, 1)
+        if pairs.any():
+            pairs &= shared_members(earlier[x], earlier[y]) == 0
+        if pairs.sum() > LEAF:
+            both = shared_members(sets[x], sets[y])
+            pairs &= 100 * both >= percent * (size[x, None] + size[None, y] - both)
+        else:
+            for p, q in np.argwhere(pairs):
+                pairs[p, q] = similar(sets[x.start + p], sets[y.start + q], percent)
+        count[x] += pairs @ copies[y]
+        count[y] += copies[x] @ pairs
+        for p, q in np.argwhere(pairs & (label[x, None] != label[None, y])) + (x.start, y.start):
+            if label[p] != label[q]:
                 label[label == label[q]] = label[p]
                 links.append((order[p], order[q]))
-    return links
+    return links, count[np.argsort(order)]
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Columns ``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
+    """Columns ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for each row of ``docs``.
 
     Documents link when their sets of ``width``-word shingles (A-Z lower-cased)
     have a Jaccard similarity of at least ``percent`` / 100; ``component_id``
-    is the smallest id reachable by links.  A text with fewer words is one
-    shingle.  A null or empty text has none and keeps its own id, a row
+    is the smallest id reachable by links, ``n_links`` the number of other
+    documents linked to this one.  A text with fewer words is one shingle.  A null or empty text has none and keeps its own id, a row
     without id stays unlinked with a null component, and rows that repeat an
     id are each returned.
     """
@@ -270,7 +300,8 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     )
     linkable = known.where("doc_id IS NOT NULL AND n_shingles > 0")
     first = written(
-        linkable.groupBy("n_shingles", "set_id").agg(F.min("doc_id").alias("first_id")), "shingle_sets_first"
+        linkable.groupBy("n_shingles", "set_id").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")),
+        "shingle_sets_first",
     )
     labelled = written(
         known.select("doc_id", "n_shingles", "set_id").join(first, ["n_shingles", "set_id"], "left"),
@@ -324,18 +355,22 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
         .groupBy("hub_id", "low", "high").applyInArrow(promising, "group_no long, doc_id long").distinct(),
         "shingle_sets_promising",
     )
-    wanted = groups.groupBy("doc_id").agg(F.collect_list("group_no").alias("groups"))
+    copies = first.groupBy(F.col("first_id").alias("doc_id")).agg(
+        F.map_from_entries(F.collect_list(F.struct("set_id", "copies"))).alias("copies"))
+    wanted = groups.groupBy("doc_id").agg(F.sort_array(F.collect_list("group_no")).alias("groups")).join(copies, "doc_id")
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in batches:
             rows, held = [], 0
-            for doc, text, groups in zip(
-                batch.column(0).to_pylist(), texts(batch.column(1)), batch.column(2).to_pylist(), strict=True
+            for doc, text, groups, copies in zip(
+                batch.column(0).to_pylist(), texts(batch.column(1)), *(batch.column(k).to_pylist() for k in (2, 3)), strict=True
             ):
                 shingles = shingle_set(codes.of(text.lower().split()), width).tobytes()
-                rows += [(group, doc, shingles) for group in groups]
-                held += len(shingles) * len(groups)
+                key = xxh3_64_intdigest(shingles) - (1 << 63)
+                earlier = np.array(groups, np.int64).tobytes()
+                rows += [(group, doc, key, dict(copies).get(key, 0), earlier[: 8 * k], shingles) for k, group in enumerate(groups)]
+                held += (len(shingles) + len(earlier)) * len(groups)
                 if held > 1 << 23:
                     yield packed(rows)
                     rows, held = [], 0
@@ -343,24 +378,37 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
                 yield packed(rows)
 
     def packed(rows: list[tuple]) -> pa.RecordBatch:
-        columns = zip(zip(*rows), [pa.int64(), pa.int64(), pa.binary()], strict=True)
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in columns], names=["group_no", "doc_id", "shingles"])
+        columns = zip(zip(*rows), [*[pa.int64()] * 4, pa.binary(), pa.binary()], strict=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in columns], names=["group_no", "doc_id", "set_id", "copies", "earlier", "shingles"])
 
     def linked(group: pa.Table) -> pa.Table:
-        ids, sets = group["doc_id"].to_pylist(), [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
-        some = [k for k, s in enumerate(sets) if len(s)]
-        pairs = tree_links([sets[k] for k in some], percent) if some else []
-        return pa.table({"a": pa.array([ids[some[p]] for p, _ in pairs], pa.int64()),
-                         "b": pa.array([ids[some[q]] for _, q in pairs], pa.int64())})
-
-    links = (
+        """Links that connect the group's documents, and rows with the number of links of each set."""
+        ids, keys, copies = (group[name].to_pylist() for name in ("doc_id", "set_id", "copies"))
+        sets, earlier = ([np.frombuffer(v, kind) for v in group[name].to_pylist()]
+                         for name, kind in (("shingles", np.uint64), ("earlier", np.int64)))
+        some = [*{(ids[k], keys[k]): k for k, s in enumerate(sets) if len(s)}.values()]  # rows may repeat an id
+        pairs, count = tree_links(
+            [sets[k] for k in some], percent, np.array([copies[k] for k in some]), [earlier[k] for k in some]
+        ) if some else ([], [])
+        counted = [(keys[k], int(n)) for k, n in zip(some, count, strict=True) if n and copies[k]]
+        none = [None] * len(counted)
+        return pa.table({"a": pa.array([ids[some[p]] for p, _ in pairs] + none, pa.int64()),
+                         "b": pa.array([ids[some[q]] for _, q in pairs] + none, pa.int64()),
+                         "set_id": pa.array([None] * len(pairs) + [key for key, _ in counted], pa.int64()),
+                         "n": pa.array([None] * len(pairs) + [n for _, n in counted], pa.int64())})
+
+    links = written(
         docs.join(wanted.hint("merge"), "doc_id")  # grows with the corpus, so never broadcast
-        .mapInArrow(dealt, "group_no long, doc_id long, shingles binary")
+        .mapInArrow(dealt, "group_no long, doc_id long, set_id long, copies long, earlier binary, shingles binary")
         .groupBy("group_no")
-        .applyInArrow(linked, "a long, b long")
+        .applyInArrow(linked, "a long, b long, set_id long, n long"),
+        "shingle_sets_linked",
     )
+    counts = links.where("set_id IS NOT NULL").groupBy("set_id").agg(F.sum("n").alias("n"))
     found = connected_components(links)
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id"))
-    return labelled.join(found, labelled.first_id == found.node, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id")
+    n_links = F.when(F.col("doc_id").isNotNull() & F.col("first_id").isNotNull(), F.col("copies") - 1 + F.coalesce("n", F.lit(0)))
+    return labelled.join(found, labelled.first_id == found.node, "left").join(counts, "set_id", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(n_links, F.lit(0)).alias("n_links")
     )

@@ -48,8 +48,10 @@ def test_near_duplicates_equal_all_pairs(docs, none, width, percent):
     links = [(a, b) for a in sets for b in sets
              if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     label = components(sets, links)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicate_components(docs, width, percent).collect()}
-    assert got == {i: (len(s), label[i]) for i, s in sets.items()}
+    count = Counter(i for link in links for i in link)
+    rows = jaccard_join.near_duplicate_components(docs, width, percent).collect()
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in rows}
+    assert got == {i: (len(s), label[i], count[i]) for i, s in sets.items()}
     assert jaccard_join.near_duplicate_components(none, width, percent).collect() == []
 
 
@@ -79,9 +81,15 @@ def test_tree_links_connect_what_all_pairs_connect():
     base = rng.integers(0, 1 << 63, 60, np.uint64)
     sets = [np.unique(np.concatenate([base[k % 9 :], rng.integers(0, 1 << 63, k % 7, np.uint64)])) for k in range(150)]
     pairs = [(i, j) for i in range(150) for j in range(i) if jaccard_join.similar(sets[i], sets[j], 90)]
-    found = [(max(link), min(link)) for link in jaccard_join.tree_links(sets, 90)]
+    copies, groups = rng.integers(1, 5, 150), [np.arange(k % 3, k % 3 + k % 2) for k in range(150)]
+    links, count = jaccard_join.tree_links(sets, 90, copies, [np.empty(0, np.int64)] * 150)
+    found = [(max(link), min(link)) for link in links]
     assert components(range(150), pairs) == components(range(150), found)
     assert set(found) <= set(pairs)
+    assert count.tolist() == [sum(copies[i + j - k] for i, j in pairs if k in (i, j)) for k in range(150)]
+    rest = [(i, j) for i, j in pairs if not np.intersect1d(groups[i], groups[j]).size]
+    count = jaccard_join.tree_links(sets, 90, copies, groups)[1]
+    assert count.tolist() == [sum(copies[i + j - k] for i, j in rest if k in (i, j)) for k in range(150)]
 
 
 def test_sets_with_a_similar_one_are_never_ruled_out_by_bitmaps():
