@@ -29,7 +29,7 @@ def lines(text: Column) -> Column:
 
 
 def document_key() -> Column:
-    """Tells rows apart by id and text; rows that agree in both get equal results anyway."""
+    """Tells rows apart by id and text; rows that agree in both share a bitmap, but count one by one."""
     return F.xxhash64("doc_id", "text")
 
 
@@ -45,10 +45,10 @@ def common_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1)
         "line_hashes",
     )
     in_order = found.repartitionByRange("line", "document").sortWithinPartitions("line", "document", "position")
-    first = in_order.groupBy("line", "document").agg(F.min("position").alias("first"))
+    alike = in_order.groupBy("line", "document", "position").agg(F.count(F.lit(1)).alias("rows"))
+    first = alike.groupBy("line", "document").agg(F.min_by("rows", "position").alias("rows"))
     common = written(
-        first.groupBy("line").agg(F.count("first").alias("documents")).where(F.col("documents") >= min_documents)
-        .select("line"),
+        first.groupBy("line").agg(F.sum("rows").alias("documents")).where(F.col("documents") >= min_documents).select("line"),
         "lines_common",
     )
     word = F.floor(F.col("position") / 64).cast("int")
@@ -68,15 +68,17 @@ def without_common_lines(docs: DataFrame, min_documents: int = 10, min_length: i
 
     Lines are compared by ``line_key``; keys under ``min_length`` code points
     stay.  Columns ``n_lines`` and ``n_dropped`` are added, or replaced.  A null
-    or empty text is one empty line and comes back empty.
+    or empty text is one empty line and comes back empty.  Every row is a
+    document, also one without an id or that repeats another.
     """
     bitmaps = written(common_lines(docs, min_documents, min_length), "line_bitmaps")
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    rows = docs.select(F.struct(*others).alias("row"), lines(F.col("text")).alias("lines"), document_key().alias("document"))
+    rows = docs.select(F.struct(*others).alias("row"), "text", document_key().alias("document"))
     kept = F.filter("lines", lambda line, i: F.coalesce(
         F.getbit(F.get("dropped", F.floor(i / 64).cast("int")), i % 64), F.lit(0)) == 0)
     return (
-        rows.join(bitmaps, "document", "left")
+        rows.join(bitmaps.hint("merge"), "document", "left")  # one plan at every size: bitmaps grow with the documents
+        .withColumn("lines", lines(F.col("text")))
         .withColumn("kept", F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(kept))
         .select(
             "row.*", F.array_join("kept", "\n").alias("text"), F.size("lines").cast("long").alias("n_lines"),

@@ -171,6 +171,13 @@ def test_common_lines_go_from_every_document(docs, none):
     assert line_dedup.without_common_lines(none).collect() == []
 
 
+def test_each_row_counts_as_a_document_for_common_lines(spark):
+    for count, dropped in ((9, 0), (10, 2)):
+        table = spark.createDataFrame([(None, "same\nsame\n")] * count + [(1, "other")], "doc_id long, text string")
+        got = {(r.doc_id, r.n_lines, r.n_dropped) for r in line_dedup.without_common_lines(table, 10).collect()}
+        assert got == {(None, 3, dropped), (1, 1, 0)}
+
+
 def test_tiles_find_reordered_passages(spark, docs):
     item = [f"w{k}" for k in range(24)]
     moved = " ".join(["start"] * 3 + item[12:] + ["between"] + item[:12]).upper()
