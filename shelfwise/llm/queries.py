@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
+    clustering,
     decontamination,
     exact_dedup,
     jaccard_join,
@@ -91,3 +92,8 @@ def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each page as read back from the web archive it was written to."""
     index = warc.write_archive(read(spark, source_dir, "pages"), warc.archive_folder(spark))
     return warc.read_archive(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster of each embedding of 64 components, of eight, after ten steps of their centroids."""
+    return clustering.centroid_clusters(read(spark, source_dir, "embeddings"), clusters=8, rounds=10, width=64)
