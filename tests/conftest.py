@@ -1,8 +1,7 @@
-"""Shared fixtures: one local Spark session and the test-data folders."""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
-import os
 import sys
 from pathlib import Path
 
@@ -13,11 +12,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 from shelfwise import session  # noqa: E402
 
 
-def data_dir(name: str) -> str:
-    """A folder of raw tables below TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import data_dir
+from helpers import data_dir
 from shelfwise.__main__ import main
 
 

@@ -8,8 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from helpers import rows_of
+from helpers import data_dir, rows_of
 from shelfwise import schemas
 from shelfwise.operators import audit, dimensions as dims, facts
 from shelfwise.plans import changes, checks, dimensions, loads, reports

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
-from helpers import job
+from helpers import data_dir, job
 
 BATCH_JOBS = [
     "monthly_report", "sales_trend_load", "daily_summary_load", "store_monthly_revenue", "category_monthly_revenue",
