@@ -3,6 +3,11 @@
 A snapshot at cutoff C holds, per transaction, the copy with the latest load
 before C.  Both snapshots come out of one aggregation per transaction, so the
 change feed needs a single shuffle of the staged rows and no self-join.
+
+A warehouse that loads every day keeps the latest copy of each transaction
+instead (``current_copies``), in blocks of neighbouring ids.  A day's feed then
+compares the day's rows with the few blocks they fall in; as ids rise with
+time, older history is not even read.
 """
 
 from __future__ import annotations
@@ -20,6 +25,11 @@ VALUE_COLUMNS = ["product_id", "store_id", "sale_date", "total_amount", "quantit
 FEED_COLUMNS = ["batch_id", "operation", "transaction_id", *VALUE_COLUMNS]
 
 
+COPY = ["load_date", "price", "quantity", "product_id", "store_id", "sale_date"]
+#: Transactions of a block of current copies.
+BLOCK = 1_000_000
+
+
 def _image(picked: str) -> F.Column:
     """Fact columns of a picked copy, NULL when none or its product is unknown."""
     p = F.col(picked)
@@ -48,6 +58,40 @@ def snapshot_pair(staged: DataFrame, products: DataFrame, before: datetime, afte
     return per_tx.select("transaction_id", _image("_b").alias("before"), _image("_a").alias("after"))
 
 
+def block_of(transaction_id: F.Column) -> F.Column:
+    return F.call_function("div", transaction_id, F.lit(BLOCK)).alias("block")
+
+
+def touched_copies(batch: DataFrame, products: DataFrame, copies: DataFrame | None = None) -> DataFrame:
+    """Each transaction of ``batch`` with its latest copy ``before`` and ``after`` it.
+
+    ``copies`` (``transaction_id``, ``copy``) holds the latest copies so far, at
+    least of the blocks that the batch falls in.  A copy keeps whether its
+    product was known; a row that comes again once it is known makes it so.
+    """
+    rows = flag_known(batch, key_set(products, "product_id"), "product_id", "known")
+    new = rows.where("transaction_id IS NOT NULL").groupBy("transaction_id").agg(F.max(F.struct(*COPY, "known")).alias("new"))
+    if copies is None:
+        return new.select("transaction_id", F.when(F.lit(False), F.col("new")).alias("before"), F.col("new").alias("after"))
+    seen = copies.join(new.select("transaction_id"), "transaction_id", "left_semi").select("transaction_id", "copy")
+    return new.join(seen, "transaction_id", "left").select(
+        "transaction_id", F.col("copy").alias("before"), F.greatest("copy", "new").alias("after"))
+
+
+def current_copies(touched: DataFrame, copies: DataFrame | None = None) -> DataFrame:
+    """``copies`` of the touched blocks as they are after the batch: ``transaction_id``, ``copy``, ``block``."""
+    after = touched.select("transaction_id", F.col("after").alias("copy"))
+    if copies is not None:
+        rest = copies.join(touched.select("transaction_id"), "transaction_id", "left_anti")
+        after = rest.select("transaction_id", "copy").unionByName(after)
+    return after.withColumn("block", block_of(F.col("transaction_id")))
+
+
+def images(touched: DataFrame) -> DataFrame:
+    """Fact images, NULL where the fact has no row, of the copies before and after a batch."""
+    return touched.select("transaction_id", _image("before").alias("before"), _image("after").alias("after"))
+
+
 def capture_changes(pairs: DataFrame, batch_id: int) -> DataFrame:
     """Change rows from snapshot pairs: insert, delete, update_before and update_after."""
     b, a = F.col("before"), F.col("after")

@@ -85,10 +85,10 @@ def product_rules() -> list[Rule]:
     return [
         Rule("Completeness", "Product Completeness", None, _all(), named,
              table_name="staging_products", column_name="product_name",
-             description="Percentage of non-NULL ProductName values"),
+             description="Product records that come with a name"),
         Rule("Completeness", "Product Name Completeness", Decimal("99.50"), _all(), named,
              table_name="staging_products", column_name="product_name",
-             description="Percentage of non-NULL ProductName values"),
+             description="Product records that come with a name"),
     ]
 
 
@@ -106,72 +106,63 @@ def sales_lookup(products: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def sales_flags(
     sales: DataFrame,
-    products: DataFrame,
-    catalog: DataFrame,
     period_start: date | str,
     period_end: date | str,
+    lookup: DataFrame | None = None,
     max_lag_hours: int = 1,
 ) -> DataFrame:
-    """Staged sales reduced to line counts per product, price and row-level check outcomes.
-
-    The checks that depend only on the line (quantity present / positive,
-    sale date in the period, loaded in time) become boolean columns and the
-    lines are counted per (product, price, outcomes) -- a few rows per
-    product and price, whatever the line volume.  Only that table is joined
-    to the per-product lookup (known product, list price), so a hot product
-    reaches the join as a handful of partial counts.
+    """Staged sales reduced to line counts: all ``lines``, and those that pass each check of the line itself.
+
+    Lines are counted per price, and with a ``lookup`` (see
+    :func:`sales_lookup`) per product and price.  Only these counts are joined
+    to it, so a hot product reaches the join as a handful of partial counts.
     """
     q = F.col("quantity")
-    sale_day = F.to_date("sale_date")
     flags = {
         "quantity_present": q.isNotNull(),
-        "quantity_positive": F.coalesce(q > 0, F.lit(False)),
-        "in_period": F.coalesce(
-            sale_day.between(D.date_literal(period_start), D.date_literal(period_end)), F.lit(False)
-        ),
-        "fresh": F.coalesce(F.col("load_date") <= D.plus_hours(F.col("sale_date"), max_lag_hours), F.lit(False)),
+        "quantity_positive": q > 0,
+        "in_period": F.to_date("sale_date").between(D.date_literal(period_start), D.date_literal(period_end)),
+        "fresh": F.col("load_date") <= D.plus_hours(F.col("sale_date"), max_lag_hours),
     }
-    counted = sales.select("product_id", "price", *[c.alias(n) for n, c in flags.items()]).groupBy(
-        "product_id", "price", *flags
-    ).agg(F.count(F.lit(1)).alias("lines"))
-    return counted.join(sales_lookup(products, catalog), on="product_id", how="left")
+    counted = sales.groupBy(*(["price"] if lookup is None else ["product_id", "price"])).agg(
+        F.count(F.lit(1)).alias("lines"), *[F.count_if(flag).alias(name) for name, flag in flags.items()])
+    return counted if lookup is None else counted.join(lookup, on="product_id", how="left")
+
+
+#: Checks that ask the product records or the catalog.
+LOOKED_UP = {"Valid ProductID References", "Price Consistency"}
 
 
 def sales_rules() -> list[Rule]:
-    """Rules over :func:`sales_flags` rows, each a weighted count of lines."""
-    n = F.col("lines")
+    """Rules over :func:`sales_flags` rows, each a sum of line counts."""
 
-    def lines_where(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0))
+    def lines(count: str, where: Column | None = None) -> Column:
+        return F.coalesce(F.sum(F.col(count) if where is None else F.when(where, F.col(count))), F.lit(0))
 
-    tested = F.coalesce(F.sum(n), F.lit(0))
-    positive_price = F.coalesce(F.col("price") > 0, F.lit(False))
+    tested = lines("lines")
     return [
-        Rule("Validity", "Sales Validity", None, tested, lines_where(F.col("quantity_positive") & positive_price),
+        Rule("Validity", "Sales Validity", None, tested, lines("quantity_positive", F.col("price") > 0),
              table_name="staging_sales", column_name="quantity",
-             description="Percentage of rows with positive quantity and price"),
-        Rule("Completeness", "Sales Quantity Completeness", Decimal("99.90"), tested,
-             lines_where(F.col("quantity_present")),
+             description="Sale lines that sell at least one unit at a price above zero"),
+        Rule("Completeness", "Sales Quantity Completeness", Decimal("99.90"), tested, lines("quantity_present"),
              table_name="staging_sales", column_name="quantity",
-             description="Percentage of non-NULL Quantity values"),
-        Rule("Validity", "Valid ProductID References", Decimal("99.00"), tested,
-             lines_where(F.coalesce(F.col("known_product"), F.lit(False))),
+             description="Sale lines that say how many units were sold"),
+        Rule("Validity", "Valid ProductID References", Decimal("99.00"), tested, lines("lines", F.col("known_product")),
              table_name="staging_sales", column_name="product_id",
-             description="Percentage of ProductIDs that exist among the product records"),
-        Rule("Validity", "Positive Sales Quantities", Decimal("99.80"), tested,
-             lines_where(F.col("quantity_positive")),
+             description="Sale lines whose product appears in some product feed"),
+        Rule("Validity", "Positive Sales Quantities", Decimal("99.80"), tested, lines("quantity_positive"),
              table_name="staging_sales", column_name="quantity",
-             description="Percentage of Quantity values > 0"),
+             description="Sale lines that are neither returns nor empty"),
         Rule("Consistency", "Price Consistency", Decimal("99.00"), tested,
-             lines_where(F.coalesce(F.col("price") == F.col("list_price"), F.lit(False))),
+             lines("lines", F.col("price") == F.col("list_price")),
              table_name="staging_sales", column_name="price",
-             description="Percentage of prices matching the product catalog"),
-        Rule("Consistency", "Date Range Consistency", Decimal("100.00"), tested, lines_where(F.col("in_period")),
+             description="Sale lines charged exactly at list price"),
+        Rule("Consistency", "Date Range Consistency", Decimal("100.00"), tested, lines("in_period"),
              table_name="staging_sales", column_name="sale_date",
-             description="Percentage of dates within the business period"),
-        Rule("Timeliness", "Data Freshness", Decimal("99.50"), tested, lines_where(F.col("fresh")),
+             description="Sale lines dated between the first and last day of trading"),
+        Rule("Timeliness", "Data Freshness", Decimal("99.50"), tested, lines("fresh"),
              table_name="staging_sales", column_name="load_date",
-             description="Percentage of records loaded within 1 hour of the transaction"),
+             description="Sale lines that reached staging no later than an hour after the sale"),
     ]
 
 
@@ -180,7 +171,7 @@ def catalog_rules() -> list[Rule]:
     return [
         Rule("Uniqueness", "Unique Product Codes", Decimal("100.00"), _all(), F.count_distinct("product_code"),
              table_name="product_catalog", column_name="product_code",
-             description="Percentage of unique ProductCode values"),
+             description="Distinct codes for each product in the catalog; shared and missing codes count against it"),
     ]
 
 
@@ -195,11 +186,11 @@ def customer_rules() -> list[Rule]:
     return [
         Rule("Uniqueness", "Duplicate Customer Records", Decimal("0.50"), emails, F.count_distinct("email"),
              rate_of="invalid", table_name="dim_customer", column_name="email",
-             description="Percentage of duplicate email addresses"),
+             description="Customer emails that someone else has registered before"),
         Rule("Accuracy", "Customer Address Accuracy", Decimal("90.00"), _all(),
              F.count_if(F.coalesce(F.col("valid_postal"), F.lit(False))),
              table_name="dim_customer", column_name="postal_code",
-             description="Percentage of postal codes on the valid list"),
+             description="Customers whose postal code exists"),
     ]
 
 
@@ -219,7 +210,7 @@ def audit_rules() -> list[Rule]:
     return [
         Rule("Timeliness", "On-Time Daily Loads", Decimal("98.00"), _all(), F.count_if(F.col("on_time")),
              table_name="etl_audit", column_name="end_time",
-             description="Percentage of daily loads completed by 6:00 AM"),
+             description="Days on which sales were loaded before the shops open"),
     ]
 
 
@@ -233,7 +224,7 @@ def dimension_rules() -> list[Rule]:
         Rule("Accuracy", "Product Category Accuracy", Decimal("95.00"), _all(),
              F.count_if(F.coalesce(F.col("approved"), F.lit(False))),
              table_name="dim_product", column_name="category",
-             description="Percentage matching the master category list"),
+             description="Products filed under an approved category today"),
     ]
 
 

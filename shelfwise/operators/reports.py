@@ -13,16 +13,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import dates as D
-from shelfwise.functions.numeric import cents, line_amount, ratio_half_up
+from shelfwise.functions.numeric import cents, ratio_half_up
 from shelfwise.functions.text import mask_email
 from shelfwise.operators.joins import bounded_broadcast, flag_known, key_set
 
 TOTAL = "decimal(20,2)"
+#: Selling days before a date that its longest average reaches back to.
+CARRIED_DAYS = 29
 
 
 def _sales_with_amount(sales: DataFrame) -> DataFrame:
-    """Staged sales with ``amount`` = price * quantity as decimal(10,2) and ``day``."""
-    return sales.withColumns({"amount": line_amount(), "day": F.to_date("sale_date")})
+    """Staged sales with ``amount`` = price * quantity, wide enough for any line, and ``day``."""
+    return sales.withColumns({"amount": (F.col("price") * F.col("quantity")).cast(TOTAL), "day": F.to_date("sale_date")})
 
 
 def _known_only(per_product: DataFrame, products: DataFrame | None) -> DataFrame:
@@ -91,7 +93,7 @@ def _window_parts(daily: DataFrame, value: str) -> DataFrame:
 
 def _mean(total: str, count: str) -> Column:
     """Mean in money units from a cents total and a count, rounded half away from zero to 2 places."""
-    return ratio_half_up(F.col(total), F.col(count) * 100, 2).cast("decimal(10,2)")
+    return ratio_half_up(F.col(total), F.col(count) * 100, 2).cast(TOTAL)
 
 
 def _growth() -> Column:
@@ -124,6 +126,33 @@ def sales_trend_from_daily(daily: DataFrame) -> DataFrame:
     )
 
 
+def continued_trend(daily: DataFrame, carried: DataFrame, since: date) -> DataFrame:
+    """The trend from ``since`` on, when ``daily`` starts there and ``carried`` holds the selling days before it.
+
+    ``carried`` has for each product the array ``days`` of its last ``CARRIED_DAYS``, all that the averages reach back to.
+    """
+    earlier = carried.select("product_id", F.inline("days"))
+    trend = sales_trend_from_daily(earlier.unionByName(daily.select("product_id", "date", "daily_sales")))
+    return trend.where(F.col("date") >= D.date_literal(since))
+
+
+def carried_days(daily: DataFrame, carried: DataFrame, months: list[date]) -> DataFrame:
+    """What to carry past the end of each of ``months``: ``month``, ``product_id`` and its last selling days.
+
+    ``daily`` starts with the first of the months and ``carried`` ends before
+    it.  A product has one row a day, so its array is bounded by the calendar.
+    """
+    day = F.struct("date", "daily_sales")
+    series = daily.groupBy("product_id").agg(F.sort_array(F.collect_list(day)).alias("new"))
+    none = F.array().cast(series.schema["new"].dataType)
+    joined = carried.join(series, "product_id", "full_outer").select(
+        "product_id", F.concat(F.coalesce("days", none), F.coalesce("new", none)).alias("all"),
+        F.explode(F.array(*[D.date_literal(m) for m in months])).alias("month"))
+    until = joined.withColumn("all", F.filter("all", lambda d: d["date"] < F.add_months("month", 1)))
+    last = F.slice("all", F.greatest(F.size("all") - CARRIED_DAYS + 1, F.lit(1)), CARRIED_DAYS)
+    return until.where(F.size("all") > 0).select("month", "product_id", last.alias("days"))
+
+
 def sales_trend(fact: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """Daily sales, 7- and 30-selling-day averages and growth in one window pass.
 

@@ -6,19 +6,21 @@ feed rows loaded in that window.  Steps run in this order: stage, check raw
 data, cleanse, refresh dimensions, load facts, capture changes, rebuild
 reports, record quality metrics.
 
-* Every step writes under the run's own partition (``run`` = the run's
-  as_of) or replaces whole partitions/snapshots it recomputes, so repeating
-  a step never duplicates rows.
+* Every step writes under the run's own name, so repeating a step never
+  duplicates rows, and readers follow the list of finished runs
+  (:mod:`shelfwise.sources.runs`).  A night that fails and is never resumed
+  shows in no fact, dimension or report; the next one takes in its rows.
 * Each finished step appends a row to the run's step log; a restarted run
   skips the steps the log shows as done, so a failure part-way costs only
   the failed step and those after it.
 * Dimensions are refreshed by replaying the full feed history of just the
   members the run's feeds touch (bounded by the number of feeds per member)
   and keeping every other member's rows from the last published snapshot.
+* Changes are found against the latest copy of each transaction, kept in
+  blocks of ids, of which a night reads only those its sales fall in.
 * Reports are rebuilt from a daily per-product series, itself rewritten only
-  for the months that received new sales; the trend and monthly report are
-  recomputed from that series (products x days, not lines) and written only
-  for affected months.
+  for the months that received new sales.  The trend resumes from the last
+  selling days carried past the month before, so no older day is read.
 
 Two consecutive runs leave the same facts, dimensions and reports as one run
 at the later time.
@@ -38,6 +40,7 @@ from shelfwise.operators import audit, changes, cleansing, dimensions as dims, f
 from shelfwise.plans import params
 from shelfwise.plans.quality import measure_all
 from shelfwise.sources import staging
+from shelfwise.sources.runs import Runs, run_key
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 
@@ -49,18 +52,9 @@ class StepFailed(RuntimeError):
     """Raised when a step fails; the run can be restarted from that step."""
 
 
-def run_key(as_of: datetime) -> str:
-    return as_of.strftime("%Y%m%dT%H%M%S")
-
-
 def previous_run(wh: Warehouse, as_of: datetime) -> datetime | None:
-    """as_of of the latest completed run before ``as_of`` in this warehouse, if any."""
-    if not wh.exists(STEP_LOG):
-        return None
-    done = wh.read(STEP_LOG).where(
-        (F.col("step") == LAST_STEP) & (F.col("status") == "Success") & (F.col("as_of") < D.ts_literal(as_of))
-    )
-    return done.agg(F.max("as_of")).first()[0]
+    """as_of of the latest finished run before ``as_of`` in this warehouse, if any."""
+    return Runs(wh).finished().where(F.col("as_of") < D.ts_literal(as_of)).agg(F.max("as_of")).first()[0]
 
 
 def _refresh_members(
@@ -80,6 +74,8 @@ def _steps(
     spark: SparkSession, s: Sources, wh: Warehouse, as_of: datetime, previous: datetime | None
 ) -> list[tuple[str, Callable[[], int]]]:
     key = run_key(as_of)
+    runs = Runs(wh, current=key)
+    visible = runs.names()
     this_run = F.col("run") == key
     run_day = as_of.date()
 
@@ -100,7 +96,7 @@ def _steps(
 
     def stage() -> int:
         rows = window(staging.stage_rows(s.staging_sales, schemas.STAGING_SALES, as_of))
-        wh.replace_partition(rows, "staging_sales", "run", key)
+        runs.add(rows, "staging_sales")
         return 1
 
     def check() -> int:
@@ -109,31 +105,31 @@ def _steps(
             audit.audit_missing_references(rows, products_so_far, as_of)
         ).unionByName(audit.audit_invalid_values(rows, as_of))
         wh.replace_partition(logged, "etl_audit", "run", f"{key}-check")
-        wh.replace_partition(facts.orphan_sales(to_load(), products_so_far), "quarantine_sales", "run", key)
+        runs.add(facts.orphan_sales(to_load(), products_so_far), "quarantine_sales")
         return 3
 
     def cleanse() -> int:
         products = cleansing.cleanse_categories(window(s.staging_products))
-        wh.replace_partition(products, "clean_products", "run", key)
-        wh.replace_partition(window(s.staging_suppliers), "staged_suppliers", "run", key)
+        runs.add(products, "clean_products")
+        runs.add(window(s.staging_suppliers), "staged_suppliers")
         return 2
 
     def refresh_dimensions() -> int:
-        products = wh.read("clean_products").drop("run")
+        products = runs.read("clean_products").drop("run")
         touched = wh.read("clean_products").where(this_run)
-        current = wh.current_snapshot("dim_product", schemas.DIM_PRODUCT)
+        current = wh.current_snapshot("dim_product", schemas.DIM_PRODUCT, visible)
         wh.publish_snapshot(
             _refresh_members(current, products, touched, dims.PRODUCT_KEY, dims.PRODUCT_TRACKED), "dim_product",
             note=key,
         )
-        suppliers = wh.read("staged_suppliers").drop("run")
+        suppliers = runs.read("staged_suppliers").drop("run")
         touched = wh.read("staged_suppliers").where(this_run)
-        current = wh.current_snapshot("dim_supplier", schemas.DIM_SUPPLIER)
+        current = wh.current_snapshot("dim_supplier", schemas.DIM_SUPPLIER, visible)
         wh.publish_snapshot(
             _refresh_members(current, suppliers, touched, dims.SUPPLIER_KEY, dims.SUPPLIER_TRACKED), "dim_supplier",
             note=key,
         )
-        existing = wh.current_snapshot("dim_date", schemas.DIM_DATE)
+        existing = wh.current_snapshot("dim_date", schemas.DIM_DATE, visible)
         counts = s.staging_inventory.where(_counts_in_window(previous, run_day))
         added = dims.build_date_dim(["sale_date", "inventory_date"], [staged(), counts], existing=existing)
         wh.publish_snapshot(added if existing is None else existing.unionByName(added), "dim_date", note=key)
@@ -143,7 +139,7 @@ def _steps(
         fact = facts.conform_sales(facts.known_products(to_load(), products_so_far))
         audit.run_audited(
             spark, "usp_LoadSalesData", fact,
-            write=lambda df: wh.replace_partition(df, "fact_sales", "run", key),
+            write=lambda df: runs.add(df, "fact_sales"),
             log=lambda df: wh.replace_partition(df, "etl_audit", "run", f"{key}-load"),
             as_of=as_of,
         )
@@ -159,48 +155,55 @@ def _steps(
             "inventory_id", "product_id", "store_id", F.to_date("inventory_date").alias("date"),
             F.col("quantity").alias("quantity_on_hand"), "reorder_level",
         )
-        wh.replace_partition(stock, "fact_inventory", "run", key)
+        runs.add(stock, "fact_inventory")
         return 2
 
     def capture() -> int:
-        before = previous or datetime(1900, 1, 1)  # the first feed holds every row as an insert
-        feed = changes.sales_changes(wh.read("staging_sales").drop("run"), s.staging_products, before, as_of,
-                                     batch_id=int(as_of.strftime("%Y%m%d%H%M%S")))
-        wh.replace_partitions(feed, "sales_changes", ["batch_id"])
-        return 1
+        batch = to_load()
+        blocks = batch.select(changes.block_of(F.col("transaction_id"))).where("block IS NOT NULL").distinct()
+        copies = None if previous is None else Runs(wh, run_key(previous)).latest("sales_copies", blocks)
+        runs.add(changes.touched_copies(batch, products_so_far, copies), "touched_sales")
+        touched = wh.read("touched_sales").where(this_run)
+        runs.add(changes.capture_changes(changes.images(touched), int(as_of.strftime("%Y%m%d%H%M%S"))), "sales_changes")
+        runs.rewrite(changes.current_copies(touched, copies), "sales_copies", "block", blocks)
+        return 2
 
     def rebuild_reports() -> int:
-        new_fact = wh.read("fact_sales").where(this_run)
-        first = new_fact.agg(F.min("sale_date")).first()[0]
-        if first is None:
+        sold_in = wh.read("fact_sales").where(this_run).select(F.trunc("sale_date", "month")).distinct()
+        months = sorted(m for (m,) in sold_in.collect() if m)  # bounded by the calendar
+        if not months:
             return 0
-        since = date(first.year, first.month, 1)
-        fact = wh.read("fact_sales").drop("run")
-        recent = fact.where(F.col("sale_date") >= D.date_literal(since))
-        daily = recent.groupBy("product_id", F.col("sale_date").alias("date")).agg(
+        since = months[0]
+        touched = spark.createDataFrame([(m,) for m in months], "month date")
+        month = F.trunc("date", "month").cast("date").alias("month")
+        fact = runs.read("fact_sales").drop("run").where(F.col("sale_date") >= D.date_literal(since))
+        daily = fact.groupBy("product_id", F.col("sale_date").alias("date")).agg(
             F.sum("total_amount").cast("decimal(20,2)").alias("daily_sales"),
             F.sum("quantity").cast("bigint").alias("units"),
-        ).withColumn("month", F.trunc("date", "month"))
-        wh.replace_partitions(daily, "daily_product_sales", ["month"])
-        series = wh.read("daily_product_sales")
-        trend = reports.sales_trend_from_daily(series.select("product_id", "date", "daily_sales"))
-        trend = trend.where(F.col("date") >= D.date_literal(since)).withColumn("month", F.trunc("date", "month"))
-        wh.replace_partitions(trend, "fact_sales_trend", ["month"])
-        monthly = series.where(F.col("month") >= D.date_literal(since)).groupBy(
-            F.year("date").alias("year"), F.month("date").alias("month")
-        ).agg(
+        ).select("*", month).join(F.broadcast(touched), "month", "left_semi")
+        runs.rewrite(daily, "daily_product_sales", "month", touched)
+
+        later = runs.latest("daily_product_sales").where(F.col("month") >= D.date_literal(since))
+        onward = [since]
+        while (following := _next_month(onward[-1])) <= max(run_day, months[-1]):
+            onward.append(following)
+        carried = _carried_before(runs, spark, since)
+        all_later = spark.createDataFrame([(m,) for m in onward], "month date")
+        runs.rewrite(reports.continued_trend(later, carried, since).select("*", month), "fact_sales_trend", "month", all_later)
+        runs.rewrite(reports.carried_days(later, carried, onward), "trend_carried", "month", all_later)
+        monthly = later.join(F.broadcast(touched), "month", "left_semi").groupBy("month").agg(
+            F.year(F.first("month")).alias("year"), F.month(F.first("month")).alias("month_of_year"),
             F.sum("daily_sales").cast("decimal(20,2)").alias("revenue"),
             F.sum("units").cast("bigint").alias("total_units_sold"),
         )
-        wh.replace_partitions(monthly, "monthly_report", ["year", "month"])
-        sold_on = new_fact.select("sale_date").distinct()  # each date with new sales is summarised in full
-        summary = reports.daily_sales_summary(fact.join(sold_on, "sale_date", "left_semi"), first)
-        wh.replace_partitions(summary, "fact_daily_sales_summary", ["date"])
-        return 4
+        runs.rewrite(monthly, "monthly_report", "month", touched)
+        summary = reports.daily_sales_summary(fact).select("*", month).join(F.broadcast(touched), "month", "left_semi")
+        runs.rewrite(summary, "fact_daily_sales_summary", "month", touched)
+        return 5
 
     def record_metrics() -> int:
         rows = measure_all(s, as_of).withColumn("source_system", F.lit(params.SOURCE_SYSTEM)).distinct()
-        wh.replace_partition(rows, "quality_metrics", "run", key)
+        runs.add(rows, "quality_metrics")
         return 14
 
     return [
@@ -215,6 +218,20 @@ def _steps(
     ]
 
 
+def _next_month(month: date) -> date:
+    return (month + timedelta(days=32)).replace(day=1)
+
+
+def _carried_before(runs: Runs, spark: SparkSession, since: date) -> DataFrame:
+    """The last selling days of each product before the month ``since``, as carried past the month before."""
+    if not runs.wh.exists("trend_carried/parts") or not (before := [
+        m for (m,) in runs.parts("trend_carried").select("month").collect() if m < since
+    ]):
+        return spark.createDataFrame([], "product_id long, days array<struct<date date, daily_sales decimal(20,2)>>")
+    last = spark.createDataFrame([(max(before),)], "month date")
+    return runs.latest("trend_carried", last).select("product_id", "days")
+
+
 def _counts_in_window(previous: datetime | None, run_day: date):
     """Stock counts received after the previous run's day, up to the run's day (load_date is a day)."""
     cond = F.col("load_date") <= D.date_literal(run_day)
@@ -239,10 +256,14 @@ def run_nightly(
 ) -> DataFrame:
     """Run (or resume) the night of ``as_of`` into ``warehouse``; returns the step log.
 
-    ``fail_at`` makes the named step fail before it writes, to exercise a
+    A night that is finished, or that a later one has taken in, is left as it
+    is.  ``fail_at`` makes the named step fail before it writes, to exercise a
     restart.
     """
     s = Sources(spark, source_dir)
+    runs = Runs(warehouse)
+    if runs.finished().where(F.col("as_of") >= D.ts_literal(as_of)).count():
+        return warehouse.read(STEP_LOG)  # done, or taken in by a later night
     previous = previous_run(warehouse, as_of)
     done = _done_steps(warehouse, as_of)
     for name, step in _steps(spark, s, warehouse, as_of, previous):
@@ -264,6 +285,7 @@ def run_nightly(
         warehouse.append(log, STEP_LOG)
         if status != "Success":
             raise StepFailed(f"step {name} failed; restart the run to resume from it") from cause
+    runs.finish(spark.createDataFrame([(run_key(as_of), as_of)], "run string, as_of timestamp_ntz"))
     return warehouse.read(STEP_LOG)
 
 

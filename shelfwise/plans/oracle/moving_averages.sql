@@ -13,6 +13,6 @@ WITH daily AS (
            w30 AS (PARTITION BY product_id ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
 )
 SELECT product_id, date,
-       CASE WHEN c7 = 0 THEN NULL ELSE CAST(sign(s7) * ((2 * abs(s7) + c7) // (2 * c7)) / 100.0 AS DECIMAL(10,2)) END AS moving_avg_7_day,
-       CASE WHEN c30 = 0 THEN NULL ELSE CAST(sign(s30) * ((2 * abs(s30) + c30) // (2 * c30)) / 100.0 AS DECIMAL(10,2)) END AS moving_avg_30_day
+       CASE WHEN c7 = 0 THEN NULL ELSE CAST(sign(s7) * ((2 * abs(s7) + c7) // (2 * c7)) / 100.0 AS DECIMAL(20,2)) END AS moving_avg_7_day,
+       CASE WHEN c30 = 0 THEN NULL ELSE CAST(sign(s30) * ((2 * abs(s30) + c30) // (2 * c30)) / 100.0 AS DECIMAL(20,2)) END AS moving_avg_30_day
 FROM w

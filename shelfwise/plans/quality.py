@@ -1,9 +1,9 @@
 """Quality measurements of one run, the metric log and the dashboard.
 
 Rules over the same table run in one pass: all sales checks share a single
-scan of the staged sales, reduced to line counts per product, price and
-row-level outcome before one join to a per-product lookup (known product,
-list price); product, catalog, customer, audit and dimension checks each scan
+scan of the staged sales, reduced to line counts per product and price before
+one join to a per-product lookup (known product, list price), which a single
+check that needs neither does without; product, catalog, customer, audit and dimension checks each scan
 their table once.
 """
 
@@ -36,9 +36,10 @@ def measure_all(
     only: str | None = None,
 ) -> DataFrame:
     """All fourteen measurements (or just the one named ``only``), one pass per table."""
+    lookup = Q.sales_lookup(s.staging_products, s.product_catalog) if only is None or only in Q.LOOKED_UP else None
     groups = [
         (lambda: s.staging_products, Q.product_rules()),
-        (lambda: Q.sales_flags(s.staging_sales, s.staging_products, s.product_catalog, *period), Q.sales_rules()),
+        (lambda: Q.sales_flags(s.staging_sales, *period, lookup), Q.sales_rules()),
         (lambda: s.product_catalog, Q.catalog_rules()),
         (lambda: Q.flag_postal(s.dim_customer, s.postal_codes), Q.customer_rules()),
         (lambda: Q.load_days(s.etl_audit, job_name), Q.audit_rules()),

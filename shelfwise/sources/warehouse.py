@@ -134,9 +134,16 @@ class Warehouse:
         """The pointer log of a snapshot table: one row per published snapshot, numbered by ``seq``."""
         return self.spark.read.parquet(f"{self.path(table)}/published")
 
-    def current_snapshot(self, table: str, schema: StructType | None = None) -> DataFrame | None:
-        """The latest published snapshot, or None if nothing was published yet."""
+    def current_snapshot(
+        self, table: str, schema: StructType | None = None, notes: list[str] | None = None
+    ) -> DataFrame | None:
+        """The latest published snapshot, with ``notes`` the latest under one of these; None if there is none."""
         if not self.exists(f"{table}/published"):
             return None
-        latest = self.published(table).orderBy(F.col("seq").desc()).select("location").first()
+        published = self.published(table)
+        if notes is not None:
+            published = published.where(F.col("note").isin(notes))
+        latest = published.orderBy(F.col("seq").desc()).select("location").first()
+        if latest is None:
+            return None
         return self.read(latest["location"].split(self.root + "/", 1)[1], schema)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from helpers import data_dir, rows_of
 from shelfwise import schemas
-from shelfwise.operators import audit, dimensions as dims, facts
-from shelfwise.plans import changes, checks, dimensions, loads, reports
+from shelfwise.operators import audit, changes as change_ops, dimensions as dims, facts
+from shelfwise.plans import changes, checks, dimensions, loads, nightly, reports
+from shelfwise.sources.runs import Runs, run_key
 from shelfwise.sources.warehouse import Warehouse
 
 SMALL = "sf0.001"
@@ -174,34 +175,50 @@ def test_latest_publication_wins(spark):
     assert [r.seq for r in wh.published("dim").orderBy("seq").collect()] == [1, 2]
 
 
-@pytest.mark.parametrize("folder", [SMALL, "odd"])
-def test_two_nights_equal_one(spark, folder):
-    from shelfwise.plans import nightly
+REPORTS = ["daily_product_sales", "fact_sales_trend", "trend_carried", "monthly_report", "fact_daily_sales_summary"]
+
+
+def seen_by_readers(wh, last_night) -> dict[str, list]:
+    """All that readers see of a warehouse: facts, waiting sales, reports, copies, dimensions and replayed changes."""
+    runs = Runs(wh)
+    seen = {name: rows_of(runs.read(name).drop("run")) for name in ["fact_sales", "fact_inventory"]}
+    waiting = runs.read("quarantine_sales")  # each night lists all sales that still wait
+    seen["quarantine_sales"] = rows_of(waiting.where(waiting.run == run_key(last_night)).drop("run"))
+    seen |= {name: rows_of(runs.latest(name)) for name in [*REPORTS, "sales_copies"]}
+    for name in ["dim_product", "dim_supplier", "dim_date"]:
+        seen[name] = rows_of(wh.current_snapshot(name, notes=runs.names()))
+    copy = None
+    for (batch,) in runs.read("sales_changes").select("batch_id").distinct().orderBy("batch_id").collect():
+        feed = runs.read("sales_changes").where(F.col("batch_id") == batch).drop("run")
+        copy = change_ops.apply_changes(copy if copy is not None else feed.where("false").select("transaction_id", *change_ops.VALUE_COLUMNS), feed)
+    seen["replayed changes"] = rows_of(copy)
+    return seen
+
 
+@pytest.mark.parametrize("folder", [SMALL, "odd"])
+def test_nights_equal_one_also_after_failed_and_abandoned_ones(spark, folder):
     # The product feed of 1 June comes in between, so sales wait for their product.
-    first, second = datetime(2025, 5, 31, 6, 0), datetime(2025, 7, 1, 6, 0)
-    stepwise = Warehouse.fresh(spark, "test_two_nights")
+    first, abandoned, last = datetime(2025, 5, 31, 6, 0), datetime(2025, 6, 20, 6, 0), datetime(2025, 7, 1, 6, 0)
+    stepwise = Warehouse.fresh(spark, "test_three_nights")
     nightly.run_nightly(spark, data_dir(folder), stepwise, first)
+    before = seen_by_readers(stepwise, first)
+    with pytest.raises(nightly.StepFailed):
+        nightly.run_nightly(spark, data_dir(folder), stepwise, abandoned, fail_at="record_metrics")
+    assert seen_by_readers(stepwise, first) == before
     with pytest.raises(nightly.StepFailed):
-        nightly.run_nightly(spark, data_dir(folder), stepwise, second, fail_at="load_facts")
-    nightly.run_nightly(spark, data_dir(folder), stepwise, second)
+        nightly.run_nightly(spark, data_dir(folder), stepwise, last, fail_at="load_facts")
+    nightly.run_nightly(spark, data_dir(folder), stepwise, last)
+    steps = stepwise.read("run_steps").count()
+    nightly.run_nightly(spark, data_dir(folder), stepwise, abandoned)  # too late: its sales are in
+    assert stepwise.read("run_steps").count() == steps
     once = Warehouse.fresh(spark, "test_one_night")
-    nightly.run_nightly(spark, data_dir(folder), once, second)
-
-    def table(wh, name):
-        df = wh.read(name)
-        if name == "quarantine_sales":  # each night lists all sales that still wait
-            df = df.where(df.run == nightly.run_key(second))
-        return rows_of(df.drop("run") if "run" in df.columns else df)
-
-    for name in ["fact_sales", "fact_inventory", "daily_product_sales", "fact_sales_trend", "monthly_report",
-                 "fact_daily_sales_summary", "quarantine_sales"]:
-        assert table(stepwise, name) == table(once, name), name
-    for name in ["dim_product", "dim_supplier", "dim_date"]:
-        assert rows_of(stepwise.current_snapshot(name)) == rows_of(once.current_snapshot(name)), name
-    steps = stepwise.read("run_steps")
-    assert steps.where("status = 'Failed'").count() == 1
-    assert steps.where("status = 'Success'").count() == 16
+    nightly.run_nightly(spark, data_dir(folder), once, last)
+    expected = seen_by_readers(once, last)
+    for name, rows in seen_by_readers(stepwise, last).items():
+        if name == "trend_carried":  # one night carries past every month, several past those they touched
+            rows = [r for r in rows if r in expected[name]]
+            expected[name] = [r for r in expected[name] if r in rows]
+        assert rows == expected[name], name
 
 
 def test_dashboard_order(spark):

@@ -96,7 +96,7 @@ def test_invalid_values_and_validity_disagree_on_null(spark):
     assert audit.audit_invalid_values(s, AS_OF).first().rows_affected == 2
     p = products(spark, [(1, "x", "c", 1, datetime(2025, 1, 1))])
     cat = spark.createDataFrame([], schemas.PRODUCT_CATALOG)
-    flagged = quality.sales_flags(s, p, cat, date(2024, 1, 1), date(2025, 6, 30))
+    flagged = quality.sales_flags(s, date(2024, 1, 1), date(2025, 6, 30), quality.sales_lookup(p, cat))
     metric = quality.measure(flagged, quality.rule_named(quality.sales_rules(), "Sales Validity"), AS_OF).first()
     assert metric.metric_value == D("0.0000") and metric.status == "N/A"
 

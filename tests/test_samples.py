@@ -73,7 +73,7 @@ def test_checks_on_clean_sample(sample):
         products, quality.product_rules(), AS_OF).collect()}
     assert metrics["Product Completeness"] == (D("100.0000"), "N/A")
     catalog = sales.sparkSession.createDataFrame([], schemas.PRODUCT_CATALOG)
-    flagged = quality.sales_flags(sales, products, catalog, date(2023, 1, 1), date(2023, 12, 31))
+    flagged = quality.sales_flags(sales, date(2023, 1, 1), date(2023, 12, 31), quality.sales_lookup(products, catalog))
     validity = quality.measure(flagged, quality.rule_named(quality.sales_rules(), "Sales Validity"), AS_OF).first()
     assert (validity.metric_value, validity.status) == (D("100.0000"), "N/A")
 
