@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import dates as D
@@ -92,8 +92,50 @@ def images(touched: DataFrame) -> DataFrame:
     return touched.select("transaction_id", _image("before").alias("before"), _image("after").alias("after"))
 
 
-def capture_changes(pairs: DataFrame, batch_id: int) -> DataFrame:
-    """Change rows from snapshot pairs: insert, delete, update_before and update_after."""
+def period_pairs(staged: DataFrame, products: DataFrame, period: F.Column) -> DataFrame:
+    """Fact images before and after each ``period`` of load time in which a copy of a transaction came in.
+
+    The latest copy of each period and transaction is found first; the one
+    before it is that of the transaction's previous period, since later loads
+    win.  So all periods take one shuffle.  Ties go to the greatest price,
+    quantity, sale date, product and store.
+    """
+    rows = flag_known(staged, key_set(products, "product_id"), "product_id", "known")
+    copy = F.struct("load_date", "price", "quantity", "sale_date", "product_id", "store_id", "known")
+    latest = rows.groupBy("transaction_id", period.alias("period")).agg(F.max(copy).alias("_a"))
+    before = F.lag("_a").over(Window.partitionBy("transaction_id").orderBy("period"))
+    return latest.withColumn("_b", before).select(
+        "transaction_id", "period", _image("_b").alias("before"), _image("_a").alias("after"))
+
+
+def net_changes(feed: DataFrame, *keys: str) -> DataFrame:
+    """The change rows of each transaction, within each value of ``keys``, as one: ``operation``, values and ``batches``.
+
+    ``operation`` is insert, delete or update; values are those at the end, or
+    before a delete.  What was inserted and deleted again, or changed and
+    changed back, gives no row.  ``before`` and ``after`` are kept as images.
+    """
+    image = F.struct(*VALUE_COLUMNS)
+    old, new = F.col("operation").isin("delete", "update_before"), F.col("operation").isin("insert", "update_after")
+    first = F.min(F.struct("batch_id", new.alias("added"), image.alias("image")))  # an update's old image comes first
+    last = F.max(F.struct("batch_id", new.alias("added"), image.alias("image")))
+    ends = feed.where(old | new).groupBy(*keys, "transaction_id").agg(
+        first.alias("first"), last.alias("last"), F.count_distinct("batch_id").alias("batches"))
+    ends = ends.select(
+        *keys, "transaction_id", "batches",
+        F.when(~F.col("first.added"), F.col("first.image")).alias("before"),
+        F.when(F.col("last.added"), F.col("last.image")).alias("after"))
+    operation = F.when(F.col("before").isNull(), "insert").when(F.col("after").isNull(), "delete").otherwise("update")
+    values = F.coalesce("after", "before")
+    return ends.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        *keys, "transaction_id", operation.alias("operation"), *[values[c].alias(c) for c in VALUE_COLUMNS], "batches")
+
+
+def capture_changes(pairs: DataFrame, batch_id: int | F.Column) -> DataFrame:
+    """Change rows from snapshot pairs: insert, delete, update_before and update_after.
+
+    ``batch_id`` is one number for all pairs, or a column of theirs.
+    """
     b, a = F.col("before"), F.col("after")
     same = F.lit(True)
     for c in VALUE_COLUMNS:
@@ -107,9 +149,10 @@ def capture_changes(pairs: DataFrame, batch_id: int) -> DataFrame:
         .when(b.isNotNull() & a.isNull(), F.array(entry("delete", b)))
         .when(b.isNotNull() & a.isNotNull() & ~same, F.array(entry("update_before", b), entry("update_after", a)))
     )
-    exploded = pairs.where(changes.isNotNull()).select("transaction_id", F.inline(changes))
-    return exploded.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "operation", "transaction_id",
-                           *VALUE_COLUMNS)
+    number = batch_id if isinstance(batch_id, F.Column) else F.lit(batch_id)
+    exploded = pairs.where(changes.isNotNull()).select(
+        number.cast("bigint").alias("batch_id"), "transaction_id", F.inline(changes))
+    return exploded.select(*FEED_COLUMNS)
 
 
 def sales_changes(staged: DataFrame, products: DataFrame, before: datetime, after: datetime, batch_id: int) -> DataFrame:

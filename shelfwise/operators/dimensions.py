@@ -183,6 +183,33 @@ def replay_feeds(
     return apply_feeds(reduce_feed(staged, key, tracked), key, tracked, null_safe=null_safe)
 
 
+def refreshed_members(
+    current: DataFrame | None, feeds: DataFrame, touched: DataFrame, key: str, tracked: list[str]
+) -> DataFrame:
+    """The dimension after new ``feeds`` of the ``touched`` members, whichever order feeds arrive in.
+
+    A version depends on feeds that changed nothing, too: an older value that
+    comes late can turn one of them into a change.  So touched members are
+    replayed from all their feeds, and every other member's rows are kept.
+    """
+    keys = touched.select(key).distinct()
+    columns = dimension_columns(key, tracked)
+    replayed = replay_feeds(feeds.join(keys, on=key, how="left_semi"), key, tracked).select(*columns)
+    if current is None:
+        return replayed
+    return current.join(keys, on=key, how="left_anti").select(*columns).unionByName(replayed)
+
+
+def changed_members(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Rows in ``after`` of members whose versions differ from those in ``before``, in number or in any column."""
+
+    def versions(dim: DataFrame, name: str) -> DataFrame:
+        return dim.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*after.columns))).alias(name))
+
+    both = versions(after, "new").join(versions(before, "old"), key, "left")
+    return both.where(~F.col("new").eqNullSafe(F.col("old"))).select(F.inline("new"))
+
+
 # ------------------------------------------------- single-feed SCD2 steps
 def _feed_values(feed: DataFrame, key: str, tracked: list[str]) -> DataFrame:
     return feed.select(key, F.struct(*[F.col(c) for c in tracked]).alias("_new"))

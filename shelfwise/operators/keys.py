@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.sources.warehouse import Warehouse
+
 _LOW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -32,3 +34,20 @@ def assign_surrogate_keys(df: DataFrame, key: str, order_by: list, start: int =
     low = F.col("_mid") - F.shiftleft(F.col("_part"), _LOW_BITS)
     keyed = numbered.withColumn(key, (F.lit(start) + F.col("_offset") + low + 1).cast("bigint"))
     return keyed.select(key, *df.columns)
+
+
+def number_unseen(warehouse: Warehouse, registry: str, members: DataFrame, key: str, natural: list[str], order_by: list) -> DataFrame:
+    """The stored registry of surrogate keys after numbering those ``members`` that it lacks, in ``order_by`` order.
+
+    A key once given stays with its ``natural`` columns and is never given to
+    another member; members that come again get no new one.  The registry is
+    one published snapshot a load, so a load that fails leaves it as it was.
+    """
+    known = warehouse.current_snapshot(registry)
+    start = 0
+    if known is not None:
+        members = members.join(known.select(*natural), natural, "left_anti")
+        start = known.agg(F.max(key)).first()[0] or 0
+    added = assign_surrogate_keys(members, key, order_by, start).select(key, *natural)
+    warehouse.publish_snapshot(added if known is None else known.unionByName(added), registry)
+    return warehouse.current_snapshot(registry)

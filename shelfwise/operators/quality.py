@@ -26,6 +26,16 @@ METRIC_COLUMNS = [
 ]
 
 
+LOG_COLUMNS = [
+    "metric_date", "metric_category", "metric_name", "metric_value", "threshold_value", "status", "source_system",
+    "table_name", "column_name", "check_description", "records_tested", "invalid_records",
+]
+#: Characters that the metric log holds of each text.
+LONGEST_TEXT = {
+    "metric_category": 50, "source_system": 50, "metric_name": 100, "table_name": 128, "column_name": 128, "check_description": 255,
+}
+
+
 @dataclass
 class Rule:
     """One quality check: aggregate expressions for tested and valid record counts.

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwise.functions.dates import date_key
 from shelfwise.operators import changes
 from shelfwise.plans import params
 from shelfwise.sources.tables import Sources
@@ -22,6 +24,40 @@ def capture_batches(
         warehouse.replace_partitions(feed, "sales_changes", ["batch_id"])
 
 
+def _write_batches(s: Sources, wh: Warehouse, period: Column) -> DataFrame:
+    """The change table with a batch for each ``period`` of load time, numbered yyyymmdd, in folders by month."""
+    pairs = changes.period_pairs(s.staging_sales, s.staging_products, period)
+    feed = changes.capture_changes(pairs, date_key(F.col("period")))
+    month = F.make_date(F.expr("div(batch_id, 10000)").cast("int"), (F.expr("div(batch_id, 100)") % 100).cast("int"), F.lit(1))
+    wh.replace_partitions(feed.withColumn("month", month), "sales_changes", ["month"])
+    return wh.read("sales_changes")
+
+
+def change_table_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily change batches of the sales fact as one net change per transaction and month."""
+    wh = Warehouse.fresh(spark, "change_table_compaction")
+    feed = _write_batches(Sources(spark, source_dir), wh, F.to_date("load_date"))
+    wh.replace_partitions(changes.net_changes(feed, "month"), "sales_net_changes", ["month"])
+    return wh.read("sales_net_changes").select("month", "transaction_id", "operation", *changes.VALUE_COLUMNS, "batches")
+
+
+def sales_copy_from_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A second copy of the sales fact, brought up to date from monthly change batches alone.
+
+    A copy that takes in several batches at once needs only the last row of
+    each transaction; when it was last inserted comes from the same pass.
+    """
+    wh = Warehouse.fresh(spark, "sales_copy_from_changes")
+    feed = _write_batches(Sources(spark, source_dir), wh, F.trunc("load_date", "month").cast("date"))
+    last = F.max(F.struct("batch_id", (F.col("operation") != "update_before").alias("after"), "operation", "month",
+                          *changes.VALUE_COLUMNS)).alias("last")
+    inserted = F.max(F.when(F.col("operation") == "insert", F.col("month"))).alias("inserted_month")
+    copy = feed.groupBy("transaction_id").agg(last, inserted).where("last.operation <> 'delete'").select(
+        "transaction_id", *[f"last.{c}" for c in changes.VALUE_COLUMNS], "inserted_month", F.col("last.month").alias("changed_month"))
+    wh.publish_snapshot(copy, "sales_copy")
+    return wh.current_snapshot("sales_copy")
+
+
 def sales_change_capture(
     spark: SparkSession, source_dir: str, cutoffs: list[datetime] = params.CHANGE_CUTOFFS[:2]
 ) -> DataFrame:

@@ -62,6 +62,24 @@ def product_dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame
     return _published(spark, "dim_product", snapshot).select(*PRODUCT_COLUMNS)
 
 
+def late_product_feed_merge(spark: SparkSession, source_dir: str, late: date = params.LATE_FEED_DATE) -> DataFrame:
+    """Work in the product feed of one day after all others; the versions, as mended, of every product it changes."""
+    feeds = cleanse_categories(Sources(spark, source_dir).staging_products)
+    is_late = F.to_date("load_date") == D.date_literal(late)
+    wh = Warehouse.fresh(spark, "late_product_feed_merge")
+    wh.append(feeds.where(~is_late), "product_feeds")
+    wh.publish_snapshot(product_versions(wh.read("product_feeds")), "dim_product")
+    before = wh.current_snapshot("dim_product")
+
+    arrived = feeds.where(is_late)
+    wh.append(arrived, "product_feeds")
+    wh.publish_snapshot(
+        dims.refreshed_members(before, wh.read("product_feeds"), arrived, dims.PRODUCT_KEY, dims.PRODUCT_TRACKED), "dim_product")
+    touched = arrived.select("product_id").distinct()
+    after = wh.current_snapshot("dim_product").join(touched, "product_id", "left_semi").select(*PRODUCT_COLUMNS)
+    return dims.changed_members(before.join(touched, "product_id", "left_semi"), after, "product_id")
+
+
 def supplier_dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every quarterly supplier feed applied in order as Type 2 history."""
     snapshot = supplier_versions(Sources(spark, source_dir).staging_suppliers)

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.functions import dates as D
 from shelfwise.operators import audit, cleansing, facts
 from shelfwise.operators.joins import bounded_broadcast
-from shelfwise.operators.keys import assign_surrogate_keys
+from shelfwise.operators.keys import assign_surrogate_keys, number_unseen
 from shelfwise.plans import params
+from shelfwise.plans.dimensions import product_versions, supplier_versions
 from shelfwise.sources import staging
+from shelfwise.sources.runs import Runs
 from shelfwise.sources.tables import Sources, table_path
 from shelfwise.sources.warehouse import Warehouse
 
@@ -147,6 +149,62 @@ def incremental_load_replay(
     return written.select(*facts.FACT_COLUMNS, F.col("loaded_as_of").cast("timestamp_ntz"))
 
 
+def sales_load_with_failed_runs(
+    spark: SparkSession, source_dir: str, job_name: str = params.SALES_JOB
+) -> DataFrame:
+    """Replay every run of the sales load, failed ones too, and report what each wrote and what readers then saw.
+
+    A run writes each known-product transaction staged by its ``as_of`` that
+    readers can't see yet, and readers see it once a run succeeds.  Which runs
+    write a transaction depends only on the first ``as_of`` that takes it in,
+    so that is worked out for each such moment, not for each sale.  All rows
+    go to one fact, under the run that wrote them; readers follow the list of
+    finished runs.
+    """
+    s = Sources(spark, source_dir)
+    log = s.etl_audit.where(F.col("job_name") == job_name).select("audit_id", "start_time", "as_of", "status").orderBy(
+        "start_time", "audit_id").collect()  # one row a run, bounded by the calendar
+    moments = sorted({run.as_of for run in log})
+    writes = []
+    for moment in moments:
+        for run in log:
+            if run.as_of >= moment:
+                writes.append((moment, str(run.audit_id), run.as_of))
+                if run.status == "Success":
+                    break
+    # The first moment takes in everything before it; later ones are looked up by day.
+    spans = [(until, after, day) for after, until in zip([None, *moments], moments)
+             for day in (_days(after, until) if after else [None])]
+    wh = Warehouse.fresh(spark, "sales_load_with_failed_runs")
+    first = facts.earliest_copy(facts.known_products(s.staging_sales, s.staging_products))
+    later = F.col("load_date") > D.ts_literal(moments[0] if moments else datetime.max)
+    windows = spark.createDataFrame(spans, "taken_in timestamp_ntz, after timestamp_ntz, day date")
+    taken = first.withColumn("load_day", F.when(later, F.to_date("load_date"))).join(
+        F.broadcast(windows), F.col("load_day").eqNullSafe(F.col("day")))
+    taken = taken.where((F.col("load_date") <= F.col("taken_in")) & (F.col("after").isNull() | (F.col("load_date") > F.col("after"))))
+    runs = spark.createDataFrame(writes, "taken_in timestamp_ntz, run string, run_as_of timestamp_ntz")
+    fact = facts.conform_sales(taken.join(F.broadcast(runs), "taken_in"), keep=["run", "run_as_of"])
+    wh.append(fact.withColumn("load_month", F.trunc("run_as_of", "month").cast("date")).drop("run_as_of"),
+              "fact_sales", partition_by=["load_month"])
+    seen = Runs(wh)
+    done = [(str(run.audit_id), run.as_of) for run in log if run.status == "Success"]
+    seen.finish(spark.createDataFrame(done, "run string, as_of timestamp_ntz"))
+
+    written = dict(wh.read("fact_sales").groupBy("run").count().collect())
+    shown = dict(seen.read("fact_sales").groupBy("run").count().collect())
+    report, visible = [], 0
+    for run in log:
+        visible += shown.get(str(run.audit_id), 0)
+        report.append((run.audit_id, run.as_of, run.status, written.get(str(run.audit_id), 0), visible))
+    wh.append(spark.createDataFrame(
+        report, "audit_id long, as_of timestamp_ntz, status string, written_rows long, visible_rows long"), "etl_audit")
+    return wh.read("etl_audit")
+
+
+def _days(after: datetime, until: datetime) -> list[date]:
+    return [after.date() + timedelta(days=k) for k in range((until.date() - after.date()).days + 1)]
+
+
 def inventory_load(
     spark: SparkSession, source_dir: str, run_date: date = params.INVENTORY_RUN_DATE
 ) -> DataFrame:
@@ -169,6 +227,53 @@ def assign_sales_keys(spark: SparkSession, source_dir: str, start: int = params.
     return keyed.select("sales_key", *facts.FACT_COLUMNS)
 
 
+def star_schema_load(spark: SparkSession, source_dir: str, until: list[date | None] = params.KEYED_UNTIL) -> DataFrame:
+    """The sales fact with lasting keys, each sale linked to the product and supplier versions of its date.
+
+    Each load takes in what was staged before one of the dates ``until``, or
+    with None all there is, and numbers only sales and versions that have no key yet.  Sales get their keys
+    by the month that first brought both a copy of the sale and a record of
+    that copy's product.
+    """
+    s = Sources(spark, source_dir)
+    wh = Warehouse.fresh(spark, "star_schema_load")
+    first_seen = s.staging_products.where("product_id IS NOT NULL").groupBy("product_id").agg(F.min("load_date").alias("first_load"))
+    copies = s.staging_sales.where("transaction_id IS NOT NULL").join(first_seen, "product_id")
+    entered = F.trunc(F.min(F.greatest("load_date", "first_load")), "month").cast("date").alias("entered")
+    order = ["load_date", "price", "quantity", "sale_date", "product_id", "store_id"]
+    sales = copies.groupBy("transaction_id").agg(entered, F.max(F.struct(*order)).alias("sale"))
+    wh.append(sales.select("transaction_id", "entered", "sale.*"), "latest_sales")
+    sales = wh.read("latest_sales")
+
+    versions = {"product": product_versions(s.staging_products), "supplier": supplier_versions(s.staging_suppliers)}
+    for end in until:
+        def staged(column: str) -> Column:
+            return F.lit(True) if end is None else F.col(column) < D.date_literal(end)
+
+        keys = number_unseen(wh, "sales_keys", sales.where(staged("entered")).select("transaction_id", "entered"), "sales_key",
+                             ["transaction_id"], ["entered", "transaction_id"])
+        for name, rows in versions.items():
+            number_unseen(wh, f"{name}_keys", rows.where(staged("effective_date")), f"{name}_key",
+                          [f"{name}_id", "effective_date"], ["effective_date", f"{name}_id"])
+
+    # Sales of a product on one day share their versions, so these are looked up
+    # for each product and day, however many sales there are.
+    links = sales.select("product_id", F.to_date("sale_date").alias("day")).distinct()
+    for name, version in versions.items():
+        member = f"{name}_id"
+        version = version.join(wh.current_snapshot(f"{name}_keys"), [member, "effective_date"]).select(
+            F.col(member).alias("member"), f"{name}_key", "effective_date", "expiration_date",
+            *(["supplier_id"] if name == "product" else []))
+        valid = (F.col("effective_date") <= F.col("day")) & (F.col("expiration_date").isNull() | (F.col("day") < F.col("expiration_date")))
+        links = links.join(version, (F.col(member) == F.col("member")) & valid, "left").drop("member", "effective_date", "expiration_date")
+    links = links.select("product_id", "day", "product_key", "supplier_key")
+    fact = sales.withColumn("day", F.to_date("sale_date")).join(keys.select("sales_key", "transaction_id"), "transaction_id").join(links, ["product_id", "day"], "left")
+    wh.append(fact.select(
+        "sales_key", "transaction_id", D.date_key(F.col("day")).alias("date_key"), "product_key", "supplier_key", "store_id",
+        "quantity", (F.col("price") * F.col("quantity")).cast("decimal(20,2)").alias("total_amount")), "fact_sales")
+    return wh.read("fact_sales")
+
+
 def stage_sales_rows(
     spark: SparkSession,
     source_dir: str,

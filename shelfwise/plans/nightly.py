@@ -57,19 +57,6 @@ def previous_run(wh: Warehouse, as_of: datetime) -> datetime | None:
     return Runs(wh).finished().where(F.col("as_of") < D.ts_literal(as_of)).agg(F.max("as_of")).first()[0]
 
 
-def _refresh_members(
-    current: DataFrame | None, history: DataFrame, touched: DataFrame, key: str, tracked: list[str]
-) -> DataFrame:
-    """Next snapshot: touched members replayed from their whole feed history, others kept."""
-    keys = touched.select(key).distinct()
-    replayed = dims.replay_feeds(history.join(keys, on=key, how="left_semi"), key, tracked)
-    columns = dims.dimension_columns(key, tracked)
-    if current is None:
-        return replayed.select(*columns)
-    kept = current.join(keys, on=key, how="left_anti")
-    return kept.select(*columns).unionByName(replayed.select(*columns))
-
-
 def _steps(
     spark: SparkSession, s: Sources, wh: Warehouse, as_of: datetime, previous: datetime | None
 ) -> list[tuple[str, Callable[[], int]]]:
@@ -119,14 +106,14 @@ def _steps(
         touched = wh.read("clean_products").where(this_run)
         current = wh.current_snapshot("dim_product", schemas.DIM_PRODUCT, visible)
         wh.publish_snapshot(
-            _refresh_members(current, products, touched, dims.PRODUCT_KEY, dims.PRODUCT_TRACKED), "dim_product",
+            dims.refreshed_members(current, products, touched, dims.PRODUCT_KEY, dims.PRODUCT_TRACKED), "dim_product",
             note=key,
         )
         suppliers = runs.read("staged_suppliers").drop("run")
         touched = wh.read("staged_suppliers").where(this_run)
         current = wh.current_snapshot("dim_supplier", schemas.DIM_SUPPLIER, visible)
         wh.publish_snapshot(
-            _refresh_members(current, suppliers, touched, dims.SUPPLIER_KEY, dims.SUPPLIER_TRACKED), "dim_supplier",
+            dims.refreshed_members(current, suppliers, touched, dims.SUPPLIER_KEY, dims.SUPPLIER_TRACKED), "dim_supplier",
             note=key,
         )
         existing = wh.current_snapshot("dim_date", schemas.DIM_DATE, visible)

@@ -26,3 +26,5 @@ REFRESH_WINDOW = (datetime(2025, 6, 14, 5, 0, 0), datetime(2025, 6, 15, 5, 0, 0)
 CHANGE_CUTOFFS = [datetime(2025, 6, 1), datetime(2025, 7, 1), datetime(2025, 8, 1)]
 SAMPLE_RATE = 0.01
 FREQUENT_SHARE = 0.01
+LATE_FEED_DATE = date(2024, 9, 1)
+KEYED_UNTIL = [date(2025, 6, 1), None]

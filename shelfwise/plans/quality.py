@@ -18,6 +18,7 @@ from shelfwise.operators import quality as Q
 from shelfwise.operators.cleansing import cleanse_categories
 from shelfwise.operators.dimensions import PRODUCT_TRACKED, replay_feeds
 from shelfwise.plans import params
+from shelfwise.sources.runs import Runs
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 
@@ -97,6 +98,31 @@ def quality_metrics_load(
     return wh.read("quality_metrics")
 
 
+def supplied_metrics_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Add measurements that other systems deliver to the metric log; those that it cannot hold go to quarantine.
+
+    The log lies in folders by month, sorted by category, status and date.  A
+    load rewrites only the months it has measurements of, and one that is
+    already there is not added again.
+    """
+    wh = warehouse or Warehouse.fresh(spark, "supplied_metrics_load")
+    delivered = Q.with_status(Sources(spark, source_dir).quality_metrics).drop("metric_id")
+    fits = F.col("metric_value").isNotNull()
+    for column, most in Q.LONGEST_TEXT.items():
+        fits = fits & F.coalesce(F.char_length(column) <= most, F.lit(True))
+    key = F.date_format(F.max("metric_date"), "yyyyMMdd'T'HHmmss")
+    load = Runs(wh, f"{delivered.agg(key).first()[0]}-{len(Runs(wh).names()):06}")
+    load.add(delivered.where(~fits).distinct(), "rejected_metrics")
+
+    accepted = delivered.where(fits).select(*Q.LOG_COLUMNS).withColumn("month", F.trunc("metric_date", "month").cast("date"))
+    months = accepted.select("month").distinct()
+    if wh.exists("metric_log/parts"):
+        accepted = accepted.unionByName(load.latest("metric_log", months).select(*accepted.columns))
+    load.rewrite(accepted.distinct(), "metric_log", "month", months, sort_by=["metric_category", "status", "metric_date"])
+    load.finish(spark.createDataFrame([(load.current, None)], "run string, as_of timestamp_ntz"))
+    return Runs(wh).latest("metric_log").select(*Q.LOG_COLUMNS)
+
+
 def metric_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pass or fail status of every recorded measurement."""
     metrics = Sources(spark, source_dir).quality_metrics

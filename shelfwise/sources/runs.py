@@ -59,11 +59,17 @@ class Runs:
         return self.wh.read(table).where(F.col("run").cast("string").isin(self.names()))
 
     # ------------------------------------------------ tables that runs rewrite
-    def rewrite(self, df: DataFrame, table: str, part: str, parts: DataFrame) -> None:
-        """Let ``df`` take the place of all rows of the ``parts``, a table of values of the column ``part``."""
+    def rewrite(self, df: DataFrame, table: str, part: str, parts: DataFrame, sort_by: list[str] | None = None) -> None:
+        """Let ``df`` take the place of all rows of the ``parts``, a table of values of the column ``part``.
+
+        Filters on the columns ``sort_by`` can skip much of each part's files.
+        """
         rows, listed = f"{table}/rows", f"{table}/parts"
         self.wh.written[rows] = df.withColumn("run", F.lit("")).schema
-        self.wh.clustered(df, [part]).write.mode("overwrite").partitionBy(part).parquet(
+        rows_out = self.wh.clustered(df, [part])
+        if sort_by:
+            rows_out = rows_out.sortWithinPartitions(part, *sort_by)
+        rows_out.write.mode("overwrite").partitionBy(part).parquet(
             f"{self.wh.path(rows)}/run={self.current}")
         self.wh.replace_partition(parts.select(part).distinct(), listed, "run", self.current)
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from helpers import data_dir, rows_of
 from shelfwise import schemas
 from shelfwise.operators import audit, changes as change_ops, dimensions as dims, facts
-from shelfwise.plans import changes, checks, dimensions, loads, nightly, reports
+from shelfwise.operators.keys import number_unseen
+from shelfwise.plans import changes, checks, dimensions, loads, nightly, quality, reports
 from shelfwise.sources.runs import Runs, run_key
 from shelfwise.sources.warehouse import Warehouse
 
@@ -236,3 +237,28 @@ def test_trend_refresh_from_a_date_keeps_the_table(spark):
     full = rows_of(reports.sales_trend_load(spark, data_dir(SMALL), warehouse=wh))
     refreshed = reports.sales_trend_load(spark, data_dir(SMALL), warehouse=wh, changed_since=date(2025, 6, 14))
     assert rows_of(refreshed) == full
+
+
+@pytest.mark.parametrize("late", [date(2024, 9, 1), date(2024, 1, 1)])
+def test_late_feed_mends_history_as_if_on_time(spark, late):
+    staged = spark.read.schema(schemas.STAGING_PRODUCTS).parquet(f"{data_dir('odd')}/staging_products.parquet")
+    full = rows_of(dimensions.product_versions(staged))
+    without = set(rows_of(dimensions.product_versions(staged.where(F.to_date("load_date") != F.lit(late)))))
+    changed = {r[0] for r in set(full) ^ without}
+    got = rows_of(dimensions.late_product_feed_merge(spark, data_dir("odd"), late=late))
+    assert got == [r for r in full if r[0] in changed] != []
+
+
+def test_metrics_supplied_twice_are_logged_once(spark):
+    wh = Warehouse.fresh(spark, "test_metric_log")
+    once = rows_of(quality.supplied_metrics_load(spark, data_dir("odd"), warehouse=wh))
+    assert rows_of(quality.supplied_metrics_load(spark, data_dir("odd"), warehouse=wh)) == once
+
+
+def test_keys_last_across_loads(spark):
+    wh = Warehouse.fresh(spark, "test_keys")
+    keys = number_unseen(wh, "keys", spark.createDataFrame([(3,), (1,)], "id long"), "key", ["id"], ["id"])
+    assert rows_of(keys) == [(1, 1), (2, 3)]
+    for _ in range(2):
+        keys = number_unseen(wh, "keys", spark.createDataFrame([(2,), (3,), (0,)], "id long"), "key", ["id"], ["id"])
+        assert rows_of(keys) == [(1, 1), (2, 3), (3, 0), (4, 2)]
