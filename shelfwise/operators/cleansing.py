@@ -37,6 +37,23 @@ def standardize_by_pattern(
     return df.withColumn(column, T.pattern_category(F.col(column), rules))
 
 
+def standardize_by_rules(df: DataFrame, rules: DataFrame, column: str = "category") -> DataFrame:
+    """Standard names from a table of ``rules``, however many: ``spelling``, ``is_suffix``, ``standard``.
+
+    A whole spelling (compared lower-cased, without trailing spaces) wins over a
+    suffix, and a longer suffix over a shorter one.  Values without a rule stay.
+    Rules meet each distinct value once, by equality with one of its endings.
+    """
+    values = df.select(F.col(column).alias("value")).where("value IS NOT NULL").distinct()
+    name = F.lower(F.rtrim("value"))
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length(name), F.lit(1)))
+    endings = values.select("value", F.posexplode(F.transform(starts, lambda i: F.substr(name, i))).alias("skipped", "spelling"))
+    fits = endings.join(rules.where("spelling IS NOT NULL"), "spelling").where(F.col("is_suffix") | (F.col("skipped") == 0))
+    best = fits.groupBy("value").agg(
+        F.min(F.struct("is_suffix", "skipped", "standard"))["standard"].alias("standard"))
+    return df.join(best, F.col(column) == F.col("value"), "left").withColumn(column, F.coalesce("standard", column)).select(df.columns)
+
+
 def cleanse_categories(df: DataFrame, column: str = "category") -> DataFrame:
     """Synonyms, then suffix patterns on the result: the cleansing before versioning."""
     return df.withColumn(column, T.cleansed_category(F.col(column)))

@@ -275,6 +275,14 @@ def valid_on(versions: DataFrame, day: date | str | Column) -> DataFrame:
     )
 
 
+def with_valid_version(days: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """``days`` (``key``, ``day``) with the other columns of the version valid then; NULL where there is none."""
+    version = versions.withColumnRenamed(key, "_member")
+    valid = (F.col("effective_date") <= F.col("day")) & (F.col("expiration_date").isNull() | (F.col("day") < F.col("expiration_date")))
+    joined = days.join(version, (F.col(key) == F.col("_member")) & valid, "left")
+    return joined.drop("_member", "effective_date", "expiration_date")
+
+
 # ---------------------------------------------------------- date dimension
 def build_date_dim(dates: list[Column | str], sources: list[DataFrame], existing: DataFrame | None = None) -> DataFrame:
     """One row per distinct calendar date found in the sources (NULLs dropped).

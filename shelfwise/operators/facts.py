@@ -15,6 +15,8 @@ from shelfwise.operators.joins import bounded_broadcast, key_set
 WINDOW_ID_LIMIT = 5_000_000
 
 FACT_COLUMNS = ["transaction_id", "product_id", "store_id", "sale_date", "total_amount", "quantity"]
+# Order of a transaction's copies in full; the last one counts.
+LATEST = ["load_date", "price", "quantity", "sale_date", "product_id", "store_id", "customer_id"]
 STAGED_SALE_COLUMNS = [
     "transaction_id", "product_id", "sale_date", "quantity", "price", "store_id", "customer_id", "load_date",
 ]

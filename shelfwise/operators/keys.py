@@ -36,6 +36,21 @@ def assign_surrogate_keys(df: DataFrame, key: str, order_by: list, start: int =
     return keyed.select(key, *df.columns)
 
 
+def running_totals(df: DataFrame, totals: dict[str, str], order_by: list) -> DataFrame:
+    """Add for each ``new name: column`` the sum of the column over all rows before this one in ``order_by`` order.
+
+    Works like :func:`assign_surrogate_keys`: sums within a partition, plus those of earlier partitions.
+    """
+    ordered = df.orderBy(*order_by).withColumn("_mid", F.monotonically_increasing_id()).withColumn(
+        "_part", F.shiftright("_mid", _LOW_BITS)).checkpoint(eager=True)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    here = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy("_part").agg(*[F.sum(c).alias(f"_{name}") for name, c in totals.items()])
+    offsets = parts.select("_part", *[F.coalesce(F.sum(f"_{name}").over(earlier), F.lit(0)).alias(f"_{name}") for name in totals])
+    return ordered.join(F.broadcast(offsets), "_part").select(
+        *df.columns, *[(F.col(f"_{name}") + F.coalesce(F.sum(c).over(here), F.lit(0))).alias(name) for name, c in totals.items()])
+
+
 def number_unseen(warehouse: Warehouse, registry: str, members: DataFrame, key: str, natural: list[str], order_by: list) -> DataFrame:
     """The stored registry of surrogate keys after numbering those ``members`` that it lacks, in ``order_by`` order.
 

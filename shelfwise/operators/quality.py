@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import dates as D
@@ -259,3 +259,17 @@ def quality_dashboard(metrics: DataFrame, as_of: datetime, days: int = 7) -> Dat
     )
     failed_first = F.when(F.col("status") == "Failed", 0).otherwise(1)
     return shown.orderBy(F.col("metric_category").asc(), failed_first, F.col("metric_date").desc())
+
+
+def incidents(metrics: DataFrame, lower_is_better: list[str]) -> DataFrame:
+    """Unbroken stretches of failed measurements of each metric, and when it recovered."""
+    value, threshold = F.col("metric_value"), F.col("threshold_value")
+    wrong = F.when(F.col("metric_name").isin(lower_is_better), value > threshold).otherwise(value < threshold)
+    failed = threshold.isNotNull() & F.coalesce(wrong, F.lit(True))
+    measured = metrics.groupBy("metric_name", "metric_date").agg(F.bool_or(failed).alias("failed"))
+    in_order = Window.partitionBy("metric_name").orderBy("metric_date")  # one row a measurement: bounded by the calendar
+    stretches = measured.select("*", F.count_if(~F.col("failed")).over(in_order).alias("stretch"),
+                                F.lead("metric_date").over(in_order).alias("next")).where("failed")
+    return stretches.groupBy("metric_name", "stretch").agg(
+        F.min("metric_date").alias("first_failed"), F.max("metric_date").alias("last_failed"),
+        F.count(F.lit(1)).alias("failed_measurements"), F.max_by("next", "metric_date").alias("recovered_at")).drop("stretch")

@@ -171,6 +171,13 @@ def first_day_on_or_after(as_of: datetime, days_back: int) -> date:
     return first
 
 
+def daily_product_summary(sales: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """Sales and units per day and product, over all stores."""
+    daily = _sales_with_amount(sales).groupBy(F.col("day").alias("date"), "product_id").agg(
+        F.sum("amount").cast(TOTAL).alias("total_sales"), F.sum("quantity").cast("bigint").alias("total_quantity"))
+    return _known_only(daily, products)
+
+
 def daily_sales_summary(fact: DataFrame, since: date | None = None, products: DataFrame | None = None) -> DataFrame:
     """Sales and units per day, product and store, with average unit price and day name.
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.functions import dates as D
-from shelfwise.operators import audit, cleansing, facts
+from shelfwise.functions.text import mask_email
+from shelfwise.operators import audit, cleansing, dimensions as dims, facts
 from shelfwise.operators.joins import bounded_broadcast
 from shelfwise.operators.keys import assign_surrogate_keys, number_unseen
 from shelfwise.plans import params
@@ -205,6 +206,46 @@ def _days(after: datetime, until: datetime) -> list[date]:
     return [after.date() + timedelta(days=k) for k in range((until.date() - after.date()).days + 1)]
 
 
+def quarantined_sales_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales that came before any record of their product: held back that day, loaded on the day the record came."""
+    s = Sources(spark, source_dir)
+    known_on = s.staging_products.where("product_id IS NOT NULL").groupBy("product_id").agg(
+        F.min(F.to_date("load_date")).alias("known_on"))
+    loaded_on = F.to_date("load_date")
+    sales = s.staging_sales.join(known_on, "product_id", "left")
+    held = sales.where(F.coalesce(F.col("known_on") > loaded_on, F.lit(True))).select(
+        *s.staging_sales.columns, loaded_on.alias("quarantined_on"), F.col("known_on").alias("released_on"))
+    wh = Warehouse.fresh(spark, "quarantined_sales_release")
+    wh.replace_partitions(held.withColumn("month", F.trunc("quarantined_on", "month")), "quarantine_sales", ["month"])
+    entered = F.trunc(F.greatest("known_on", loaded_on), "month").alias("month")
+    fact = facts.conform_sales(sales.where("known_on IS NOT NULL").select("*", entered), keep=["month"])
+    wh.replace_partitions(fact, "fact_sales", ["month"])
+    return wh.read("quarantine_sales").drop("month")
+
+
+def sales_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The analysts' sales table: each transaction once, with the details that applied on its date.
+
+    Laid out so that filters on date, product or store skip files.
+    """
+    s = Sources(spark, source_dir)
+    sales = facts.known_products(facts.latest_copy(s.staging_sales, order=facts.LATEST), s.staging_products)
+    sales = sales.withColumn("day", F.to_date("sale_date"))
+    products = product_versions(s.staging_products).drop("version", "is_current")
+    suppliers = supplier_versions(s.staging_suppliers).select("supplier_id", "supplier_name", "effective_date", "expiration_date")
+    days = dims.with_valid_version(sales.select("product_id", "day").distinct(), products, "product_id")
+    days = dims.with_valid_version(days, suppliers, "supplier_id").join(s.category_master, "category", "left")
+    customers = s.dim_customer.select("customer_id", mask_email(F.col("email")).alias("masked_email"))
+    mart = sales.join(days, ["product_id", "day"], "left").join(s.dim_store, "store_id", "left").join(customers, "customer_id", "left")
+    wh = Warehouse.fresh(spark, "sales_mart_build")
+    wh.write_interleaved(mart.select(
+        "transaction_id", F.col("day").alias("sale_date"), "product_id", "product_name", "category", "department", "supplier_id",
+        "supplier_name", "store_id", "store_name", "location", "customer_id", "masked_email", "quantity",
+        (F.col("price") * F.col("quantity")).cast("decimal(20,2)").alias("total_amount"),
+    ), "sales_mart", ["sale_date", "product_id", "store_id"])
+    return wh.read("sales_mart")
+
+
 def inventory_load(
     spark: SparkSession, source_dir: str, run_date: date = params.INVENTORY_RUN_DATE
 ) -> DataFrame:
@@ -260,12 +301,9 @@ def star_schema_load(spark: SparkSession, source_dir: str, until: list[date | No
     # for each product and day, however many sales there are.
     links = sales.select("product_id", F.to_date("sale_date").alias("day")).distinct()
     for name, version in versions.items():
-        member = f"{name}_id"
-        version = version.join(wh.current_snapshot(f"{name}_keys"), [member, "effective_date"]).select(
-            F.col(member).alias("member"), f"{name}_key", "effective_date", "expiration_date",
-            *(["supplier_id"] if name == "product" else []))
-        valid = (F.col("effective_date") <= F.col("day")) & (F.col("expiration_date").isNull() | (F.col("day") < F.col("expiration_date")))
-        links = links.join(version, (F.col(member) == F.col("member")) & valid, "left").drop("member", "effective_date", "expiration_date")
+        keyed = version.join(wh.current_snapshot(f"{name}_keys"), [f"{name}_id", "effective_date"])
+        columns = [f"{name}_id", f"{name}_key", "effective_date", "expiration_date", *(["supplier_id"] if name == "product" else [])]
+        links = dims.with_valid_version(links, keyed.select(*columns), f"{name}_id")
     links = links.select("product_id", "day", "product_key", "supplier_key")
     fact = sales.withColumn("day", F.to_date("sale_date")).join(keys.select("sales_key", "transaction_id"), "transaction_id").join(links, ["product_id", "day"], "left")
     wh.append(fact.select(

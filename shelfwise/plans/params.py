@@ -28,3 +28,5 @@ SAMPLE_RATE = 0.01
 FREQUENT_SHARE = 0.01
 LATE_FEED_DATE = date(2024, 9, 1)
 KEYED_UNTIL = [date(2025, 6, 1), None]
+LOWER_IS_BETTER = ("customer_email_repeats",)
+CLASS_LIMITS = (80, 95)

@@ -132,3 +132,10 @@ def metric_status(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_dashboard(spark: SparkSession, source_dir: str, as_of: datetime = params.RUN_AS_OF) -> DataFrame:
     """Last seven days of measurements with status and error %, failures first per category."""
     return Q.quality_dashboard(Sources(spark, source_dir).quality_metrics, as_of)
+
+
+def quality_incidents(
+    spark: SparkSession, source_dir: str, lower_is_better: tuple[str, ...] = params.LOWER_IS_BETTER
+) -> DataFrame:
+    """When each quality metric began to fail, for how long, and when it recovered."""
+    return Q.incidents(Sources(spark, source_dir).quality_metrics, list(lower_is_better))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from shelfwise.functions import dates as D
 from shelfwise.functions.text import mask_email
 from shelfwise.operators import facts, reports, stock
+from shelfwise.operators.keys import running_totals
 from shelfwise.plans import params
-from shelfwise.plans.dimensions import product_versions
+from shelfwise.plans.dimensions import product_versions, supplier_versions
+from shelfwise.sources.runs import Runs, run_key
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 
@@ -64,15 +66,23 @@ def sales_trend_load(
 
     Written partitioned by month of the date.  With ``changed_since`` (the
     earliest sale date whose sales changed, see ``trend_rows_to_refresh``)
-    only the months from that date on are recomputed and replaced -- rows
-    before it cannot change, since a day's averages and growth only look
-    back -- and earlier months stay as they are.
+    only the months from that date on are recomputed and replaced, from their
+    own sales and the last selling days before them in the table -- rows before
+    it cannot change, since a day's averages and growth only look back.
     """
     s = Sources(spark, source_dir)
-    trend = reports.sales_trend(_all_lines(s), s.staging_products)
-    if changed_since is not None:
-        trend = trend.where(F.col("date") >= D.date_literal(date(changed_since.year, changed_since.month, 1)))
     wh = warehouse or Warehouse.fresh(spark, "sales_trend_load")
+    if changed_since is None:
+        trend = reports.sales_trend(_all_lines(s), s.staging_products)
+    else:
+        since = changed_since.replace(day=1)
+        before = wh.read("fact_sales_trend").where(F.col("month") < D.date_literal(since)).select("product_id", "date", "daily_sales")
+        none = before.where("false").groupBy("product_id").agg(F.collect_list(F.struct("date", "daily_sales")).alias("days"))
+        last_month = (since - timedelta(days=1)).replace(day=1)
+        carried = reports.carried_days(before, none, [last_month]).drop("month")
+        recent = s.staging_sales.where(F.col("sale_date") >= D.ts_literal(datetime(since.year, since.month, 1)))
+        daily = reports.daily_product_sales(facts.conform_sales(recent), s.staging_products)
+        trend = reports.continued_trend(daily, carried, since)
     wh.replace_partitions(trend.withColumn("month", F.trunc("date", "month")), "fact_sales_trend", ["month"])
     return wh.read("fact_sales_trend").drop("month")
 
@@ -205,3 +215,75 @@ def supplier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return reports.supplier_scorecard(s.staging_sales, product_versions(s.staging_products), s.product_catalog,
                                       s.staging_products)
+
+
+def supplier_purchase_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What to reorder from each supplier: products short of stock, units missing and whom to contact."""
+    s = Sources(spark, source_dir)
+    current = F.col("is_current")
+    return stock.purchase_list(
+        stock.below_reorder(_latest_known_counts(s), s.product_catalog), s.product_catalog,
+        product_versions(s.staging_products).where(current), supplier_versions(s.staging_suppliers).where(current))
+
+
+def stock_transfer_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transfers between stores that cover shortages of a product from other stores' surplus."""
+    s = Sources(spark, source_dir)
+    return stock.transfer_plan(_latest_known_counts(s), s.product_catalog)
+
+
+def stock_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product and month: units sold over the mean of the latest stock counts across stores."""
+    s = Sources(spark, source_dir)
+    turned = stock.turnover(s.staging_sales, s.staging_inventory)
+    return turned.join(s.staging_products.select("product_id").distinct(), "product_id", "left_semi")
+
+
+def stock_count_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stock count against the previous one less the units sold since: missing stock and goods received."""
+    s = Sources(spark, source_dir)
+    sales = facts.latest_copy(s.staging_sales, order=facts.LATEST)
+    return stock.count_variance(facts.known_products(s.staging_inventory, s.staging_products), sales)
+
+
+def abc_product_classes(
+    spark: SparkSession, source_dir: str, limits: tuple[int, int] = params.CLASS_LIMITS
+) -> DataFrame:
+    """Products ranked and classed by revenue: A up to the first limit (percent of all revenue), B up to the second, C."""
+    s = Sources(spark, source_dir)
+    sales = facts.latest_copy(s.staging_sales, order=facts.LATEST)
+    revenue = sales.groupBy("product_id").agg(F.sum((F.col("price") * F.col("quantity")).cast("decimal(20,2)")).alias("revenue"))
+    products = s.staging_products.select("product_id").where("product_id IS NOT NULL").distinct().join(revenue, "product_id", "left")
+    products = products.select("product_id", F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"), F.lit(1).alias("one"))
+    products = products.withColumn("earned", F.greatest("revenue", F.lit(0)).cast("decimal(20,2)"))
+    ranked = running_totals(products, {"ahead": "one", "earned_ahead": "earned"}, [F.desc("revenue"), "product_id"])
+    total = ranked.agg(F.coalesce(F.sum("earned"), F.lit(0))).first()[0]
+    share = F.col("earned_ahead") * 100
+    of_total = [F.lit(total).cast("decimal(30,2)") * limit for limit in limits]
+    group = F.when(F.col("revenue") <= 0, "C").when(share < of_total[0], "A").when(share < of_total[1], "B").otherwise("C")
+    return ranked.select("product_id", "revenue", (F.col("ahead") + 1).cast("bigint").alias("revenue_rank"), group.alias("class"))
+
+
+def daily_summary_catch_up(
+    spark: SparkSession, source_dir: str, window: tuple[datetime, datetime] = params.REFRESH_WINDOW,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Rebuild the day and product summary for every date that sales loaded in the window touch.
+
+    A correction touches the date it moves a sale to and the one it moves it
+    from.  Each date is replaced whole, also one that no sale is left on.
+    """
+    s = Sources(spark, source_dir)
+    copies = facts.loaded_between(s.staging_sales, None, window[1])
+    loaded = facts.loaded_between(copies, window[0], window[1]).select("transaction_id").distinct()
+    touched = copies.join(loaded, "transaction_id", "left_semi").select(F.to_date("sale_date").alias("date")).distinct()
+    dates = spark.createDataFrame(touched.collect(), "date date")  # bounded by the calendar
+    # Only sales with a copy on these dates can count there; all copies of each decide which one does.
+    there = copies.join(F.broadcast(dates), F.to_date("sale_date") == F.col("date"), "left_semi").select("transaction_id").distinct()
+    sales = facts.latest_copy(copies.join(there, "transaction_id", "left_semi"), order=facts.LATEST)
+    summary = reports.daily_product_summary(sales, s.staging_products).join(F.broadcast(dates), "date", "left_semi")
+    wh = warehouse or Warehouse.fresh(spark, "daily_summary_catch_up")
+    run = Runs(wh, run_key(window[1]))
+    run.rewrite(summary, "daily_product_summary", "date", dates)
+    run.finish(spark.createDataFrame([(run.current, window[1])], "run string, as_of timestamp_ntz"))
+    return Runs(wh).latest("daily_product_summary", dates).select("date", "product_id", "total_sales", "total_quantity")
