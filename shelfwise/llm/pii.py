@@ -67,27 +67,65 @@ KINDS = (
 )
 
 
+def passages(text: Column, pattern: str) -> Column:
+    """The text cut into passages of about as many matches as there are passages.
+
+    Each has its matches with the ``gap`` before them, where it starts (``at``)
+    and the text ``around`` it with its context.  Positions are then counted,
+    and finds gathered, within a passage, so a text of very many matches takes
+    little longer for each than one of few.
+    """
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
+
+    def length(piece: Column) -> Column:
+        return F.length(piece["gap"]) + F.coalesce(F.length(piece["hit"]), F.lit(0))
+
+    def cut(pieces: Column) -> Column:
+        many = F.ceil(F.sqrt(F.size(pieces))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(pieces), many), lambda first: F.slice(pieces, first, many))
+
+    def placed(parts: Column) -> Column:
+        none = F.array().cast("array<int>")
+        ends = F.aggregate(parts, none, lambda ends, part: F.array_append(ends, F.aggregate(
+            part, F.coalesce(F.try_element_at(ends, F.lit(-1)), F.lit(0)), lambda total, p: total + length(p))))
+        return once(ends, lambda ends: F.transform(parts, lambda part, i: around(part, F.when(i > 0, F.get(ends, i - 1)).otherwise(0), F.get(ends, i))))
+
+    def around(part: Column, start: Column, end: Column) -> Column:
+        return F.struct(part.alias("pieces"), start.alias("at"), F.substr(
+            text, F.greatest(start - CONTEXT, F.lit(0)) + 1, end - start + 2 * CONTEXT).alias("around"))
+
+    return once(pieces, lambda pieces: once(cut(pieces), placed))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def spans_of(kind: Kind, text: Column, min_score: float) -> Column:
     """The confirmed matches of one kind in order, scored up by a context word close to them."""
-    pieces = F.arrays_zip(
-        F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("hit"))
-
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
-        near = F.lower(F.concat_ws(" ", F.substr(text, F.greatest(start - CONTEXT + 1, F.lit(1)), F.least(start, F.lit(CONTEXT))),
-                                   F.substr(text, end + 1, F.lit(CONTEXT))))
-        score = F.lit(kind.score) + F.when(F.rlike(near, F.lit(rf"\b(?:{kind.context})")), 0.3).otherwise(0.0)
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), F.least(score, F.lit(1.0)).alias("score"))
-        valid = kind.valid(piece["hit"]) if kind.valid else F.lit(True)
-        confirmed = F.when(piece["hit"].isNotNull() & valid, F.filter(F.array(span), lambda s: s["score"] >= min_score))
-        return F.struct(end.alias("at"), F.when(F.size(confirmed) > 0, F.concat(state["found"], confirmed))
-                        .otherwise(state["found"]).alias("found"))
-
     none = F.array().cast(SPAN)
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    found = F.aggregate(pieces, start, add, lambda state: state["found"])
-    return F.when(F.contains(text, F.lit(kind.needs)) & F.rlike(text, F.lit(kind.pattern)), found).otherwise(none)
+
+    def found(passage: Column) -> Column:
+        skipped = F.greatest(passage["at"] - CONTEXT, F.lit(0))
+
+        def add(state: Column, piece: Column) -> Column:
+            start = state["at"] + F.length(piece["gap"])
+            end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
+            near = F.lower(F.concat_ws(
+                " ", F.substr(passage["around"], F.greatest(start - CONTEXT, F.lit(0)) - skipped + 1, F.least(start, F.lit(CONTEXT))),
+                F.substr(passage["around"], end - skipped + 1, F.lit(CONTEXT))))
+            score = F.lit(kind.score) + F.when(F.rlike(near, F.lit(rf"\b(?:{kind.context})")), 0.3).otherwise(0.0)
+            span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), F.least(score, F.lit(1.0)).alias("score"))
+            valid = kind.valid(piece["hit"]) if kind.valid else F.lit(True)
+            confirmed = F.when(piece["hit"].isNotNull() & valid, F.filter(F.array(span), lambda s: s["score"] >= min_score))
+            return F.struct(end.alias("at"), F.when(F.size(confirmed) > 0, F.concat(state["found"], confirmed))
+                            .otherwise(state["found"]).alias("found"))
+
+        return F.aggregate(passage["pieces"], F.struct(passage["at"].alias("at"), none.alias("found")), add, lambda state: state["found"])
+
+    finds = F.flatten(F.transform(passages(text, kind.pattern), found))
+    return F.when(F.contains(text, F.lit(kind.needs)) & F.rlike(text, F.lit(kind.pattern)), finds).otherwise(none)
 
 
 def find_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, min_score: float = 0.5) -> DataFrame:

@@ -26,6 +26,8 @@ from shelfwise.llm.store import written
 from shelfwise.llm.words import texts
 
 FRAME_BYTES, BUNDLE_BYTES = 1 << 20, 256 << 20
+#: Bytes of records that a task reads back.
+TASK_BYTES = 16 << 20
 #: Magic numbers of a skippable frame and of the seek table at its end.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "page_id long, path string, frame int, start int, length int"
@@ -130,7 +132,8 @@ def write_archive(pages: DataFrame, folder: str, captured: datetime | None = Non
     revisits = written(
         pages.select("page_id", "payload").join(shared, "payload").where("first IS NOT NULL AND NOT page_id <=> first")
         .select("page_id", F.col("payload").alias("known_payload"), "first").distinct(), "warc_revisits")
-    rows = pages.join(revisits, pages.page_id.eqNullSafe(revisits.page_id) & (F.col("payload") == F.col("known_payload")), "left")
+    rows = pages.join(  # one plan at every size: revisits grow with the pages
+        revisits.hint("merge"), pages.page_id.eqNullSafe(revisits.page_id) & (F.col("payload") == F.col("known_payload")), "left")
 
     def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = None
@@ -176,7 +179,9 @@ def read_archive(index: DataFrame) -> DataFrame:
                 rows.append(parsed(frame[row["start"] : row["start"] + row["length"]]))
             yield pa.RecordBatch.from_pylist(rows, schema=RECORD)
 
-    in_order = index.repartition("path", "frame").sortWithinPartitions("path", "frame", "start")
+    # Index rows are tiny, so tasks are counted out by the bytes that they will read.
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    in_order = index.repartition(tasks, "path", "frame").sortWithinPartitions("path", "frame", "start")
     return in_order.mapInArrow(
         read, "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload string")
 
