@@ -262,3 +262,20 @@ def test_keys_last_across_loads(spark):
     for _ in range(2):
         keys = number_unseen(wh, "keys", spark.createDataFrame([(2,), (3,), (0,)], "id long"), "key", ["id"], ["id"])
         assert rows_of(keys) == [(1, 1), (2, 3), (3, 0), (4, 2)]
+
+
+def test_interleaved_layout_lets_any_filter_skip_files(spark):
+    wh = Warehouse.fresh(spark, "test_interleaved")
+    rows = spark.range(20_000).select(
+        F.date_add(F.lit("2025-01-01").cast("date"), (F.rand(1) * 300).cast("int")).alias("day"),
+        F.when(F.rand(2) < 0.3, 7).otherwise((F.rand(3) * 5000).cast("int")).alias("product"),
+        F.when(F.rand(4) > 0.01, (F.rand(5) * 60).cast("long")).alias("store"))
+    wh.write_interleaved(rows, "fact", ["day", "product", "store"], files=64)
+    fact = wh.read("fact")
+    assert rows_of(fact) == rows_of(rows)
+    files = fact.groupBy(F.input_file_name()).agg(*[F.struct(F.min(c), F.max(c)).alias(c) for c in fact.columns]).collect()
+    assert len(files) > 40
+    for column, value in {"day": date(2025, 4, 1), "product": 2500, "store": 20}.items():
+        assert sum(r[column][0] <= value <= r[column][1] for r in files) < 0.6 * len(files), column
+    wh.write_interleaved(rows.where("false"), "empty", ["day"])
+    assert wh.read("empty").collect() == []

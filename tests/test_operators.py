@@ -363,3 +363,14 @@ def test_duplicate_emails_ignore_case_and_surrounding_white_space(spark):
     )
     got = rows_of(reports.duplicate_customer_emails(customers))
     assert got == [("ann@example.org", 2, (1, 2))]
+
+
+def test_category_rules_from_a_table(spark):
+    rules = [("phone", True, "Phones"), ("headphone", True, "Audio"), ("phone", False, "Telephones"), ("tv", False, "Screens"), (None, True, "x")]
+    rules += [(f"made up {k}", k % 2 == 0, f"Group {k}") for k in range(2000)]
+    cases = {"Phone  ": "Telephones", "Smart Phone": "Phones", "my HEADPHONE": "Audio", "tv": "Screens", "old tv": "old tv",
+             "": "", None: None, "very made up 10": "Group 10", "very made up 11": "very made up 11"}
+    rows = spark.createDataFrame([(k, c, "clash") for k, c in enumerate(cases)] * 2, "id int, category string, standard_name string")
+    got = cleansing.standardize_by_rules(rows, spark.createDataFrame(rules, "spelling string, is_suffix boolean, standard string"))
+    assert got.columns == rows.columns
+    assert sorted((r.id, r.category) for r in got.collect()) == sorted(list(enumerate(cases.values())) * 2)
