@@ -7,7 +7,6 @@ whose columns cannot be read as the declared types fails the load.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DateType,
     DecimalType,
@@ -20,10 +19,7 @@ from pyspark.sql.types import (
 )
 
 MONEY = DecimalType(10, 2)
-DAILY_MONEY = DecimalType(12, 2)
-TOTAL_MONEY = DecimalType(20, 2)
 RATE = DecimalType(10, 4)
-PERCENT = DecimalType(5, 2)
 
 
 def _schema(*fields: tuple) -> StructType:
@@ -191,34 +187,6 @@ AUDIT_ROW = _schema(
     ("as_of", TimestampNTZType()),
 )
 
-METRIC_ROW = _schema(
-    ("metric_date", TimestampNTZType()),
-    ("metric_category", StringType()),
-    ("metric_name", StringType()),
-    ("metric_value", RATE),
-    ("threshold_value", RATE),
-    ("status", StringType()),
-    ("source_system", StringType()),
-    ("table_name", StringType()),
-    ("column_name", StringType()),
-    ("check_description", StringType()),
-    ("records_tested", LongType()),
-    ("invalid_records", LongType()),
-)
-
-CHANGE_FEED = _schema(
-    ("batch_id", LongType()),
-    ("operation", StringType()),
-    ("transaction_id", LongType()),
-    ("product_id", LongType()),
-    ("store_id", LongType()),
-    ("sale_date", DateType()),
-    ("total_amount", MONEY),
-    ("quantity", IntegerType()),
-)
-
-ID_LIST = ArrayType(LongType())
-
 # Declared column rules of the product staging table: required columns and
 # maximum string lengths (characters).
 STAGING_PRODUCT_RULES = {
