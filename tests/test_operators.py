@@ -323,7 +323,8 @@ def test_profile_completeness_counts_nulls_only(spark):
 
 def test_sales_metrics_on_empty_input(spark):
     cat = spark.createDataFrame([], schemas.PRODUCT_CATALOG)
-    flagged = quality.sales_flags(sales(spark, []), products(spark, []), cat, date(2024, 1, 1), date(2025, 6, 30))
+    lookup = quality.sales_lookup(products(spark, []), cat)
+    flagged = quality.sales_flags(sales(spark, []), date(2024, 1, 1), date(2025, 6, 30), lookup)
     rows = quality.measure(flagged, quality.sales_rules(), AS_OF).collect()
     assert len(rows) == 7
     assert all(r.records_tested == 0 and r.invalid_records == 0 and r.metric_value is None for r in rows)
