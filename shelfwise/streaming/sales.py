@@ -145,7 +145,8 @@ def start_hourly_store_revenue(
 ) -> StreamingQuery:
     """Running revenue, units and lines per store and sale hour, late rows included."""
     staged = facts.known_products(read_staged_sales(spark, landing_dir, files_per_trigger), products)
-    hour = F.date_trunc("hour", F.col("sale_date")).cast("timestamp_ntz")
+    # Store hours have no time zone, so nothing may pass through the session's.
+    hour = F.expr("sale_date - make_dt_interval(0, 0, minute(sale_date), extract(SECOND FROM sale_date))")
     totals = staged.groupBy("store_id", hour.alias("hour_start")).agg(
         F.sum(line_amount()).alias("revenue"),
         F.sum("quantity").alias("units"),
