@@ -30,3 +30,5 @@ LATE_FEED_DATE = date(2024, 9, 1)
 KEYED_UNTIL = [date(2025, 6, 1), None]
 LOWER_IS_BETTER = ("customer_email_repeats",)
 CLASS_LIMITS = (80, 95)
+NIGHTS_PER_RUN = 200
+FORECAST_MONTH = date(2025, 6, 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import dates as D
 from shelfwise.functions.text import mask_email
-from shelfwise.operators import facts, reports, stock
+from shelfwise.operators import demand, facts, reports, stock
 from shelfwise.operators.keys import running_totals
 from shelfwise.plans import params
 from shelfwise.plans.dimensions import product_versions, supplier_versions
@@ -287,3 +287,9 @@ def daily_summary_catch_up(
     run.rewrite(summary, "daily_product_summary", "date", dates)
     run.finish(spark.createDataFrame([(run.current, window[1])], "run string, as_of timestamp_ntz"))
     return Runs(wh).latest("daily_product_summary", dates).select("date", "product_id", "total_sales", "total_quantity")
+
+
+def monthly_demand_forecast(spark: SparkSession, source_dir: str, month: date = params.FORECAST_MONTH) -> DataFrame:
+    """Units of each product to expect in ``month``, beside those of the month before and what was sold in the end."""
+    s = Sources(spark, source_dir)
+    return demand.demand_forecast(s.staging_sales, s.staging_products, month)

@@ -6,9 +6,9 @@ import math
 import os
 from decimal import Decimal
 
-from shelfwise.plans import changes, checks, dimensions, estimates, loads, quality, reports
+from shelfwise.plans import changes, checks, dimensions, estimates, history, loads, quality, reports
 
-JOB_MODULES = [checks, quality, loads, dimensions, reports, changes, estimates]
+JOB_MODULES = [checks, quality, loads, dimensions, reports, changes, estimates, history]
 
 
 def data_dir(name: str) -> str:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from helpers import data_dir, rows_of
 from shelfwise import schemas
-from shelfwise.operators import audit, changes as change_ops, dimensions as dims, facts
+from shelfwise.operators import audit, changes as change_ops, demand, dimensions as dims, facts
 from shelfwise.operators.keys import number_unseen
-from shelfwise.plans import changes, checks, dimensions, loads, nightly, quality, reports
+from shelfwise.plans import changes, checks, dimensions, history, loads, nightly, quality, reports
 from shelfwise.sources.runs import Runs, run_key
 from shelfwise.sources.warehouse import Warehouse
 
@@ -279,3 +279,42 @@ def test_interleaved_layout_lets_any_filter_skip_files(spark):
         assert sum(r[column][0] <= value <= r[column][1] for r in files) < 0.6 * len(files), column
     wh.write_interleaved(rows.where("false"), "empty", ["day"])
     assert wh.read("empty").collect() == []
+
+
+def test_history_night_by_night_with_a_failure_equals_one_run(spark, monkeypatch):
+    source, until = data_dir(SMALL), date(2024, 1, 9)
+    once = rows_of(history.catch_up(spark, source, Warehouse.fresh(spark, "test_history"), until=until))
+    wh = Warehouse.fresh(spark, "test_history")
+    history.catch_up(spark, source, wh, nights_per_run=2, until=date(2024, 1, 4))
+    with monkeypatch.context() as broken:
+        broken.setattr(audit, "audit_rows", lambda *_: 1 / 0)  # after facts and dimensions are written
+        with pytest.raises(ZeroDivisionError):
+            history.catch_up(spark, source, wh, nights_per_run=3, until=until)
+    wh = Warehouse(spark, wh.root)  # a new process knows the folder only
+    assert rows_of(history.catch_up(spark, source, wh, nights_per_run=1, until=until)) == once
+
+    def held():
+        return {name: Runs(wh).read(name).count() for name in ["fact_sales", "fact_inventory", "held_sales", "product_feeds", "etl_audit"]}
+
+    before = held()
+    assert before["etl_audit"] == 4 * len(once)
+    assert before["fact_sales"] == max(row[3] for row in once)
+    assert rows_of(history.catch_up(spark, source, wh, until=until)) == once
+    assert held() == before
+
+
+def test_forecast_ignores_later_sales_and_beats_last_month(spark):
+    s = spark.read.parquet(f"{data_dir('sf0.01')}/staging_sales.parquet")
+    p = spark.read.parquet(f"{data_dir('sf0.01')}/staging_products.parquet")
+    month = date(2025, 6, 1)
+    rows = demand.demand_forecast(s, p, month).collect()
+    error = sum(abs(r.forecast_units - r.actual_units) for r in rows)
+    assert error <= 0.95 * sum(abs(r.last_month_units - r.actual_units) for r in rows)
+    assert error <= 0.95 * sum(abs(r.actual_units) for r in rows)
+    # Every later sale goes, and a copy of each earlier one is moved past the month's start.
+    past = s.where("sale_date < DATE '2025-06-01'")
+    moved = past.withColumn("sale_date", F.lit(datetime(2025, 6, 9))).withColumn("load_date", F.lit(datetime(2025, 8, 1)))
+    kept = past.unionByName(moved.where("transaction_id % 2 = 0"))
+    other = {r.product_id: r.forecast_units for r in demand.demand_forecast(kept, p, month).collect()}
+    forecast = {r.product_id: r.forecast_units for r in rows}
+    assert other and all(forecast[k] == v for k, v in other.items())
