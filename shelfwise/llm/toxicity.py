@@ -32,8 +32,9 @@ IDENTITY_TERMS = (
 GRAM = 5
 #: Longer words, such as passages written without spaces, are not remembered, and a digest stands for the whole word.
 LONG_WORD = 64
-#: Most features a model keeps, and least documents for one to count.
-FEATURES, MIN_DOCUMENTS = 512, 4
+#: A part counts in a model if at least so many documents hold it, and its number of toxic ones is so many
+#: standard deviations from what chance would give.
+MIN_DOCUMENTS, DEVIATIONS = 4, 2.0
 
 
 class WordParts(dict):
@@ -87,7 +88,7 @@ def swapped(words: list[bytes], terms: tuple[tuple[str, ...], ...]) -> list[byte
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, fairness: float = 10.0, ridge: float = 1.0,
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, fairness: float = 10.0, ridge: float = 3.0,
     terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """A model of ``labels.toxic`` (1 or 0) fitted on at most ``max_labelled`` of the labelled documents.
@@ -124,12 +125,13 @@ def fit_toxicity(
         return F.coalesce(F.sum(F.when(F.col("toxic") == label, F.col("n"))), F.lit(0))
 
     expected = (F.col("bad") + F.col("good")) * toxic / (toxic + clean)
-    best = (
+    surprise = F.abs(F.col("bad") - expected) / F.sqrt(expected)
+    telling = (
         sample.mapInArrow(counted, "part binary, n long, toxic int").groupBy("part")
         .agg(total(1).alias("bad"), total(0).alias("good")).where(F.col("bad") + F.col("good") >= MIN_DOCUMENTS)
-        .orderBy((-F.abs(F.col("bad") - expected) / F.sqrt(expected)), "part").limit(FEATURES).collect()
-    )
-    known = {bytes(r.part): k for k, r in enumerate(best)}
+        .select("part", surprise.alias("surprise")).where(F.col("surprise") >= DEVIATIONS).orderBy("part").toPandas()
+    )  # bounded by the sample
+    known = {bytes(part): k for k, part in enumerate(telling.part)}
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = WordParts(known)
@@ -143,31 +145,53 @@ def fit_toxicity(
                 names=["own", "swapped", "toxic"])
 
     rows = sample.mapInArrow(encoded, "own array<int>, swapped array<int>, toxic int").toPandas()
-    x = np.zeros((len(rows), len(known) + 1), np.float32)
-    x[:, -1] = 1
-    change = np.zeros((int(rows.swapped.notna().sum()), len(known) + 1), np.float32)
-    at = 0
-    for k, (own, other) in enumerate(zip(rows.own, rows.swapped, strict=True)):
-        x[k, own] = 1
-        if other is not None:
-            change[at, own] += 1
-            change[at, other] -= 1
-            at += 1
-    weights = fit_logistic(x, (rows.toxic.to_numpy() > 0).astype(np.float32), fairness * (change.T @ change), ridge, bias)
+    weights = fit_logistic(list(rows.own), list(rows.swapped), (rows.toxic.to_numpy() > 0).astype(float),
+                           telling.surprise.to_numpy(float), fairness, ridge, bias)
     return ToxicityModel(known, weights[:-1], float(weights[-1]))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, ridge: float, bias: float) -> np.ndarray:
-    """Weights by Newton's method under the quadratic form ``penalty`` plus a ridge; the last column is the bias."""
-    weights = np.zeros(x.shape[1])
-    weights[-1] = bias
-    curve = penalty.astype(float) + np.diag([ridge] * (x.shape[1] - 1) + [1e-6])
+def fit_logistic(
+    own: list[np.ndarray], other: list[np.ndarray | None], toxic: np.ndarray, strength: np.ndarray, fairness: float, ridge: float, bias: float,
+) -> np.ndarray:
+    """Weights of the word parts, the bias last, by Newton's method with conjugate gradients.
+
+    ``own`` lists each text's parts and ``other`` those of the text with identity
+    terms swapped.  The ridge applies to a weight over its part's ``strength``, so
+    parts that say more about the label are held back less.
+    """
+    pairs = np.flatnonzero([o is not None for o in other])
+    rows = [*own, *[other[k] for k in pairs]]
+    parts, row = np.concatenate(rows).astype(int), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+
+    def scores(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(row, (weights[:-1] * strength)[parts], len(rows)) + weights[-1]
+
+    def slope(by_own: np.ndarray, all_scores: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        change = fairness * (all_scores[len(own):] - all_scores[pairs])
+        by_row = np.concatenate([by_own, change])
+        by_row[pairs] -= change
+        return np.append(np.bincount(parts, by_row[row], len(strength)) * strength, by_row.sum()) + held * weights
+
+    held = np.append(np.full(len(strength), ridge), 1e-6)
+    weights = np.append(np.zeros(len(strength)), bias)
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - y) + curve @ weights
-        bend = (x * (p * (1 - p)).astype(np.float32)[:, None]).T @ x + curve
-        step = np.linalg.solve(bend, slope)
-        weights -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-9))
-        if np.abs(step).max() < 1e-4:
+        now = scores(weights)
+        p = 1 / (1 + np.exp(-np.clip(now[: len(own)], -30, 30)))
+        left = slope(p - toxic, now, weights)
+        step, way, size = np.zeros_like(weights), left.copy(), left @ left
+        enough = 1e-4 * size
+        for _ in range(100):
+            if size <= enough:
+                break
+            along = scores(way)
+            bend = slope(p * (1 - p) * along[: len(own)], along, way)
+            far = size / (way @ bend)
+            step += far * way
+            left -= far * bend
+            size, before = left @ left, size
+            way = left + size / before * way
+        most = np.abs(scores(step)).max()
+        weights -= step * min(1.0, 8 / max(most, 1e-9))
+        if most < 1e-2:
             break
-    return weights
+    return np.append(weights[:-1] * strength, weights[-1])
