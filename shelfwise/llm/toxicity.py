@@ -129,9 +129,9 @@ def fit_toxicity(
     telling = (
         sample.mapInArrow(counted, "part binary, n long, toxic int").groupBy("part")
         .agg(total(1).alias("bad"), total(0).alias("good")).where(F.col("bad") + F.col("good") >= MIN_DOCUMENTS)
-        .select("part", surprise.alias("surprise")).where(F.col("surprise") >= DEVIATIONS).orderBy("part").toPandas()
+        .select("part", surprise.alias("surprise")).where(F.col("surprise") >= DEVIATIONS).orderBy("part").toArrow()
     )  # bounded by the sample
-    known = {bytes(part): k for k, part in enumerate(telling.part)}
+    known = {bytes(part): k for k, part in enumerate(telling["part"].to_pylist())}
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = WordParts(known)
@@ -144,27 +144,28 @@ def fit_toxicity(
                  pa.array([None if w is None else sorted(parts.of(w)) for w in other], kind), batch.column(1).cast(pa.int32())],
                 names=["own", "swapped", "toxic"])
 
-    rows = sample.mapInArrow(encoded, "own array<int>, swapped array<int>, toxic int").toPandas()
-    weights = fit_logistic(list(rows.own), list(rows.swapped), (rows.toxic.to_numpy() > 0).astype(float),
-                           telling.surprise.to_numpy(float), fairness, ridge, bias)
+    rows = sample.mapInArrow(encoded, "own array<int>, swapped array<int>, toxic int").toArrow()
+    weights = fit_logistic(rows["own"].combine_chunks(), rows["swapped"].combine_chunks(), rows["toxic"].to_numpy() > 0,
+                           telling["surprise"].to_numpy(), fairness, ridge, bias)
     return ToxicityModel(known, weights[:-1], float(weights[-1]))
 
 
 def fit_logistic(
-    own: list[np.ndarray], other: list[np.ndarray | None], toxic: np.ndarray, strength: np.ndarray, fairness: float, ridge: float, bias: float,
+    own: pa.ListArray, other: pa.ListArray, toxic: np.ndarray, strength: np.ndarray, fairness: float, ridge: float, bias: float,
 ) -> np.ndarray:
     """Weights of the word parts, the bias last, by Newton's method with conjugate gradients.
 
     ``own`` lists each text's parts and ``other`` those of the text with identity
-    terms swapped.  The ridge applies to a weight over its part's ``strength``, so
-    parts that say more about the label are held back less.
+    terms swapped, or null.  The ridge applies to a weight over its part's
+    ``strength``, so parts that say more about the label are held back less.
     """
-    pairs = np.flatnonzero([o is not None for o in other])
-    rows = [*own, *[other[k] for k in pairs]]
-    parts, row = np.concatenate(rows).astype(int), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    pairs = np.flatnonzero(other.is_valid())
+    parts = np.concatenate([own.flatten(), other.flatten()]).astype(int)
+    sizes = np.concatenate([own.value_lengths(), other.drop_null().value_lengths()])
+    row = np.repeat(np.arange(len(sizes)), sizes)
 
     def scores(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(row, (weights[:-1] * strength)[parts], len(rows)) + weights[-1]
+        return np.bincount(row, (weights[:-1] * strength)[parts], len(sizes)) + weights[-1]
 
     def slope(by_own: np.ndarray, all_scores: np.ndarray, weights: np.ndarray) -> np.ndarray:
         change = fairness * (all_scores[len(own):] - all_scores[pairs])
@@ -179,7 +180,7 @@ def fit_logistic(
         p = 1 / (1 + np.exp(-np.clip(now[: len(own)], -30, 30)))
         left = slope(p - toxic, now, weights)
         step, way, size = np.zeros_like(weights), left.copy(), left @ left
-        enough = 1e-4 * size
+        enough = 1e-2 * size
         for _ in range(100):
             if size <= enough:
                 break
