@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import rows_of
 from shelfwise import schemas
@@ -28,6 +29,7 @@ def tables(spark):
 
 REPORTS = {
     "supplier_scorecard": lambda s, p, c, _: reports.supplier_scorecard(s, product_versions(p), c, p),
+    "daily_sales": lambda s, p, *_: reports.daily_product_sales(facts.conform_sales(s), p),
 }
 
 
@@ -43,3 +45,13 @@ def test_lines_are_not_sorted_to_find_their_product(spark, tables, monkeypatch,
         assert rows_of(report) == expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.mark.parametrize("report", [reports.daily_product_sales, reports.sales_trend, reports.daily_sales_summary])
+def test_daily_groups_are_dealt_to_more_tasks_as_lines_grow(tables, monkeypatch, report):
+    fact = facts.conform_sales(tables[0])
+    expected = rows_of(report(fact, products=tables[1]))
+    monkeypatch.setattr(joins, "TASK_ROWS", 20)
+    dealt = report(fact, products=tables[1])
+    assert rows_of(dealt) == expected
+    assert dealt.select(F.spark_partition_id()).distinct().count() > 4
