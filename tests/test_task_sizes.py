@@ -29,6 +29,7 @@ def tables(spark):
 
 REPORTS = {
     "supplier_scorecard": lambda s, p, c, _: reports.supplier_scorecard(s, product_versions(p), c, p),
+    "supplier_revenue": lambda s, p, *_: reports.supplier_revenue_point_in_time(s, product_versions(p), p),
     "daily_sales": lambda s, p, *_: reports.daily_product_sales(facts.conform_sales(s), p),
 }
 
