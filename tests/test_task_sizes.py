@@ -31,6 +31,7 @@ REPORTS = {
     "supplier_scorecard": lambda s, p, c, _: reports.supplier_scorecard(s, product_versions(p), c, p),
     "supplier_revenue": lambda s, p, *_: reports.supplier_revenue_point_in_time(s, product_versions(p), p),
     "store_revenue": lambda s, p, _, stores: reports.store_monthly_revenue(s, stores, p),
+    "category_revenue": lambda s, p, *_: reports.category_monthly_revenue(s, product_versions(p).where("is_current"), p),
     "daily_sales": lambda s, p, *_: reports.daily_product_sales(facts.conform_sales(s), p),
 }
 
