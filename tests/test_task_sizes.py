@@ -30,6 +30,7 @@ def tables(spark):
 REPORTS = {
     "supplier_scorecard": lambda s, p, c, _: reports.supplier_scorecard(s, product_versions(p), c, p),
     "supplier_revenue": lambda s, p, *_: reports.supplier_revenue_point_in_time(s, product_versions(p), p),
+    "monthly_report": lambda s, p, *_: reports.monthly_report(facts.conform_sales(s), p),
     "store_revenue": lambda s, p, _, stores: reports.store_monthly_revenue(s, stores, p),
     "weekend_share": lambda s, p, *_: reports.weekend_sales_share(s, p),
     "category_revenue": lambda s, p, *_: reports.category_monthly_revenue(s, product_versions(p).where("is_current"), p),
