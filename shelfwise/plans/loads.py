@@ -226,23 +226,26 @@ def quarantined_sales_release(spark: SparkSession, source_dir: str) -> DataFrame
 def sales_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The analysts' sales table: each transaction once, with the details that applied on its date.
 
-    Laid out so that filters on date, product or store skip files.
+    Laid out so that filters on date, product or store skip files.  The sales
+    are picked once and written, as they are read again to find the layout.
+    The long names of products join last, so that they are moved only once.
     """
     s = Sources(spark, source_dir)
+    wh = Warehouse.fresh(spark, "sales_mart_build")
     sales = facts.known_products(facts.latest_copy(s.staging_sales, order=facts.LATEST), s.staging_products)
-    sales = sales.withColumn("day", F.to_date("sale_date"))
+    wh.append(sales.withColumn("day", F.to_date("sale_date")).drop("sale_date", "load_date"), "latest_sales")
+    sales = wh.read("latest_sales")
     products = product_versions(s.staging_products).drop("version", "is_current")
     suppliers = supplier_versions(s.staging_suppliers).select("supplier_id", "supplier_name", "effective_date", "expiration_date")
     days = dims.with_valid_version(sales.select("product_id", "day").distinct(), products, "product_id")
     days = dims.with_valid_version(days, suppliers, "supplier_id").join(s.category_master, "category", "left")
     customers = s.dim_customer.select("customer_id", mask_email(F.col("email")).alias("masked_email"))
-    mart = sales.join(days, ["product_id", "day"], "left").join(s.dim_store, "store_id", "left").join(customers, "customer_id", "left")
-    wh = Warehouse.fresh(spark, "sales_mart_build")
+    mart = sales.join(customers, "customer_id", "left").join(days, ["product_id", "day"], "left").join(s.dim_store, "store_id", "left")
     wh.write_interleaved(mart.select(
         "transaction_id", F.col("day").alias("sale_date"), "product_id", "product_name", "category", "department", "supplier_id",
         "supplier_name", "store_id", "store_name", "location", "customer_id", "masked_email", "quantity",
         (F.col("price") * F.col("quantity")).cast("decimal(20,2)").alias("total_amount"),
-    ), "sales_mart", ["sale_date", "product_id", "store_id"])
+    ), "sales_mart", ["sale_date", "product_id", "store_id"], like=sales.withColumnRenamed("day", "sale_date"))
     return wh.read("sales_mart")
 
 
