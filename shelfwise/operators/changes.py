@@ -68,9 +68,12 @@ def touched_copies(batch: DataFrame, products: DataFrame, copies: DataFrame | No
     ``copies`` (``transaction_id``, ``copy``) holds the latest copies so far, at
     least of the blocks that the batch falls in.  A copy keeps whether its
     product was known; a row that comes again once it is known makes it so.
+    Without ``copies`` each task gets a range of ids, and so rows of few blocks.
     """
-    rows = flag_known(batch, key_set(products, "product_id"), "product_id", "known")
-    new = rows.where("transaction_id IS NOT NULL").groupBy("transaction_id").agg(F.max(F.struct(*COPY, "known")).alias("new"))
+    rows = flag_known(batch, key_set(products, "product_id"), "product_id", "known").where("transaction_id IS NOT NULL")
+    if copies is None:
+        rows = rows.repartitionByRange("transaction_id")
+    new = rows.groupBy("transaction_id").agg(F.max(F.struct(*COPY, "known")).alias("new"))
     if copies is None:
         return new.select("transaction_id", F.when(F.lit(False), F.col("new")).alias("before"), F.col("new").alias("after"))
     seen = copies.join(new.select("transaction_id"), "transaction_id", "left_semi").select("transaction_id", "copy")

@@ -18,6 +18,8 @@ reports, record quality metrics.
   and keeping every other member's rows from the last published snapshot.
 * Changes are found against the latest copy of each transaction, kept in
   blocks of ids, of which a night reads only those its sales fall in.
+* A first night takes in all history, so its large tables are written as its
+  tasks have them; later nights gather their few rows into few files.
 * Reports are rebuilt from a daily per-product series, itself rewritten only
   for the months that received new sales.  The trend resumes from the last
   selling days carried past the month before, so no older day is read.
@@ -65,6 +67,7 @@ def _steps(
     visible = runs.names()
     this_run = F.col("run") == key
     run_day = as_of.date()
+    gather = previous is not None
 
     def window(df: DataFrame) -> DataFrame:
         return facts.loaded_between(df, previous, as_of)
@@ -74,16 +77,18 @@ def _steps(
     def staged() -> DataFrame:
         return wh.read("staging_sales").where(this_run).drop("run")
 
-    def to_load() -> DataFrame:
-        """This night's rows and those that earlier nights set aside for want of a product record."""
+    def waiting() -> DataFrame:
+        """Rows that earlier nights set aside for want of a product record."""
         if previous is None:
-            return staged()
-        waiting = wh.read("quarantine_sales").where(F.col("run") == run_key(previous)).drop("run")
-        return staged().unionByName(waiting)
+            return staged().where("false")
+        return wh.read("quarantine_sales").where(F.col("run") == run_key(previous)).drop("run")
+
+    def to_load() -> DataFrame:
+        return staged().unionByName(waiting())
 
     def stage() -> int:
         rows = window(staging.stage_rows(s.staging_sales, schemas.STAGING_SALES, as_of))
-        runs.add(rows, "staging_sales")
+        runs.add(rows, "staging_sales", gather)
         return 1
 
     def check() -> int:
@@ -126,7 +131,7 @@ def _steps(
         fact = facts.conform_sales(facts.known_products(to_load(), products_so_far))
         audit.run_audited(
             spark, "usp_LoadSalesData", fact,
-            write=lambda df: runs.add(df, "fact_sales"),
+            write=lambda df: runs.add(df, "fact_sales", gather),
             log=lambda df: wh.replace_partition(df, "etl_audit", "run", f"{key}-load"),
             as_of=as_of,
         )
@@ -142,17 +147,19 @@ def _steps(
             "inventory_id", "product_id", "store_id", F.to_date("inventory_date").alias("date"),
             F.col("quantity").alias("quantity_on_hand"), "reorder_level",
         )
-        runs.add(stock, "fact_inventory")
+        runs.add(stock, "fact_inventory", gather)
         return 2
 
     def capture() -> int:
-        batch = to_load()
+        # A waiting sale is in the copies as it is, and changes nothing until its product has a record.
+        batch = staged().unionByName(facts.known_products(waiting(), products_so_far).select(*staged().columns))
         blocks = batch.select(changes.block_of(F.col("transaction_id"))).where("block IS NOT NULL").distinct()
         copies = None if previous is None else Runs(wh, run_key(previous)).latest("sales_copies", blocks)
-        runs.add(changes.touched_copies(batch, products_so_far, copies), "touched_sales")
+        runs.add(changes.touched_copies(batch, products_so_far, copies), "touched_sales", gather)
         touched = wh.read("touched_sales").where(this_run)
-        runs.add(changes.capture_changes(changes.images(touched), int(as_of.strftime("%Y%m%d%H%M%S"))), "sales_changes")
-        runs.rewrite(changes.current_copies(touched, copies), "sales_copies", "block", blocks)
+        feed = changes.capture_changes(changes.images(touched), int(as_of.strftime("%Y%m%d%H%M%S")))
+        runs.add(feed, "sales_changes", gather)
+        runs.rewrite(changes.current_copies(touched, copies), "sales_copies", "block", blocks, gather=gather)
         return 2
 
     def rebuild_reports() -> int:
@@ -168,7 +175,7 @@ def _steps(
             F.sum("total_amount").cast("decimal(20,2)").alias("daily_sales"),
             F.sum("quantity").cast("bigint").alias("units"),
         ).select("*", month).join(F.broadcast(touched), "month", "left_semi")
-        runs.rewrite(daily, "daily_product_sales", "month", touched)
+        runs.rewrite(daily, "daily_product_sales", "month", touched, gather=gather)
 
         later = runs.latest("daily_product_sales").where(F.col("month") >= D.date_literal(since))
         onward = [since]
@@ -176,8 +183,9 @@ def _steps(
             onward.append(following)
         carried = _carried_before(runs, spark, since)
         all_later = spark.createDataFrame([(m,) for m in onward], "month date")
-        runs.rewrite(reports.continued_trend(later, carried, since).select("*", month), "fact_sales_trend", "month", all_later)
-        runs.rewrite(reports.carried_days(later, carried, onward), "trend_carried", "month", all_later)
+        trend = reports.continued_trend(later, carried, since).select("*", month)
+        runs.rewrite(trend, "fact_sales_trend", "month", all_later, gather=gather)
+        runs.rewrite(reports.carried_days(later, carried, onward), "trend_carried", "month", all_later, gather=gather)
         monthly = later.join(F.broadcast(touched), "month", "left_semi").groupBy("month").agg(
             F.year(F.first("month")).alias("year"), F.month(F.first("month")).alias("month_of_year"),
             F.sum("daily_sales").cast("decimal(20,2)").alias("revenue"),
@@ -185,7 +193,7 @@ def _steps(
         )
         runs.rewrite(monthly, "monthly_report", "month", touched)
         summary = reports.daily_sales_summary(fact).select("*", month).join(F.broadcast(touched), "month", "left_semi")
-        runs.rewrite(summary, "fact_daily_sales_summary", "month", touched)
+        runs.rewrite(summary, "fact_daily_sales_summary", "month", touched, gather=gather)
         return 5
 
     def record_metrics() -> int:

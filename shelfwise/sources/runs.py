@@ -50,23 +50,26 @@ class Runs:
         return sorted({row.run for row in self.finished().collect()} | ({self.current} if self.current else set()))
 
     # -------------------------------------------------- tables that runs add to
-    def add(self, df: DataFrame, table: str) -> None:
-        """Make ``df`` all that the current run adds to ``table``."""
-        self.wh.replace_partition(df, table, "run", self.current)
+    def add(self, df: DataFrame, table: str, gather: bool = True) -> None:
+        """Make ``df`` all that the current run adds to ``table``; without ``gather`` each task writes a file."""
+        self.wh.replace_partition(df, table, "run", self.current, gather)
 
     def read(self, table: str) -> DataFrame:
         """Rows of ``table`` with the ``run`` that added them."""
         return self.wh.read(table).where(F.col("run").cast("string").isin(self.names()))
 
     # ------------------------------------------------ tables that runs rewrite
-    def rewrite(self, df: DataFrame, table: str, part: str, parts: DataFrame, sort_by: list[str] | None = None) -> None:
+    def rewrite(
+        self, df: DataFrame, table: str, part: str, parts: DataFrame, sort_by: list[str] | None = None, gather: bool = True
+    ) -> None:
         """Let ``df`` take the place of all rows of the ``parts``, a table of values of the column ``part``.
 
         Filters on the columns ``sort_by`` can skip much of each part's files.
+        Without ``gather`` each task writes a file for every part it has rows of.
         """
         rows, listed = f"{table}/rows", f"{table}/parts"
         self.wh.written[rows] = df.withColumn("run", F.lit("")).schema
-        rows_out = self.wh.clustered(df, [part])
+        rows_out = self.wh.clustered(df, [part]) if gather else df
         if sort_by:
             rows_out = rows_out.sortWithinPartitions(part, *sort_by)
         rows_out.write.mode("overwrite").partitionBy(part).parquet(

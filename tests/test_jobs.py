@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -222,6 +222,22 @@ def test_nights_equal_one_also_after_failed_and_abandoned_ones(spark, folder):
         assert rows == expected[name], name
 
 
+def test_a_night_leaves_copies_of_sales_that_still_wait_alone(spark, monkeypatch):
+    monkeypatch.setattr(change_ops, "BLOCK", 500)
+    last = datetime(2025, 7, 1, 6, 0)  # no product record comes in that night
+    wh = Warehouse.fresh(spark, "test_waiting_sales")
+    for night in (last - timedelta(days=1), last):
+        nightly.run_nightly(spark, data_dir(SMALL), wh, night)
+
+    def blocks(table):
+        rows = wh.read(table).where(F.col("run") == run_key(last))
+        return rows.select(change_ops.block_of(F.col("transaction_id"))).where("block IS NOT NULL").distinct()
+
+    assert blocks("quarantine_sales").join(blocks("staging_sales"), "block", "left_anti").count() > 0
+    rewritten = wh.read("sales_copies/parts").where(F.col("run") == run_key(last)).select("block")
+    assert rows_of(rewritten) == rows_of(blocks("staging_sales"))
+
+
 def test_dashboard_order(spark):
     from shelfwise.plans import quality as quality_jobs
 
