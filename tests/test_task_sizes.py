@@ -60,3 +60,20 @@ def test_daily_groups_are_dealt_to_more_tasks_as_lines_grow(tables, monkeypatch,
     dealt = report(fact, products=tables[1])
     assert rows_of(dealt) == expected
     assert dealt.select(F.spark_partition_id()).distinct().count() > 4
+
+
+@pytest.mark.parametrize("report", [reports.daily_product_sales, reports.daily_sales_summary])
+def test_lines_are_dealt_out_once(spark, tables, monkeypatch, report):
+    fact = facts.conform_sales(tables[0])
+    expected = rows_of(report(fact, products=tables[1]))
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(joins, "TASK_ROWS", 20)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dealt = report(fact, products=tables[1])
+        plan = dealt._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2  # the lines and the products' ids
+        assert rows_of(dealt) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
