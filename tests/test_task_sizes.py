@@ -62,7 +62,17 @@ def test_daily_groups_are_dealt_to_more_tasks_as_lines_grow(tables, monkeypatch,
     assert dealt.select(F.spark_partition_id()).distinct().count() > 4
 
 
-@pytest.mark.parametrize("report", [reports.daily_product_sales, reports.daily_sales_summary])
+def daily_averages(fact, products):
+    return reports.moving_averages(reports.daily_product_sales(fact, products))
+
+
+def daily_growth(fact, products):
+    return reports.sales_growth(reports.daily_product_sales(fact, products))
+
+
+@pytest.mark.parametrize("report", [
+    reports.daily_product_sales, reports.daily_sales_summary, reports.sales_trend, daily_averages, daily_growth,
+])
 def test_lines_are_dealt_out_once(spark, tables, monkeypatch, report):
     fact = facts.conform_sales(tables[0])
     expected = rows_of(report(fact, products=tables[1]))
